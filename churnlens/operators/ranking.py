@@ -17,7 +17,15 @@ _PID = "_rank_pid"
 
 
 def _sorted_with_pid(df: DataFrame, order: Sequence[Column]) -> DataFrame:
-    return df.orderBy(*order).withColumn(_PID, F.spark_partition_id())
+    """Range-sorted rows tagged with their partition.
+
+    Range bounds come from a sample whose rows depend on the order in which
+    shuffle blocks arrive, so two executions of the same sort may cut the
+    range differently.  The tagged rows are persisted so that the
+    per-partition totals and the in-partition sums read one and the same
+    partitioning; a lost block is rebuilt from the same fixed bounds.
+    """
+    return df.orderBy(*order).withColumn(_PID, F.spark_partition_id()).persist()
 
 
 def running_totals(df: DataFrame, order: Sequence[Column], sums: dict[str, Column]) -> DataFrame:
