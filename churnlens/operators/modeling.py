@@ -53,7 +53,7 @@ def select_features(df: DataFrame, exclude: Sequence[str] = NEVER_FEATURES) -> t
     return num, cat
 
 
-def test_quotas(counts: dict[int, int], test_frac: float = 0.2) -> dict[int, int]:
+def split_quotas(counts: dict[int, int], test_frac: float = 0.2) -> dict[int, int]:
     """Per-class test sizes: largest remainder of ``ceil(frac*n)``, ties to the larger class, then class 0."""
     n = sum(counts.values())
     total = math.ceil(test_frac * n)
@@ -75,7 +75,7 @@ def stratified_split(pool: DataFrame, label: str = "label", key: str = "Employee
     no class is ranked inside a single task.
     """
     counts = {int(r[label]): int(r["n"]) for r in pool.groupBy(label).agg(F.count(F.lit(1)).alias("n")).collect()}
-    quota = test_quotas(counts, test_frac)
+    quota = split_quotas(counts, test_frac)
     offset, acc = {}, 0
     for c in sorted(counts):
         offset[c] = acc
