@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from churnlens.plans import alignment, cleaning, evaluation, modeling, profiling, quality
+from churnlens.plans import alignment, cleaning, evaluation, injection, modeling, profiling, quality
 from oracle import compare, duck
 
 PAIRS = [
@@ -62,6 +62,15 @@ PAIRS = [
     (modeling.fit_impute_scale, modeling.IMPUTE_SCALE_SQL),
     (modeling.one_hot_encode, modeling.ONE_HOT_SQL),
     (modeling.class_weights, modeling.CLASS_WEIGHTS_SQL),
+    (injection.sample_exact, injection.SAMPLE_SQL),
+    (injection.reconstruct_hire_dates, injection.HIRE_DATES_SQL),
+    (injection.fill_termination_notes, injection.NOTES_SQL),
+    (injection.assign_managers, injection.MANAGERS_SQL),
+    (injection.enrich_from_donor, injection.DONOR_SQL),
+    (injection.inject_missing_values, injection.MISSING_LOG_SQL),
+    (injection.inject_impossible_values, injection.IMPOSSIBLE_LOG_SQL),
+    (injection.inject_scaled_values, injection.SCALED_LOG_SQL),
+    (injection.inject_duplicate_rows, injection.DUPLICATES_SQL),
 ]
 
 SLOW_SQL = {profiling.correlation_matrix, profiling.top_correlations}
