@@ -1,7 +1,7 @@
 """Sampling, enrichment and logged defect injection for testing cleaning jobs.
 
 Every random choice is a hash draw ``u(salt)`` of the row key, and every
-"k rows" choice takes the k smallest ``(u, key)`` through a distributed rank,
+"k rows" choice takes the k smallest ``(u, key)`` through a threshold search,
 so a run is repeatable whatever the partitioning.  Injectors return the
 changed table and log rows ``(key, column, issue_type, original_value)``.
 """
@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from churnlens.functions.dates import date_from_duration
 from churnlens.functions.hashing import uniform
-from churnlens.operators.ranking import global_row_number
 
 # Exit-note phrase pools: involuntary framings first, then voluntary ones.
 INVOLUNTARY_NOTES = ["position eliminated - restructuring", "department downsizing", "role made redundant"]
@@ -23,12 +22,79 @@ VOLUNTARY_NOTES = ["accepted a role elsewhere", "relocating out of state", "retu
                    "pursuing a career change", "compensation not competitive"]
 IMPOSSIBLE_AGES = [5, 12, 130, 145]
 SNAPSHOT_DATE = "2020-01-01"
-
-
-def smallest_k(df: DataFrame, salt: str, k: int, key: str = "EmployeeNumber", flag: str = "_pick") -> DataFrame:
-    """Flag the k rows with the smallest (u(salt), key)."""
-    ranked = global_row_number(df.withColumn("_u_pick", uniform(salt, key)), [F.col("_u_pick"), F.col(key)], "_r")
-    return ranked.withColumn(flag, F.col("_r") <= F.lit(k)).drop("_r", "_u_pick")
+# Drifted spellings of each standard department name; the standard form comes first.
+DEPARTMENT_VARIANTS = {
+    "Sales": ["Sales", "sales", "SALES", " Sales"],
+    "Research & Development": ["Research & Development", "R&D", "research & development",
+                               "Research and Development "],
+    "Human Resources": ["Human Resources", "human resources", "HR", "Human Resources "],
+}
+# Abbreviated forms of the yes/no flags.
+FLAG_ABBREVIATIONS = {"Yes": "Y", "No": "N"}
+# Text formats a hire date is written back in (Java patterns, English month names),
+# and the placeholder of an unreadable date.
+DATE_TEXT_FORMATS = ["MM/dd/yyyy", "dd-MMM-yyyy", "yyyy-MM-dd", "dd/MM/yy"]
+INVALID_DATE_TEXT = "00/00/0000"
+
+
+# Hash buckets of the k-smallest threshold search: the bucket counts come to
+# the driver (at most this many rows), the edge bucket holds about n / BUCKETS rows.
+THRESHOLD_BUCKETS = 1 << 16
+
+
+def smallest_k_threshold(df: DataFrame, salt: str, k: int, key: str = "EmployeeNumber",
+                         where: Column | None = None):
+    """The largest ``(u(salt), key)`` among the k smallest, or None when k < 1.
+
+    ``k`` may be a function of the number of rows passing ``where``.
+
+    Instead of sorting the table, one grouped count over hash buckets finds the
+    bucket holding the k-th draw; only that bucket (about n / 65536 rows, since
+    the draws are uniform and keys unique) is ordered to find the exact edge.
+    Returns ``(u, key, take_all)``; ``take_all`` is true when k reaches every row.
+    """
+    if not callable(k) and k < 1:
+        return None
+    u = uniform(salt, key)
+    if where is not None:
+        df = df.where(where)
+    staged = df.select(F.col(key).alias("_key"), u.alias("_u")).where(F.col("_u").isNotNull())
+    staged = staged.withColumn("_b", F.floor(F.col("_u") * THRESHOLD_BUCKETS).cast("int"))
+    counts = sorted((r["_b"], r["n"]) for r in staged.groupBy("_b").agg(F.count(F.lit(1)).alias("n")).collect())
+    if callable(k):
+        k = k(sum(n for _, n in counts))
+        if k < 1:
+            return None
+    below = 0
+    for bucket, n in counts:
+        if below + n >= k:
+            rest = k - below
+            edge = (staged.where(F.col("_b") == bucket).orderBy("_u", "_key").limit(rest)
+                    .agg(F.max(F.struct("_u", "_key")).alias("m")).first()["m"])
+            return edge["_u"], edge["_key"], False
+        below += n
+    return None, None, True
+
+
+def smallest_k(df: DataFrame, salt: str, k: int, key: str = "EmployeeNumber", flag: str = "_pick",
+               where: Column | None = None) -> DataFrame:
+    """Flag the k rows with the smallest (u(salt), key), among rows passing ``where``; keys must be unique."""
+    return df.withColumn(flag, smallest_k_flag(df, salt, k, key, where))
+
+
+def smallest_k_flag(df: DataFrame, salt: str, k: int, key: str = "EmployeeNumber",
+                    where: Column | None = None) -> Column:
+    """The flag of :func:`smallest_k` as a column expression (the threshold is found eagerly)."""
+    edge = smallest_k_threshold(df, salt, k, key, where)
+    if edge is None:
+        return F.lit(False)
+    u_max, key_max, take_all = edge
+    u = uniform(salt, key)
+    picked = u.isNotNull() if take_all else \
+        (u < F.lit(u_max)) | ((u == F.lit(u_max)) & (F.col(key) <= F.lit(key_max)))
+    if where is not None:
+        picked = picked & where
+    return F.coalesce(picked, F.lit(False))
 
 
 def sample_exact(df: DataFrame, frac: float, salt: str, where: Column | None = None,
@@ -100,3 +166,31 @@ def log_rows(df: DataFrame, picked: str, column: str, issue: str, original: Colu
              key: str = "EmployeeNumber") -> DataFrame:
     return df.where(F.col(picked)).select(key, F.lit(column).alias("column"), F.lit(issue).alias("issue_type"),
                                           original.cast("string").alias("original_value"))
+
+
+def _literal_map(mapping) -> Column:
+    pairs = []
+    for k, v in mapping.items():
+        pairs += [F.lit(k), F.array(*[F.lit(x) for x in v]) if isinstance(v, (list, tuple)) else F.lit(v)]
+    return F.create_map(*pairs)
+
+
+def spelling_variant(c: str, variants, draw: Column) -> Column:
+    """A variant of the value from its list, chosen by ``draw``; null for values without a list."""
+    options = _literal_map(variants)[F.col(c)]
+    return F.element_at(options, (F.floor(F.size(options) * draw) + 1).cast("int"))
+
+
+def abbreviate(c: str, mapping=FLAG_ABBREVIATIONS) -> Column:
+    """The abbreviated form of a known value; other values unchanged."""
+    return F.coalesce(_literal_map(mapping)[F.col(c)], F.col(c))
+
+
+def date_as_mixed_text(c: str, draw: Column, formats=DATE_TEXT_FORMATS) -> Column:
+    """The date written in one of ``formats`` chosen by ``draw``; null dates stay null."""
+    pick = F.floor(F.lit(len(formats)) * draw).cast("int")
+    out = None
+    for i, fmt in enumerate(formats):
+        text = F.date_format(F.col(c), fmt)
+        out = F.when(pick == i, text) if out is None else out.when(pick == i, text)
+    return out

@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlens.functions.hashing import uniform
+from churnlens.functions.text import standardize_text
 from churnlens.operators import clean
 from churnlens.operators import inject as inj
-from churnlens.plans.common import KEY, SQL_FIRST_ROWS, hr_first, second_source, sql_title, sql_u
+from churnlens.plans.common import KEY, SQL_FIRST_ROWS, hr_first, hr_raw, second_source, sql_title, sql_u
+from churnlens.session import checkpointed, work_dir
 
 
 def sample_exact(spark: SparkSession, tables: str) -> DataFrame:
@@ -90,23 +92,25 @@ def _k(frac: float, n: int) -> int:
     return round(frac * n)
 
 
-def missing_value_log(first: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _floor_share(frac: float):
+    return lambda m: math.floor(frac * m)
+
+
+def missing_values(table: DataFrame, n: int) -> tuple[DataFrame, DataFrame]:
     """MCAR distance, MAR income among new hires, MNAR ratings among leavers."""
-    n = first.count()
-    steps = [("DistanceFromHome", "missing_MCAR", "mcar", None, lambda m: _k(0.04, m)),
-             ("MonthlyIncome", "missing_MAR", "mar", F.col("YearsAtCompany") <= 1, lambda m: math.floor(0.35 * m)),
-             ("PerformanceRating", "missing_MNAR", "mnar", F.col("Attrition") == "Yes",
-              lambda m: math.floor(0.25 * m))]
-    logs, table = [], first
-    for col, issue, salt, where, size in steps:
-        pool = table if where is None else table.where(where)
-        k = size(n if where is None else pool.count())
-        picked = inj.smallest_k(pool.select(KEY), salt, k).where("_pick").select(KEY, F.lit(True).alias("_pick"))
-        staged = table.join(picked, KEY, "left").withColumn("_pick", F.coalesce("_pick", F.lit(False)))
-        logs.append(inj.log_rows(staged, "_pick", col, issue, F.col(col)))
-        table = staged.withColumn(col, F.when(~F.col("_pick"), F.col(col))).drop("_pick")
-    log = logs[0].unionByName(logs[1]).unionByName(logs[2])
-    return table, log
+    steps = [("DistanceFromHome", "missing_MCAR", "mcar", None, _k(0.04, n)),
+             ("MonthlyIncome", "missing_MAR", "mar", F.col("YearsAtCompany") <= 1, _floor_share(0.35)),
+             ("PerformanceRating", "missing_MNAR", "mnar", F.col("Attrition") == "Yes", _floor_share(0.25))]
+    logs = []
+    for col, issue, salt, where, k in steps:
+        table = inj.smallest_k(table, salt, k, where=where)
+        logs.append(inj.log_rows(table, "_pick", col, issue, F.col(col)))
+        table = table.withColumn(col, F.when(~F.col("_pick"), F.col(col))).drop("_pick")
+    return table, logs[0].unionByName(logs[1]).unionByName(logs[2])
+
+
+def missing_value_log(first: DataFrame) -> tuple[DataFrame, DataFrame]:
+    return missing_values(first, first.count())
 
 
 def inject_missing_values(spark: SparkSession, tables: str) -> DataFrame:
@@ -128,19 +132,120 @@ c AS (SELECT EmployeeNumber, 'PerformanceRating', 'missing_MNAR', CAST(Performan
 SELECT * FROM a UNION ALL SELECT * FROM b UNION ALL SELECT * FROM c"""
 
 
-def inject_impossible_values(spark: SparkSession, tables: str) -> DataFrame:
-    """Log of impossible ages and of tenures set to age plus five."""
-    first = hr_first(spark, tables)
-    n = first.count()
+def spelling_variants(table: DataFrame, n: int) -> tuple[DataFrame, DataFrame]:
+    """Drifted department spellings, abbreviated overtime flags and padded gender values.
+
+    Departments are expected in their standard spelling; a picked row takes a
+    variant from its department's list and is logged only if the text changed.
+    """
+    flags = {"_pd": inj.smallest_k_flag(table, "dept", _k(0.15, n)),
+             "_po": inj.smallest_k_flag(table, "overtime", _k(0.10, n)),
+             "_pg": inj.smallest_k_flag(table, "gender", _k(0.08, n))}
+    staged = table.withColumns(flags).withColumn(
+        "_dept", inj.spelling_variant("Department", inj.DEPARTMENT_VARIANTS, uniform("dept_pick", KEY)))
+    staged = staged.withColumn("_pd", F.col("_pd") & F.coalesce(F.col("_dept") != F.col("Department"), F.lit(False)))
+    log = (inj.log_rows(staged, "_pd", "Department", "categorical_inconsistency", F.col("Department"))
+           .unionByName(inj.log_rows(staged, "_po", "OverTime", "categorical_inconsistency", F.col("OverTime")))
+           .unionByName(inj.log_rows(staged, "_pg", "Gender", "whitespace", F.col("Gender"))))
+    changed = staged.withColumns({
+        "Department": F.when(F.col("_pd"), F.col("_dept")).otherwise(F.col("Department")),
+        "OverTime": F.when(F.col("_po"), inj.abbreviate("OverTime")).otherwise(F.col("OverTime")),
+        "Gender": F.when(F.col("_pg"), F.concat(F.col("Gender"), F.lit(" "))).otherwise(F.col("Gender")),
+    }).drop("_pd", "_po", "_pg", "_dept")
+    return changed, log
+
+
+def _standard_categories(first: DataFrame) -> DataFrame:
+    return first.withColumns({"Department": clean.standardize_department("Department"),
+                              "Gender": standardize_text("Gender")})
+
+
+def inject_spelling_variants(spark: SparkSession, tables: str) -> DataFrame:
+    """Log of drifted department spellings, abbreviated overtime flags and padded gender values."""
+    first = _standard_categories(hr_first(spark, tables))
+    return spelling_variants(first, first.count())[1]
+
+
+def _variant_list_sql(c: str) -> str:
+    cases = " ".join(f"WHEN '{k}' THEN {_pool_sql(v)}" for k, v in inj.DEPARTMENT_VARIANTS.items())
+    return f"CASE {c} {cases} END"
+
+
+SPELLING_LOG_SQL = f"""WITH {SQL_FIRST_ROWS},
+n AS (SELECT count(*) AS n FROM hr_first),
+s AS (SELECT EmployeeNumber, {_DEPT_SQL} AS dept, {sql_title('Gender')} AS gender, OverTime,
+        {sql_u('dept_pick')} AS up,
+        row_number() OVER (ORDER BY {sql_u('dept')}, EmployeeNumber) <= (SELECT round_even(0.15 * n, 0) FROM n) AS pd,
+        row_number() OVER (ORDER BY {sql_u('overtime')}, EmployeeNumber)
+          <= (SELECT round_even(0.10 * n, 0) FROM n) AS po,
+        row_number() OVER (ORDER BY {sql_u('gender')}, EmployeeNumber)
+          <= (SELECT round_even(0.08 * n, 0) FROM n) AS pg
+      FROM hr_first),
+d AS (SELECT *, {_variant_list_sql('dept')} AS opts FROM s)
+SELECT EmployeeNumber, 'Department' AS "column", 'categorical_inconsistency' AS issue_type, dept AS original_value
+FROM d WHERE pd AND opts IS NOT NULL AND opts[CAST(floor(len(opts) * up) AS INTEGER) + 1] <> dept
+UNION ALL SELECT EmployeeNumber, 'OverTime', 'categorical_inconsistency', OverTime FROM d WHERE po
+UNION ALL SELECT EmployeeNumber, 'Gender', 'whitespace', gender FROM d WHERE pg"""
+
+
+def date_formats(table: DataFrame, n: int, dates: str = "_hire_date") -> tuple[DataFrame, DataFrame]:
+    """``HireDate`` as text in a mix of four formats, a hundredth replaced by an invalid placeholder.
+
+    ``dates`` names the date column written out (dropped afterwards).  Only the
+    placeholders are logged, with the ISO date as the original value; null
+    dates stay null and are never logged.  Adds ``_date_logged``.
+    """
+    bad = inj.smallest_k_flag(table, "date_invalid", _k(0.01, n)) & F.col(dates).isNotNull()
+    staged = table.withColumn("_date_logged", bad)
+    text = inj.date_as_mixed_text(dates, uniform("date_format", KEY))
+    log = inj.log_rows(staged, "_date_logged", "HireDate", "invalid_date", F.date_format(dates, "yyyy-MM-dd"))
+    out = staged.withColumn("HireDate", F.when(F.col("_date_logged"), F.lit(inj.INVALID_DATE_TEXT))
+                            .otherwise(text)).drop(dates)
+    return out, log
+
+
+def inject_date_formats(spark: SparkSession, tables: str) -> DataFrame:
+    """Reconstructed hire dates written as mixed-format text, with logged invalid placeholders."""
+    first = hr_first(spark, tables).withColumn("_hire_date", inj.hire_dates())
+    out, _ = date_formats(first, first.count())
+    return out.select(KEY, "HireDate", F.col("_date_logged").alias("logged"))
+
+
+DATE_FORMATS_SQL = f"""WITH {SQL_FIRST_ROWS},
+d AS (SELECT EmployeeNumber, CAST(DATE '2020-01-01' - CAST(round_even(YearsAtCompany * 365.25, 0) AS INTEGER)
+          + CAST(floor(365 * {sql_u('hire_jitter')}) AS INTEGER) AS DATE) AS hd,
+        {sql_u('date_format')} AS uf,
+        row_number() OVER (ORDER BY {sql_u('date_invalid')}, EmployeeNumber)
+          <= (SELECT round_even(0.01 * count(*), 0) FROM hr_first) AS pi
+      FROM hr_first)
+SELECT EmployeeNumber,
+  CASE WHEN hd IS NULL THEN NULL WHEN pi THEN '00/00/0000'
+       ELSE [strftime(hd, '%m/%d/%Y'), strftime(hd, '%d-%b-%Y'), strftime(hd, '%Y-%m-%d'),
+             strftime(hd, '%d/%m/%y')][CAST(floor(4 * uf) AS INTEGER) + 1] END AS HireDate,
+  coalesce(pi AND hd IS NOT NULL, false) AS logged
+FROM d"""
+
+
+def impossible_values(table: DataFrame, n: int) -> tuple[DataFrame, DataFrame]:
+    """Impossible ages, then tenures set to the (new) age plus five."""
     k = _k(0.003, n)
     ages = F.array(*[F.lit(a) for a in inj.IMPOSSIBLE_AGES])
-    a = inj.smallest_k(first, "age_impossible", k)
+    a = inj.smallest_k(table, "age_impossible", k)
     log_a = inj.log_rows(a, "_pick", "Age", "impossible_value", F.col("Age"))
-    a = a.withColumn("Age", F.when(F.col("_pick"), F.element_at(
-        ages, (F.floor(F.lit(4) * uniform("age_pick", KEY)) + 1).cast("int"))).otherwise(F.col("Age"))).drop("_pick")
+    bad_age = F.element_at(ages, (F.floor(F.lit(4) * uniform("age_pick", KEY)) + 1).cast("int"))
+    a = a.withColumn("Age", F.when(F.col("_pick"), bad_age.cast(a.schema["Age"].dataType))
+                     .otherwise(F.col("Age"))).drop("_pick")
     t = inj.smallest_k(a, "tenure_bad", k)
     log_t = inj.log_rows(t, "_pick", "YearsAtCompany", "logical_inconsistency", F.col("YearsAtCompany"))
-    return log_a.unionByName(log_t)
+    t = t.withColumn("YearsAtCompany", F.when(F.col("_pick"), (F.col("Age") + 5).cast(
+        t.schema["YearsAtCompany"].dataType)).otherwise(F.col("YearsAtCompany"))).drop("_pick")
+    return t, log_a.unionByName(log_t)
+
+
+def inject_impossible_values(spark: SparkSession, tables: str) -> DataFrame:
+    """Log of impossible ages and of tenures set to age plus five."""
+    first = hr_first(spark, tables)
+    return impossible_values(first, first.count())[1]
 
 
 IMPOSSIBLE_LOG_SQL = f"""WITH {SQL_FIRST_ROWS},
@@ -156,17 +261,27 @@ UNION ALL SELECT EmployeeNumber, 'YearsAtCompany', 'logical_inconsistency', CAST
 FROM t WHERE pt"""
 
 
+def scaled_values(table: DataFrame, n: int, outliers: bool = True,
+                  unit_errors: bool = True) -> tuple[DataFrame, DataFrame]:
+    """Income outliers (x15), then annual-instead-of-monthly errors (x12) on the current value."""
+    logs = []
+    steps = [("income_outlier", 0.005, "outlier", 15)] if outliers else []
+    steps += [("unit_mismatch", 0.03, "unit_mismatch", 12)] if unit_errors else []
+    for salt, share, issue, factor in steps:
+        table = inj.smallest_k(table, salt, _k(share, n))
+        logs.append(inj.log_rows(table, "_pick", "MonthlyIncome", issue, F.col("MonthlyIncome")))
+        table = table.withColumn("MonthlyIncome", F.when(F.col("_pick"), F.col("MonthlyIncome") * factor)
+                                 .otherwise(F.col("MonthlyIncome"))).drop("_pick")
+    log = logs[0]
+    for more in logs[1:]:
+        log = log.unionByName(more)
+    return table, log
+
+
 def inject_scaled_values(spark: SparkSession, tables: str) -> DataFrame:
     """Log of income outliers (x15) and annual-instead-of-monthly errors (x12)."""
     first = hr_first(spark, tables)
-    n = first.count()
-    a = inj.smallest_k(first, "income_outlier", _k(0.005, n))
-    log_a = inj.log_rows(a, "_pick", "MonthlyIncome", "outlier", F.col("MonthlyIncome"))
-    a = a.withColumn("MonthlyIncome", F.when(F.col("_pick"), F.col("MonthlyIncome") * 15)
-                     .otherwise(F.col("MonthlyIncome"))).drop("_pick")
-    b = inj.smallest_k(a, "unit_mismatch", _k(0.03, n))
-    log_b = inj.log_rows(b, "_pick", "MonthlyIncome", "unit_mismatch", F.col("MonthlyIncome"))
-    return log_a.unionByName(log_b)
+    return scaled_values(first, first.count())[1]
 
 
 SCALED_LOG_SQL = f"""WITH {SQL_FIRST_ROWS},
@@ -181,18 +296,30 @@ SELECT EmployeeNumber, 'MonthlyIncome' AS "column", 'outlier' AS issue_type,
 UNION ALL SELECT EmployeeNumber, 'MonthlyIncome', 'unit_mismatch', CAST(inc2 AS VARCHAR) FROM b WHERE pb"""
 
 
+def duplicate_rows(table: DataFrame, n: int) -> tuple[DataFrame, DataFrame]:
+    """Copies to append (exact ones, and near ones with income jittered by up to 2%) and their log.
+
+    The copies carry ``copy_kind``; an employee picked twice is copied twice.
+    """
+    k = _k(0.01, n)
+    exact = table.where(inj.smallest_k_flag(table, "dup_exact", k)).withColumn("copy_kind", F.lit("exact"))
+    picked_near = table.where(inj.smallest_k_flag(table, "dup_near", k))
+    jitter = F.lit(0.98) + F.lit(0.04) * uniform("jitter", KEY)
+    near = picked_near.withColumn("copy_kind", F.lit("near")).withColumn(
+        "MonthlyIncome", F.bround(F.col("MonthlyIncome") * jitter, 0).cast(table.schema["MonthlyIncome"].dataType))
+    copies = exact.unionByName(near)
+    log = exact.select(KEY, F.lit("ALL").alias("column"), F.lit("exact_duplicate").alias("issue_type"),
+                       F.lit(None).cast("string").alias("original_value")).unionByName(
+        picked_near.select(KEY, F.lit("MonthlyIncome").alias("column"), F.lit("near_duplicate").alias("issue_type"),
+                           F.col("MonthlyIncome").cast("string").alias("original_value")))
+    return copies, log
+
+
 def inject_duplicate_rows(spark: SparkSession, tables: str) -> DataFrame:
     """Appended copies: exact ones, and near ones with income jittered by up to 2%."""
     first = hr_first(spark, tables)
-    n = first.count()
-    k = _k(0.01, n)
-    exact = inj.smallest_k(first, "dup_exact", k).where("_pick").select(
-        KEY, F.lit("exact").alias("copy_kind"), "MonthlyIncome")
-    near = inj.smallest_k(first, "dup_near", k).where("_pick").select(
-        KEY, F.lit("near").alias("copy_kind"),
-        F.bround(F.col("MonthlyIncome") * (F.lit(0.98) + F.lit(0.04) * uniform("jitter", KEY)), 0)
-        .alias("MonthlyIncome"))
-    return exact.unionByName(near)
+    copies, _ = duplicate_rows(first, first.count())
+    return copies.select(KEY, "copy_kind", "MonthlyIncome")
 
 
 DUPLICATES_SQL = f"""WITH {SQL_FIRST_ROWS},
@@ -202,3 +329,65 @@ QUALIFY row_number() OVER (ORDER BY {sql_u('dup_exact')}, EmployeeNumber) <= (SE
 UNION ALL
 SELECT EmployeeNumber, 'near', round_even(MonthlyIncome * (0.98 + 0.04 * {sql_u('jitter')}), 0) FROM hr_first
 QUALIFY row_number() OVER (ORDER BY {sql_u('dup_near')}, EmployeeNumber) <= (SELECT k FROM n)"""
+
+
+# Columns the enrichment step draws afresh for the clean base.
+ENRICHED_COLS = ["race_ethnicity", "recruitment_source", "manager_id"]
+
+
+def enrich_employees(clean_table: DataFrame, donor: DataFrame) -> DataFrame:
+    """Race and recruitment source drawn at the donor system's frequencies, managers by department."""
+    base = clean_table.drop(*[c for c in ENRICHED_COLS if c in clean_table.columns])
+    base = inj.draw_from_distribution(base, donor.select("RaceDesc"), "RaceDesc", "race_ethnicity", "race_ethnicity")
+    base = inj.draw_from_distribution(base, donor.select("RecruitmentSource"), "RecruitmentSource",
+                                      "recruitment_source", "recruitment_source")
+    return inj.assign_within_group(base, "Department")
+
+
+def corrupt_employees(clean_table: DataFrame, donor: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Enrich a clean employee table and inject the planned defects, in order.
+
+    Steps: enrichment, missing values (MCAR, MAR, MNAR), spelling drift,
+    mixed-format and invalid hire dates, income outliers, impossible ages and
+    tenures, unit errors, exit notes, and last the appended exact and near
+    copies.  Returns ``(raw, log)``: the raw table, originals first and copies
+    after them, and one log row ``(EmployeeNumber, column, issue_type,
+    original_value)`` per injected defect.  The enriched base is checkpointed
+    so that every step's draws read one stable table.
+    """
+    drop = [c for c in ("HireDate", "TerminationNotes", "performance_rating_was_missing") if c in clean_table.columns]
+    table = checkpointed(enrich_employees(clean_table.drop(*drop), donor))
+    columns = table.columns
+    n = table.count()
+    table, log_missing = missing_values(table, n)
+    table, log_spelling = spelling_variants(table, n)
+    table, log_dates = date_formats(table.withColumn("_hire_date", inj.hire_dates()), n)
+    table = table.drop("_date_logged")
+    table, log_outliers = scaled_values(table, n, unit_errors=False)
+    table, log_impossible = impossible_values(table, n)
+    table, log_units = scaled_values(table, n, outliers=False)
+    table = checkpointed(table.withColumn("TerminationNotes", inj.termination_notes()))
+    copies, log_copies = duplicate_rows(table, n)
+    ordered = columns + ["HireDate", "TerminationNotes"]
+    # The union keeps the originals' partitions ahead of the copies', so written
+    # part files list the originals first.
+    raw = table.select(*ordered).unionByName(copies.select(*ordered))
+    log = log_missing
+    for part in (log_spelling, log_dates, log_outliers, log_impossible, log_units, log_copies):
+        log = log.unionByName(part)
+    return raw, log
+
+
+def corrupt_hr_extract(spark: SparkSession, tables: str) -> DataFrame:
+    """The cleaned extract, enriched and re-corrupted with logged defects, as a raw table.
+
+    Writes ``raw`` and ``defect_log`` into a fresh folder under the shared
+    checkpoint folder and returns the raw table read back; the log is the
+    answer key for testing cleaning jobs (see :func:`corrupt_employees`).
+    """
+    clean_table = clean.clean_employees(hr_raw(spark, tables, ordered=True), KEY)
+    raw, log = corrupt_employees(clean_table, second_source(spark, tables))
+    folder = work_dir(spark, "corrupted_extract")
+    raw.write.mode("overwrite").parquet(f"{folder}/raw")
+    log.write.mode("overwrite").parquet(f"{folder}/defect_log")
+    return spark.read.parquet(f"{folder}/raw")

@@ -71,6 +71,8 @@ PAIRS = [
     (injection.inject_impossible_values, injection.IMPOSSIBLE_LOG_SQL),
     (injection.inject_scaled_values, injection.SCALED_LOG_SQL),
     (injection.inject_duplicate_rows, injection.DUPLICATES_SQL),
+    (injection.inject_spelling_variants, injection.SPELLING_LOG_SQL),
+    (injection.inject_date_formats, injection.DATE_FORMATS_SQL),
 ]
 
 SLOW_SQL = {profiling.correlation_matrix, profiling.top_correlations}
