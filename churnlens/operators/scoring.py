@@ -142,6 +142,15 @@ def mean_drift(reference: DataFrame, batch: DataFrame, cols: Sequence[str] = DRI
                                                  for i, c in enumerate(cols)])))
     else:
         cur = column_means(batch, cols).withColumnRenamed("mean", "batch_mean")
+    return drift_from_means(cur, ref, by)
+
+
+def drift_from_means(cur: DataFrame, ref: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Drift rows from ``(by..., feature, batch_mean)`` and ``(feature, reference_mean)`` tables.
+
+    The reference has one row per feature, so it is broadcast.
+    """
+    by = list(by)
     j = cur.join(F.broadcast(ref), "feature")
     rel = (F.when(F.col("batch_mean").isNull(), None)
             .when(F.col("reference_mean") == 0, F.lit(0.0))

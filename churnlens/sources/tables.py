@@ -33,6 +33,21 @@ def read_table(spark: SparkSession, base_dir: str, name: str, ordered: bool = Fa
     return df
 
 
+def stream_table(spark: SparkSession, base_dir: str, name: str, files_per_trigger: int = 1) -> DataFrame:
+    """Read ``<base_dir>/<name>.parquet`` as a stream, ``files_per_trigger`` files per micro-batch.
+
+    A table stored as a folder of files streams from the folder.  The file
+    stream source only lists folders, so a table stored as one file is named
+    by a glob that matches just that file.
+    """
+    path = table_path(base_dir, name)
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark._jsc.hadoopConfiguration())
+    source = path if fs.getFileStatus(jpath).isDirectory() else path[:-1] + "[" + path[-1] + "]"
+    schema = spark.read.parquet(path).schema
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger).parquet(source)
+
+
 def drop_order(df: DataFrame) -> DataFrame:
     return df.drop(*[c for c in ORDER_COLS if c in df.columns])
 
