@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from churnlens.operators.features import feature_columns
+
 # The 37 model-input fields of a scoring request and their types.
 REQUEST_FIELDS = [
     ("Age", "int"), ("BusinessTravel", "string"), ("DailyRate", "double"), ("Department", "string"),
@@ -173,3 +175,27 @@ def quantile_summary(df: DataFrame, cols: Sequence[str], dataset: str, exact: bo
         F.col(f"_q{i}")[0].cast("double").alias("q25"), F.col(f"_q{i}")[1].cast("double").alias("q50"),
         F.col(f"_q{i}")[2].cast("double").alias("q75"), F.col(f"_hi{i}").alias("max"))
         for i, c in enumerate(cols)])))
+
+
+SCORED_COLUMNS = ["request_id", "prediction", "label", "probability", "risk_tier", "actions"]
+
+
+def score_accepted(accepted: DataFrame, model, keep: Sequence[str] = ()) -> DataFrame:
+    """Score conformed, accepted requests with a fitted pipeline.
+
+    Derived fields are recomputed from the base fields (the weekend flag is
+    taken as sent).  The probability of leaving is rounded to 4 decimals; the
+    prediction, label, tier and retention actions follow from it and from the
+    request.  Per record and stateless, so it runs on batch and streaming rows.
+    """
+    features = accepted.withColumns(feature_columns(hire_date=None))
+    out = model.transform(features)
+    from pyspark.ml.functions import vector_to_array
+    prob = F.bround(vector_to_array("probability")[1], 4)
+    flags = advice_flags(F.col("OverTime") == "Yes")
+    scored = out.select("request_id", *keep, prob.alias("probability"), recommend(flags).alias("actions"))
+    scored = scored.withColumn("prediction", (F.col("probability") > 0.5).cast("int"))
+    scored = scored.withColumn("label", F.when(F.col("prediction") == 1, "Likely to Leave")
+                               .otherwise("Likely to Stay"))
+    scored = scored.withColumn("risk_tier", risk_tier("probability"))
+    return scored.select("request_id", *keep, *SCORED_COLUMNS[1:])

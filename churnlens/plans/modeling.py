@@ -267,33 +267,32 @@ def explain_top_risks(spark: SparkSession, tables: str, n_draws: int = 20, folds
                       "feature_rank", "feature", "contribution", "direction", "tag")
 
 
-def score_batch_records(spark: SparkSession, tables: str, model_path: str | None = None) -> DataFrame:
-    """Accepted requests scored by the promoted pipeline: class, label, probability, tier and actions."""
-    if model_path is None:
-        model, _, _ = promoted_logistic(spark, tables)
-        model_path = save_model(model, work_dir(spark, "promoted_model"))
-    return score_requests(conformed(spark, tables), load_model(model_path), spark, write=True)
+def scoring_model(spark: SparkSession, tables: str, model_path: str | None = None):
+    """The pipeline requests are scored with.
+
+    ``model_path`` names a saved pipeline, such as the promoted model that
+    :func:`train_select_promote` writes.  Without it, the weighted logistic
+    pipeline at the library's chosen penalty is fitted on the training split.
+    """
+    if model_path is not None:
+        return load_model(model_path)
+    model, _, _, _ = _fit(spark, tables, "logistic", {"C": mdl.CHOSEN_C})
+    return load_model(save_model(model, work_dir(spark, "scoring_model")))
+
 
+def score_batch_records(spark: SparkSession, tables: str, model_path: str | None = None) -> DataFrame:
+    """Accepted requests scored by a saved pipeline: class, label, probability, tier and actions.
 
-def request_features(accepted: DataFrame) -> DataFrame:
-    """Recompute derived fields from base fields; the weekend flag is taken as sent."""
-    cols = feats.feature_columns(hire_date=None)
-    return accepted.withColumns(cols)
+    Rejected requests and their reasons go to a reject table, scored rows to a
+    scored table, both in a fresh folder under the shared checkpoint folder.
+    """
+    model = scoring_model(spark, tables, model_path)
+    return score_requests(conformed(spark, tables), model, spark, write=True)
 
 
 def score_requests(conformed_df: DataFrame, model, spark: SparkSession, write: bool = False) -> DataFrame:
-    accepted = request_features(conformed_df.where(F.col("accepted")))
-    out = model.transform(accepted)
-    prob = F.bround(vector_to_array_col(), 4)
-    flags = sc.advice_flags(F.col("OverTime") == "Yes")
-    scored = out.select("request_id", *[c for c in ("received_at",) if c in out.columns],
-                        prob.alias("probability"), sc.recommend(flags).alias("actions"))
-    scored = scored.withColumn("prediction", (F.col("probability") > 0.5).cast("int"))
-    scored = scored.withColumn("label", F.when(F.col("prediction") == 1, "Likely to Leave").otherwise("Likely to Stay"))
-    scored = scored.withColumn("risk_tier", sc.risk_tier("probability"))
-    cols = ["request_id"] + [c for c in ("received_at",) if c in scored.columns] + \
-        ["prediction", "label", "probability", "risk_tier", "actions"]
-    scored = scored.select(*cols)
+    keep = [c for c in ("received_at",) if c in conformed_df.columns and not write]
+    scored = sc.score_accepted(conformed_df.where(F.col("accepted")), model, keep)
     if write:
         base = work_dir(spark, "batch_scoring")
         conformed_df.where(~F.col("accepted")).select("request_id", "reasons").write.mode("overwrite").parquet(
@@ -303,6 +302,16 @@ def score_requests(conformed_df: DataFrame, model, spark: SparkSession, write: b
     return scored
 
 
-def vector_to_array_col():
-    from pyspark.ml.functions import vector_to_array
-    return vector_to_array("probability")[1]
+def score_request_stream(spark: SparkSession, tables: str, model_path: str | None = None) -> DataFrame:
+    """Requests scored by a streaming query, redeliveries once, late requests included.
+
+    The query runs until all available requests are processed; scored rows
+    and rejects are appended per micro-batch (see ``churnlens.streaming.scoring``).
+    """
+    from churnlens.plans.quality import request_stream
+    from churnlens.streaming.scoring import read_scored, start_request_scoring
+    model = scoring_model(spark, tables, model_path)
+    folder = work_dir(spark, "stream_scoring")
+    query = start_request_scoring(request_stream(spark, tables), model, folder, f"{folder}/checkpoint")
+    query.awaitTermination()
+    return read_scored(spark, folder)
