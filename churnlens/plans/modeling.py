@@ -315,3 +315,24 @@ def score_request_stream(spark: SparkSession, tables: str, model_path: str | Non
     query = start_request_scoring(request_stream(spark, tables), model, folder, f"{folder}/checkpoint")
     query.awaitTermination()
     return read_scored(spark, folder)
+
+
+def mitigate_parity_gap(spark: SparkSession, tables: str, attr: str = "MaritalStatus") -> DataFrame:
+    """Group thresholds that equalise selection rates by marital status, before and after.
+
+    The logistic pipeline at the chosen penalty scores both splits; randomised
+    per-group thresholds are fitted on the training scores (best accuracy at a
+    common selection rate) and applied to the test split.  One row per metric:
+    demographic parity difference and accuracy on the test split, before and
+    after mitigation.
+    """
+    from churnlens.operators import fairness as fair
+    model, _, train, test = _fit(spark, tables, "logistic", {"C": mdl.CHOSEN_C})
+    keep = [KEY, "label", attr]
+    policy = fair.fit_parity_thresholds(mdl.score(model, train, keep), attr)
+    after = fair.apply_thresholds(mdl.score(model, test, keep), policy, attr).cache()
+    rows = []
+    for metric, stat in (("demographic_parity_difference", lambda p: fair.demographic_parity(after, attr, p)),
+                         ("accuracy", lambda p: after.agg(F.avg((F.col(p) == F.col("label")).cast("double"))))):
+        rows.append((metric, float(stat("predicted").first()[0]), float(stat("mitigated").first()[0])))
+    return spark.createDataFrame(rows, "metric string, before_mitigation double, after_mitigation double")

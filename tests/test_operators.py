@@ -126,3 +126,21 @@ def test_conform_reasons(spark):
 def test_test_quotas_largest_remainder():
     q = split_quotas({0: 1181, 1: 237})
     assert sum(q.values()) == math.ceil(0.2 * 1418) and abs(q[1] / 237 - 0.2) < 1 / 237
+
+
+def test_parity_thresholds_equalise_selection(spark):
+    from churnlens.operators import fairness
+    rng = np.random.default_rng(7)
+    rows = []
+    # Made-up scores: group A scores high, group B low, so plain 0.5 cuts select very differently.
+    for i in range(4000):
+        g = "A" if i % 2 else "B"
+        s = float(np.clip(rng.normal(0.65 if g == "A" else 0.35, 0.15), 0, 1))
+        rows.append((i, g, int(rng.random() < s), s))
+    scored = spark.createDataFrame(rows, "EmployeeNumber long, grp string, label int, score double")
+    scored = scored.withColumn("predicted", (F.col("score") > 0.5).cast("int"))
+    before = fairness.demographic_parity(scored, "grp").first()[0]
+    policy = fairness.fit_parity_thresholds(scored, "grp")
+    after = fairness.apply_thresholds(scored, policy, "grp")
+    gap = fairness.demographic_parity(after, "grp", "mitigated").first()[0]
+    assert before > 0.4 and gap < 0.05
