@@ -336,3 +336,47 @@ def mitigate_parity_gap(spark: SparkSession, tables: str, attr: str = "MaritalSt
                          ("accuracy", lambda p: after.agg(F.avg((F.col(p) == F.col("label")).cast("double"))))):
         rows.append((metric, float(stat("predicted").first()[0]), float(stat("mitigated").first()[0])))
     return spark.createDataFrame(rows, "metric string, before_mitigation double, after_mitigation double")
+
+
+def local_surrogates(spark: SparkSession, tables: str, n_samples: int = 5000, n_keep: int = 10) -> DataFrame:
+    """Per selected test employee, a locally weighted linear surrogate of the logistic pipeline.
+
+    Cases are the five highest risks plus three drawn wrong predictions.  Each
+    case gets ``n_samples`` perturbed copies in the encoded space (numeric
+    features from N(0, 1) around the standardised scale, categories at their
+    training frequencies), scored by the model; a kernel-weighted ridge fit on
+    the interpretable features (scaled numeric values, category equal to the
+    case's) keeps the ``n_keep`` strongest coefficients.
+    """
+    from pyspark.ml.functions import vector_to_array
+    model, enc, train, test = _fit(spark, tables, "logistic", {"C": mdl.CHOSEN_C})
+    cases = ex.select_cases(mdl.score(model, test, [KEY, "label"]), 5, 3).cache()
+    numeric = [f"_enc{i}" for i in range(len(enc.numeric))]
+    cat_cols = [c for c, _ in enc.categorical]
+    shares = {}
+    if cat_cols:
+        melted = train.select(F.inline(F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).alias("category"))
+                                                 for c in cat_cols])))
+        # One row per (column, category): bounded by the encoding's categories.
+        for r in melted.where(F.col("category").isNotNull()).groupBy("feature", "category").count().collect():
+            shares.setdefault(r["feature"], {})[r["category"]] = r["count"]
+    categorical = []
+    for c, cats in enc.categorical:
+        counts = [shares.get(c, {}).get(v, 0) for v in cats]
+        total = float(sum(counts)) or 1.0
+        cum, acc = [], 0
+        for n in counts:
+            acc += n
+            cum.append(acc / total)
+        categorical.append((c, cats, cum))
+    instances = model.stages[0].transform(test.join(cases.select(KEY), KEY, "left_semi"))
+    instances = instances.select(KEY, *numeric, *cat_cols)
+    copies = ex.perturbed_copies(instances, numeric, categorical, n_samples)
+    from pyspark.ml.functions import array_to_vector
+    scored = model.stages[2].transform(copies.withColumn("features", array_to_vector("encoded")))
+    scored = scored.withColumn("_p", vector_to_array("probability")[1])
+    names = [c for c, *_ in enc.numeric] + [f"{c}=" for c in cat_cols]
+    fits = ex.fit_surrogates(scored, names, n_keep=n_keep, instance_values=instances)
+    out = fits.join(cases, KEY)
+    return out.select(KEY, "tag", F.col("score").alias("risk_score"), "feature_rank", "feature", "coefficient",
+                      "intercept", "local_r2", "local_prediction")

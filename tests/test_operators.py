@@ -144,3 +144,26 @@ def test_parity_thresholds_equalise_selection(spark):
     after = fairness.apply_thresholds(scored, policy, "grp")
     gap = fairness.demographic_parity(after, "grp", "mitigated").first()[0]
     assert before > 0.4 and gap < 0.05
+
+
+def test_surrogate_fit_recovers_linear_target(spark):
+    rng = np.random.default_rng(3)
+    x = rng.standard_normal((400, 2))
+    y = 0.3 + 0.5 * x[:, 0] - 0.2 * x[:, 1]
+    rows = [(7, i, [float(a), float(b)], 0.0, float(t)) for i, ((a, b), t) in enumerate(zip(x, y))]
+    copies = spark.createDataFrame(rows, "EmployeeNumber long, copy int, interp array<double>, _dist double, _p double")
+    got = explain.fit_surrogates(copies, ["a", "b"], alpha=1e-9).orderBy("feature_rank").collect()
+    assert [r["feature"] for r in got] == ["a", "b"]
+    assert math.isclose(got[0]["coefficient"], 0.5, abs_tol=1e-6)
+    assert math.isclose(got[1]["coefficient"], -0.2, abs_tol=1e-6)
+    assert math.isclose(got[0]["intercept"], 0.3, abs_tol=1e-6) and got[0]["local_r2"] > 0.999999
+
+
+def test_perturbed_copies_are_repeatable(spark):
+    inst = spark.createDataFrame([(1, 0.5, "x"), (2, -1.0, None)], "EmployeeNumber long, z0 double, c string")
+    cats = [("c", ["x", "y"], [0.25, 1.0])]
+    a = explain.perturbed_copies(inst, ["z0"], cats, n_samples=50)
+    b = explain.perturbed_copies(inst.repartition(3), ["z0"], cats, n_samples=50)
+    assert a.count() == 100 and a.exceptAll(b).count() == 0
+    first = {r["EmployeeNumber"]: r for r in a.where("copy = 0").collect()}
+    assert first[1]["encoded"] == [0.5, 1.0, 0.0] and first[1]["_dist"] == 0.0
