@@ -144,9 +144,13 @@ def train_tree(spark: SparkSession, tables: str) -> DataFrame:
     return _test_scores(spark, tables, "tree")
 
 
+# Settings of the forest that the forest jobs train.
+FOREST_PARAMS = {"n_estimators": 370, "max_depth": 9, "min_samples_leaf": 4}
+
+
 def train_forest(spark: SparkSession, tables: str) -> DataFrame:
     """Test-split scores of a class-weighted random forest (370 trees, depth 9, leaf 4)."""
-    return _test_scores(spark, tables, "forest", {"n_estimators": 370, "max_depth": 9, "min_samples_leaf": 4})
+    return _test_scores(spark, tables, "forest", FOREST_PARAMS)
 
 
 def train_boosted(spark: SparkSession, tables: str) -> DataFrame:
@@ -380,3 +384,33 @@ def local_surrogates(spark: SparkSession, tables: str, n_samples: int = 5000, n_
     out = fits.join(cases, KEY)
     return out.select(KEY, "tag", F.col("score").alias("risk_score"), "feature_rank", "feature", "coefficient",
                       "intercept", "local_r2", "local_prediction")
+
+
+def forest_explanations(spark: SparkSession, tables: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Encoded-feature Shapley contributions of the forest per test row, the lineage, and the scores.
+
+    Returns ``(contribs, lineage, scored)``; ``contribs`` has a row per
+    (employee, encoded feature) plus an ``(expected)`` row per employee.
+    """
+    from pyspark.ml import PipelineModel
+    from pyspark.ml.functions import vector_to_array
+
+    from churnlens.operators import treeshap
+    model, enc, _, test = _fit(spark, tables, "forest", FOREST_PARAMS)
+    trees = treeshap.forest_nodes(spark, model.stages[-1], work_dir(spark, "forest_model"))
+    encoded = PipelineModel(stages=model.stages[:2]).transform(test)
+    rows = encoded.select(KEY, vector_to_array("features").alias("x"))
+    contribs = treeshap.forest_contributions(rows, trees, enc.names)
+    lineage = spark.createDataFrame(enc.lineage, "feature string, source_column string")
+    return contribs, lineage, mdl.score(model, test, [KEY, "label"])
+
+
+def tree_contributions(spark: SparkSession, tables: str) -> DataFrame:
+    """Exact path-dependent Shapley contributions of the forest's class-1 probability per test employee.
+
+    Averaged over trees, node covers from the training weights, rolled up
+    from encoded features to source columns.  Unit: probability.
+    """
+    contribs, lineage, _ = forest_explanations(spark, tables)
+    return ex.rollup_contributions(contribs.where(F.col("feature") != "(expected)"), lineage) \
+        .select(KEY, "source_column", "contribution")

@@ -167,3 +167,44 @@ def test_perturbed_copies_are_repeatable(spark):
     assert a.count() == 100 and a.exceptAll(b).count() == 0
     first = {r["EmployeeNumber"]: r for r in a.where("copy = 0").collect()}
     assert first[1]["encoded"] == [0.5, 1.0, 0.0] and first[1]["_dist"] == 0.0
+
+
+def _brute_shapley(tree, x):
+    """Shapley values of the path-dependent expectation, by enumerating every subset."""
+    from itertools import combinations
+    n_feat = len(x)
+
+    def value(node, subset):
+        if tree["left"][node] < 0:
+            return tree["value"][node]
+        d, a, b = tree["feature"][node], tree["left"][node], tree["right"][node]
+        if d in subset:
+            return value(a if x[d] <= tree["threshold"][node] else b, subset)
+        c = tree["cover"]
+        return (c[a] * value(a, subset) + c[b] * value(b, subset)) / c[node]
+
+    phi = np.zeros(n_feat)
+    for i in range(n_feat):
+        others = [j for j in range(n_feat) if j != i]
+        for size in range(len(others) + 1):
+            for s in combinations(others, size):
+                w = math.factorial(size) * math.factorial(n_feat - size - 1) / math.factorial(n_feat)
+                phi[i] += w * (value(0, set(s) | {i}) - value(0, set(s)))
+    return phi, value(0, set())
+
+
+def test_tree_shap_matches_brute_force():
+    from churnlens.operators.treeshap import shap_function
+    # Hand-built tree: feature 0 splits twice on one path, feature 3 is never used.
+    tree = {"left": [1, 3, 5, -1, -1, 7, -1, -1, -1], "right": [2, 4, 6, -1, -1, 8, -1, -1, -1],
+            "feature": [0, 1, 0, -1, -1, 2, -1, -1, -1], "threshold": [0.5, 1.5, 2.5, 0, 0, 0.0, 0, 0, 0],
+            "cover": [100.0, 40.0, 60.0, 25.0, 15.0, 35.0, 25.0, 20.0, 15.0],
+            "value": [0, 0, 0, 0.1, 0.6, 0, 0.9, 0.3, 0.7]}
+    rng = np.random.default_rng(5)
+    X = np.column_stack([rng.uniform(-1, 4, 30), rng.uniform(0, 3, 30), rng.uniform(-1, 1, 30), rng.normal(size=30)])
+    phi, expected = shap_function()(tree, X)
+    for row, got in zip(X, phi):
+        want, base = _brute_shapley(tree, row)
+        assert np.allclose(got, want, atol=1e-12)
+        assert math.isclose(base, expected, abs_tol=1e-12)
+    assert np.all(phi[:, 3] == 0)
