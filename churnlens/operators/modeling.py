@@ -198,7 +198,7 @@ def make_classifier(family: str, params: dict | None = None, weight_sum: float |
         reg = 1.0 / (c * weight_sum) if weight_sum else 1.0 / c
         return LogisticRegression(featuresCol="features", labelCol="label", weightCol="weight", regParam=reg,
                                   elasticNetParam=0.0, standardization=False, maxIter=p.get("max_iter", 1000),
-                                  tol=1e-10, fitIntercept=True)
+                                  tol=p.get("tol", 1e-10), fitIntercept=True)
     if family == "tree":
         return DecisionTreeClassifier(featuresCol="features", labelCol="label", weightCol="weight",
                                       maxDepth=min(int(p.get("max_depth", 30)), 30),
@@ -276,23 +276,72 @@ def fold_column(df: DataFrame, label: str = "label", key: str = "EmployeeNumber"
     return ranked.withColumn("fold", ((F.col("rn") - F.col("_off") - 1) % k).cast("int")).drop("_u", "rn", "_off")
 
 
+def encoded_folds(train: DataFrame, num: Sequence[str], cat: Sequence[str], k: int = 5,
+                  key: str = "EmployeeNumber") -> list[tuple[DataFrame, DataFrame, float]]:
+    """Per stratified fold: the fit part and the held-out part, encoded with the fit part's statistics.
+
+    Imputation, scaling, categories and class weights are refit on each
+    fold's fit part.  The encoded parts are persisted so that every family
+    and every draw of a search reuses them.  Returns ``(fit, held_out,
+    weight_sum)`` per fold; ``fit`` has ``label``, ``weight`` (balanced),
+    ``boost_weight`` (positives up-weighted) and ``features``.
+    """
+    from pyspark import StorageLevel
+    folded = fold_column(train, key=key, k=k).persist(StorageLevel.MEMORY_AND_DISK)
+    out = []
+    for f in range(k):
+        fit_part = folded.where(F.col("fold") != f)
+        held = folded.where(F.col("fold") == f)
+        prep = PipelineModel(stages=fit_encoding(fit_part, num, cat).stages())
+        w = class_weights(fit_part).select(
+            "label", "weight", F.when(F.col("label") == 1, F.col("pos_weight")).otherwise(1.0).alias("boost_weight"))
+        fit_vec = prep.transform(fit_part.join(F.broadcast(w), "label")).select(
+            "label", "weight", "boost_weight", "features").persist(StorageLevel.MEMORY_AND_DISK)
+        held_vec = prep.transform(held).select(key, "label", "features").persist(StorageLevel.MEMORY_AND_DISK)
+        out.append((fit_vec, held_vec, float(fit_vec.agg(F.sum("weight")).first()[0])))
+    folded.unpersist()
+    return out
+
+
 def random_search(train: DataFrame, family: str, num: Sequence[str], cat: Sequence[str], n_draws: int = 20,
-                  k: int = 5, key: str = "EmployeeNumber") -> list[dict]:
-    """Mean k-fold ROC-AUC of each seeded draw; preprocessing and weights refit on each fold."""
-    from churnlens.operators.evaluate import roc_auc
-    folded = fold_column(train, key=key, k=k).cache()
+                  k: int = 5, key: str = "EmployeeNumber", folds=None, parallelism: int = 1,
+                  search_tol: float = 1e-6) -> list[dict]:
+    """Mean k-fold ROC-AUC of each seeded draw; preprocessing and weights refit on each fold.
+
+    The (draw, fold) fits are independent Spark ML jobs; ``parallelism`` of
+    them run concurrently from a thread pool (the driver then needs memory for
+    that many fits), each distributed by Spark.  Draws are ranked with a
+    solver tolerance of ``search_tol`` (the final refit uses the model's own).
+    Pass ``folds`` from :func:`encoded_folds` to share them across families.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    from pyspark.ml.evaluation import BinaryClassificationEvaluator
+    own_folds = folds is None
+    folds = folds or encoded_folds(train, num, cat, k, key)
+    draws = search_space(family, n_draws)
+    evaluator = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="probability",
+                                              metricName="areaUnderROC", numBins=0)
+
+    def cv_auc(task):
+        i, f = task
+        fit_vec, held_vec, weight_sum = folds[f]
+        data = fit_vec.withColumn("weight", F.col("boost_weight")) if family == "boosted" else fit_vec
+        clf = make_classifier(family, {**draws[i], "tol": search_tol}, weight_sum)
+        return i, evaluator.evaluate(clf.fit(data).transform(held_vec))
+
+    tasks = [(i, f) for i in range(len(draws)) for f in range(len(folds))]
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        scores = list(pool.map(cv_auc, tasks))
+    if own_folds:
+        for fit_vec, held_vec, _ in folds:
+            fit_vec.unpersist()
+            held_vec.unpersist()
     results = []
-    for i, params in enumerate(search_space(family, n_draws)):
-        aucs = []
-        for f in range(k):
-            fit_part = folded.where(F.col("fold") != f)
-            hold = folded.where(F.col("fold") == f)
-            model, _ = fit_family(fit_part, family, params, num, cat)
-            scored = score(model, hold, [key, "label"])
-            aucs.append(roc_auc(scored).first()["roc_auc"])
-        valid = [a for a in aucs if a is not None]
+    for i, params in enumerate(draws):
+        aucs = [a for j, a in scores if j == i and a is not None]
         results.append({"model": family, "draw": i + 1, "params": json.dumps(params, sort_keys=True),
-                        "mean_cv_auc": sum(valid) / len(valid) if valid else None})
+                        "mean_cv_auc": sum(aucs) / len(aucs) if aucs else None})
     best = max(range(len(results)), key=lambda j: (results[j]["mean_cv_auc"] or -1, -j))
     for j, r in enumerate(results):
         r["best"] = j == best

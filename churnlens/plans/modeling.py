@@ -160,12 +160,22 @@ def train_boosted(spark: SparkSession, tables: str) -> DataFrame:
 
 def random_search(spark: SparkSession, tables: str, n_draws: int = 20, folds: int = 5,
                   families=mdl.FAMILIES) -> DataFrame:
-    """Mean cross-validated ROC-AUC of seeded settings per family; the best is refit on all training rows."""
+    """Mean cross-validated ROC-AUC of seeded settings per family; the best is refit on all training rows.
+
+    The folds are encoded once and shared by every family and draw; the
+    refitted best pipelines are saved under a fresh folder of the shared
+    checkpoint folder.
+    """
     train = _train(spark, tables).cache()
+    shared = mdl.encoded_folds(train, NUMERIC_FEATURES, CATEGORICAL_FEATURES, folds)
     rows = []
+    base = work_dir(spark, "random_search")
     for fam in families:
-        res = mdl.random_search(train, fam, NUMERIC_FEATURES, CATEGORICAL_FEATURES, n_draws, folds)
+        res = mdl.random_search(train, fam, NUMERIC_FEATURES, CATEGORICAL_FEATURES, n_draws, folds, folds=shared)
         rows.extend(res)
+        best = json.loads(next(r["params"] for r in res if r["best"]))
+        model, _ = mdl.fit_family(train, fam, best, NUMERIC_FEATURES, CATEGORICAL_FEATURES)
+        save_model(model, f"{base}/{fam}")
     return spark.createDataFrame([(r["model"], r["draw"], r["params"], r["mean_cv_auc"], r["best"]) for r in rows],
                                  "model string, draw int, params string, mean_cv_auc double, best boolean")
 
@@ -187,8 +197,9 @@ def train_select_promote(spark: SparkSession, tables: str, n_draws: int = 20, fo
     test = rows.where(F.col("split") == "test")
     base = work_dir(spark, "model_selection")
     runs, models = [], {}
+    shared = mdl.encoded_folds(train, NUMERIC_FEATURES, CATEGORICAL_FEATURES, folds)
     for fam in families:
-        tuned = mdl.random_search(train, fam, NUMERIC_FEATURES, CATEGORICAL_FEATURES, n_draws, folds)
+        tuned = mdl.random_search(train, fam, NUMERIC_FEATURES, CATEGORICAL_FEATURES, n_draws, folds, folds=shared)
         best = json.loads(next(r["params"] for r in tuned if r["best"]))
         for stage, params in (("baseline", DEFAULT_PARAMS[fam]), ("tuned", best)):
             model, enc = mdl.fit_family(train, fam, params, NUMERIC_FEATURES, CATEGORICAL_FEATURES)

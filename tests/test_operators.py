@@ -208,3 +208,18 @@ def test_tree_shap_matches_brute_force():
         assert np.allclose(got, want, atol=1e-12)
         assert math.isclose(base, expected, abs_tol=1e-12)
     assert np.all(phi[:, 3] == 0)
+
+
+def test_random_search_ranks_draws_on_shared_folds(spark):
+    from churnlens.operators import modeling
+    rng = np.random.default_rng(11)
+    rows = []
+    # Made-up employees: the label follows x with noise, c is a weak category.
+    for i in range(240):
+        x = float(rng.normal())
+        rows.append((i, x, "a" if i % 3 else "b", int(x + 0.5 * rng.normal() > 0)))
+    train = spark.createDataFrame(rows, "EmployeeNumber long, x double, c string, label int")
+    folds = modeling.encoded_folds(train, ["x"], ["c"], k=2)
+    res = modeling.random_search(train, "tree", ["x"], ["c"], n_draws=2, k=2, folds=folds, parallelism=2)
+    assert [r["draw"] for r in res] == [1, 2] and sum(r["best"] for r in res) == 1
+    assert all(r["mean_cv_auc"] > 0.7 for r in res)
