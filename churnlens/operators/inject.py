@@ -162,6 +162,14 @@ def draw_from_distribution(df: DataFrame, donor: DataFrame, value: str, salt: st
     return j.withColumnRenamed(value, out).drop("_b", "_u", "_lo", "_hi")
 
 
+def log_entries(df: DataFrame, entries, key: str = "EmployeeNumber") -> DataFrame:
+    """Log rows for several ``(flag, column, issue)`` changes in one pass over ``df``."""
+    items = F.array(*[F.when(F.col(flag), F.struct(F.lit(col).alias("column"), F.lit(issue).alias("issue_type"),
+                                                    F.col(col).cast("string").alias("original_value")))
+                      for flag, col, issue in entries])
+    return df.select(key, F.inline(F.filter(items, lambda e: e.isNotNull())))
+
+
 def log_rows(df: DataFrame, picked: str, column: str, issue: str, original: Column,
              key: str = "EmployeeNumber") -> DataFrame:
     return df.where(F.col(picked)).select(key, F.lit(column).alias("column"), F.lit(issue).alias("issue_type"),

@@ -15,9 +15,16 @@ def hr_raw(spark: SparkSession, tables: str, ordered: bool = False) -> DataFrame
     return read_table(spark, tables, "hr_snapshot", ordered=ordered)
 
 
-def hr_first(spark: SparkSession, tables: str) -> DataFrame:
-    """One row per employee: the first copy in stored order."""
-    return dedup_keep_first(hr_raw(spark, tables, ordered=True), KEY, ORDER_COLS)
+def hr_first(spark: SparkSession, tables: str, columns: list[str] | None = None) -> DataFrame:
+    """One row per employee: the first copy in stored order.
+
+    ``columns`` limits the result to the key and those columns; they are
+    chosen before the de-duplication, so the scan and the shuffle carry only them.
+    """
+    raw = hr_raw(spark, tables, ordered=True)
+    if columns is not None:
+        raw = raw.select(KEY, *[c for c in columns if c != KEY], *ORDER_COLS)
+    return dedup_keep_first(raw, KEY, ORDER_COLS)
 
 
 def second_source(spark: SparkSession, tables: str) -> DataFrame:

@@ -17,7 +17,8 @@ from churnlens.session import checkpointed, work_dir
 
 def sample_exact(spark: SparkSession, tables: str) -> DataFrame:
     """35% of employees with tenure of at most one year, chosen by hash rank."""
-    return inj.sample_exact(hr_first(spark, tables), 0.35, "mar", F.col("YearsAtCompany") <= 1).select(KEY, "u")
+    first = hr_first(spark, tables, ["YearsAtCompany"])
+    return inj.sample_exact(first, 0.35, "mar", F.col("YearsAtCompany") <= 1).select(KEY, "u")
 
 
 SAMPLE_SQL = f"""WITH {SQL_FIRST_ROWS},
@@ -28,7 +29,7 @@ SELECT EmployeeNumber, u FROM m, k QUALIFY row_number() OVER (ORDER BY u, Employ
 
 def reconstruct_hire_dates(spark: SparkSession, tables: str) -> DataFrame:
     """Hire date from tenure as of 2020-01-01 with a repeatable jitter of up to a year."""
-    return hr_first(spark, tables).select(KEY, inj.hire_dates().alias("hire_date"))
+    return hr_first(spark, tables, ["YearsAtCompany"]).select(KEY, inj.hire_dates().alias("hire_date"))
 
 
 HIRE_DATES_SQL = f"""WITH {SQL_FIRST_ROWS}
@@ -38,7 +39,7 @@ SELECT EmployeeNumber, CAST(DATE '2020-01-01' - CAST(round_even(YearsAtCompany *
 
 def fill_termination_notes(spark: SparkSession, tables: str) -> DataFrame:
     """An exit note per leaver from the involuntary (a fifth) or voluntary pool; others empty."""
-    return hr_first(spark, tables).select(KEY, inj.termination_notes().alias("TerminationNotes"))
+    return hr_first(spark, tables, ["Attrition"]).select(KEY, inj.termination_notes().alias("TerminationNotes"))
 
 
 def _pool_sql(pool):
@@ -55,7 +56,7 @@ SELECT EmployeeNumber, CASE WHEN Attrition = 'Yes' THEN
 
 def assign_managers(spark: SparkSession, tables: str) -> DataFrame:
     """A manager id per employee, about one manager per eight staff of the department."""
-    first = hr_first(spark, tables).withColumn("Department", clean.standardize_department("Department"))
+    first = hr_first(spark, tables, ["Department"]).withColumn("Department", clean.standardize_department("Department"))
     return inj.assign_within_group(first, "Department").select(KEY, "manager_id")
 
 
@@ -73,7 +74,7 @@ FROM d JOIN c ON d.dept IS NOT DISTINCT FROM c.dept"""
 
 def enrich_from_donor(spark: SparkSession, tables: str) -> DataFrame:
     """A recruitment source per employee drawn at the second system's observed frequencies."""
-    first = hr_first(spark, tables).select(KEY)
+    first = hr_first(spark, tables, [])
     donor = second_source(spark, tables).select("RecruitmentSource")
     out = inj.draw_from_distribution(first, donor, "RecruitmentSource", "recruitment_source", "recruitment_source")
     return out.select(KEY, "recruitment_source")
@@ -115,7 +116,8 @@ def missing_value_log(first: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def inject_missing_values(spark: SparkSession, tables: str) -> DataFrame:
     """Log of cells removed completely at random, by tenure, and by outcome."""
-    return missing_value_log(hr_first(spark, tables))[1]
+    cols = ["DistanceFromHome", "MonthlyIncome", "YearsAtCompany", "Attrition", "PerformanceRating"]
+    return missing_value_log(hr_first(spark, tables, cols))[1]
 
 
 MISSING_LOG_SQL = f"""WITH {SQL_FIRST_ROWS},
@@ -144,9 +146,9 @@ def spelling_variants(table: DataFrame, n: int) -> tuple[DataFrame, DataFrame]:
     staged = table.withColumns(flags).withColumn(
         "_dept", inj.spelling_variant("Department", inj.DEPARTMENT_VARIANTS, uniform("dept_pick", KEY)))
     staged = staged.withColumn("_pd", F.col("_pd") & F.coalesce(F.col("_dept") != F.col("Department"), F.lit(False)))
-    log = (inj.log_rows(staged, "_pd", "Department", "categorical_inconsistency", F.col("Department"))
-           .unionByName(inj.log_rows(staged, "_po", "OverTime", "categorical_inconsistency", F.col("OverTime")))
-           .unionByName(inj.log_rows(staged, "_pg", "Gender", "whitespace", F.col("Gender"))))
+    log = inj.log_entries(staged, [("_pd", "Department", "categorical_inconsistency"),
+                                   ("_po", "OverTime", "categorical_inconsistency"),
+                                   ("_pg", "Gender", "whitespace")])
     changed = staged.withColumns({
         "Department": F.when(F.col("_pd"), F.col("_dept")).otherwise(F.col("Department")),
         "OverTime": F.when(F.col("_po"), inj.abbreviate("OverTime")).otherwise(F.col("OverTime")),
@@ -162,7 +164,7 @@ def _standard_categories(first: DataFrame) -> DataFrame:
 
 def inject_spelling_variants(spark: SparkSession, tables: str) -> DataFrame:
     """Log of drifted department spellings, abbreviated overtime flags and padded gender values."""
-    first = _standard_categories(hr_first(spark, tables))
+    first = _standard_categories(hr_first(spark, tables, ["Department", "Gender", "OverTime"]))
     return spelling_variants(first, first.count())[1]
 
 
@@ -206,7 +208,7 @@ def date_formats(table: DataFrame, n: int, dates: str = "_hire_date") -> tuple[D
 
 def inject_date_formats(spark: SparkSession, tables: str) -> DataFrame:
     """Reconstructed hire dates written as mixed-format text, with logged invalid placeholders."""
-    first = hr_first(spark, tables).withColumn("_hire_date", inj.hire_dates())
+    first = hr_first(spark, tables, ["YearsAtCompany"]).withColumn("_hire_date", inj.hire_dates())
     out, _ = date_formats(first, first.count())
     return out.select(KEY, "HireDate", F.col("_date_logged").alias("logged"))
 
@@ -244,7 +246,7 @@ def impossible_values(table: DataFrame, n: int) -> tuple[DataFrame, DataFrame]:
 
 def inject_impossible_values(spark: SparkSession, tables: str) -> DataFrame:
     """Log of impossible ages and of tenures set to age plus five."""
-    first = hr_first(spark, tables)
+    first = hr_first(spark, tables, ["Age", "YearsAtCompany"])
     return impossible_values(first, first.count())[1]
 
 
@@ -280,7 +282,7 @@ def scaled_values(table: DataFrame, n: int, outliers: bool = True,
 
 def inject_scaled_values(spark: SparkSession, tables: str) -> DataFrame:
     """Log of income outliers (x15) and annual-instead-of-monthly errors (x12)."""
-    first = hr_first(spark, tables)
+    first = hr_first(spark, tables, ["MonthlyIncome"])
     return scaled_values(first, first.count())[1]
 
 
@@ -317,7 +319,7 @@ def duplicate_rows(table: DataFrame, n: int) -> tuple[DataFrame, DataFrame]:
 
 def inject_duplicate_rows(spark: SparkSession, tables: str) -> DataFrame:
     """Appended copies: exact ones, and near ones with income jittered by up to 2%."""
-    first = hr_first(spark, tables)
+    first = hr_first(spark, tables, ["MonthlyIncome"])
     copies, _ = duplicate_rows(first, first.count())
     return copies.select(KEY, "copy_kind", "MonthlyIncome")
 

@@ -15,7 +15,7 @@ RECORD_COLUMNS = ["EmployeeNumber", "JobLevel", "JobRole", "CourseName", "Course
 
 
 def _records(spark: SparkSession, tables: str) -> DataFrame:
-    employees = hr_first(spark, tables).select(KEY, "JobRole", "JobLevel", "TrainingTimesLastYear")
+    employees = hr_first(spark, tables, ["JobRole", "JobLevel", "TrainingTimesLastYear"])
     catalog = read_table(spark, tables, "course_catalog")
     return tr.expand_courses(employees, catalog)
 
