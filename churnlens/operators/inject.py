@@ -163,10 +163,15 @@ def draw_from_distribution(df: DataFrame, donor: DataFrame, value: str, salt: st
 
 
 def log_entries(df: DataFrame, entries, key: str = "EmployeeNumber") -> DataFrame:
-    """Log rows for several ``(flag, column, issue)`` changes in one pass over ``df``."""
-    items = F.array(*[F.when(F.col(flag), F.struct(F.lit(col).alias("column"), F.lit(issue).alias("issue_type"),
-                                                    F.col(col).cast("string").alias("original_value")))
-                      for flag, col, issue in entries])
+    """Log rows for several ``(flag, column, issue[, original])`` changes in one pass over ``df``.
+
+    ``original`` is the logged prior value; by default the column's current value.
+    """
+    def item(flag, col, issue, original=None):
+        value = F.col(col) if original is None else original
+        return F.when(F.col(flag), F.struct(F.lit(col).alias("column"), F.lit(issue).alias("issue_type"),
+                                            value.cast("string").alias("original_value")))
+    items = F.array(*[item(*e) for e in entries])
     return df.select(key, F.inline(F.filter(items, lambda e: e.isNotNull())))
 
 

@@ -98,16 +98,21 @@ def _floor_share(frac: float):
 
 
 def missing_values(table: DataFrame, n: int) -> tuple[DataFrame, DataFrame]:
-    """MCAR distance, MAR income among new hires, MNAR ratings among leavers."""
+    """MCAR distance, MAR income among new hires, MNAR ratings among leavers.
+
+    The three picks touch different columns and their pools do not depend on
+    each other's changes, so all are flagged first and logged in one pass.
+    """
     steps = [("DistanceFromHome", "missing_MCAR", "mcar", None, _k(0.04, n)),
              ("MonthlyIncome", "missing_MAR", "mar", F.col("YearsAtCompany") <= 1, _floor_share(0.35)),
              ("PerformanceRating", "missing_MNAR", "mnar", F.col("Attrition") == "Yes", _floor_share(0.25))]
-    logs = []
-    for col, issue, salt, where, k in steps:
-        table = inj.smallest_k(table, salt, k, where=where)
-        logs.append(inj.log_rows(table, "_pick", col, issue, F.col(col)))
-        table = table.withColumn(col, F.when(~F.col("_pick"), F.col(col))).drop("_pick")
-    return table, logs[0].unionByName(logs[1]).unionByName(logs[2])
+    flags = {f"_p{i}": inj.smallest_k_flag(table, salt, k, where=where)
+             for i, (_, _, salt, where, k) in enumerate(steps)}
+    staged = table.withColumns(flags)
+    log = inj.log_entries(staged, [(f"_p{i}", col, issue) for i, (col, issue, *_) in enumerate(steps)])
+    nulled = staged.withColumns({col: F.when(~F.col(f"_p{i}"), F.col(col))
+                                 for i, (col, *_) in enumerate(steps)}).drop(*flags)
+    return nulled, log
 
 
 def missing_value_log(first: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -229,19 +234,18 @@ FROM d"""
 
 
 def impossible_values(table: DataFrame, n: int) -> tuple[DataFrame, DataFrame]:
-    """Impossible ages, then tenures set to the (new) age plus five."""
+    """Impossible ages, then tenures set to the (new) age plus five; logged in one pass."""
     k = _k(0.003, n)
     ages = F.array(*[F.lit(a) for a in inj.IMPOSSIBLE_AGES])
-    a = inj.smallest_k(table, "age_impossible", k)
-    log_a = inj.log_rows(a, "_pick", "Age", "impossible_value", F.col("Age"))
+    staged = table.withColumns({"_pa": inj.smallest_k_flag(table, "age_impossible", k),
+                                "_pt": inj.smallest_k_flag(table, "tenure_bad", k)})
+    log = inj.log_entries(staged, [("_pa", "Age", "impossible_value"), ("_pt", "YearsAtCompany", "logical_inconsistency")])
     bad_age = F.element_at(ages, (F.floor(F.lit(4) * uniform("age_pick", KEY)) + 1).cast("int"))
-    a = a.withColumn("Age", F.when(F.col("_pick"), bad_age.cast(a.schema["Age"].dataType))
-                     .otherwise(F.col("Age"))).drop("_pick")
-    t = inj.smallest_k(a, "tenure_bad", k)
-    log_t = inj.log_rows(t, "_pick", "YearsAtCompany", "logical_inconsistency", F.col("YearsAtCompany"))
-    t = t.withColumn("YearsAtCompany", F.when(F.col("_pick"), (F.col("Age") + 5).cast(
-        t.schema["YearsAtCompany"].dataType)).otherwise(F.col("YearsAtCompany"))).drop("_pick")
-    return t, log_a.unionByName(log_t)
+    new_age = F.when(F.col("_pa"), bad_age.cast(table.schema["Age"].dataType)).otherwise(F.col("Age"))
+    out = staged.withColumn("Age", new_age)
+    out = out.withColumn("YearsAtCompany", F.when(F.col("_pt"), (F.col("Age") + 5).cast(
+        table.schema["YearsAtCompany"].dataType)).otherwise(F.col("YearsAtCompany"))).drop("_pa", "_pt")
+    return out, log
 
 
 def inject_impossible_values(spark: SparkSession, tables: str) -> DataFrame:
@@ -265,19 +269,22 @@ FROM t WHERE pt"""
 
 def scaled_values(table: DataFrame, n: int, outliers: bool = True,
                   unit_errors: bool = True) -> tuple[DataFrame, DataFrame]:
-    """Income outliers (x15), then annual-instead-of-monthly errors (x12) on the current value."""
-    logs = []
-    steps = [("income_outlier", 0.005, "outlier", 15)] if outliers else []
-    steps += [("unit_mismatch", 0.03, "unit_mismatch", 12)] if unit_errors else []
-    for salt, share, issue, factor in steps:
-        table = inj.smallest_k(table, salt, _k(share, n))
-        logs.append(inj.log_rows(table, "_pick", "MonthlyIncome", issue, F.col("MonthlyIncome")))
-        table = table.withColumn("MonthlyIncome", F.when(F.col("_pick"), F.col("MonthlyIncome") * factor)
-                                 .otherwise(F.col("MonthlyIncome"))).drop("_pick")
-    log = logs[0]
-    for more in logs[1:]:
-        log = log.unionByName(more)
-    return table, log
+    """Income outliers (x15), then annual-instead-of-monthly errors (x12) on the current value.
+
+    Both picks depend only on the key, so they are flagged first and logged
+    in one pass; a unit error logs the value after any outlier change.
+    """
+    steps = [("_po", "income_outlier", 0.005, "outlier", 15)] if outliers else []
+    steps += [("_pu", "unit_mismatch", 0.03, "unit_mismatch", 12)] if unit_errors else []
+    staged = table.withColumns({flag: inj.smallest_k_flag(table, salt, _k(share, n))
+                                for flag, salt, share, _, _ in steps})
+    income, entries = F.col("MonthlyIncome"), []
+    for flag, _, _, issue, factor in steps:
+        entries.append((flag, "MonthlyIncome", issue, income))
+        income = F.when(F.col(flag), income * factor).otherwise(income)
+    log = inj.log_entries(staged, entries)
+    out = staged.withColumn("MonthlyIncome", income).drop(*[s[0] for s in steps])
+    return out, log
 
 
 def inject_scaled_values(spark: SparkSession, tables: str) -> DataFrame:
