@@ -191,7 +191,11 @@ FAMILIES = ("logistic", "tree", "forest", "boosted")
 
 def make_classifier(family: str, params: dict | None = None, weight_sum: float | None = None,
                     seed: int = 42):
-    """A Spark ML classifier for a family, with explicit settings."""
+    """A Spark ML classifier for a family, with explicit settings.
+
+    Tree families cache each row's node id between levels instead of passing
+    the trees to the executors at every level (same trees, fewer passes).
+    """
     p = dict(params or {})
     if family == "logistic":
         c = p.get("C", 1.0)
@@ -202,17 +206,20 @@ def make_classifier(family: str, params: dict | None = None, weight_sum: float |
     if family == "tree":
         return DecisionTreeClassifier(featuresCol="features", labelCol="label", weightCol="weight",
                                       maxDepth=min(int(p.get("max_depth", 30)), 30),
-                                      minInstancesPerNode=int(p.get("min_samples_leaf", 1)), maxBins=64, seed=seed)
+                                      minInstancesPerNode=int(p.get("min_samples_leaf", 1)), maxBins=64, seed=seed,
+                                      cacheNodeIds=True)
     if family == "forest":
         return RandomForestClassifier(featuresCol="features", labelCol="label", weightCol="weight",
                                       numTrees=int(p.get("n_estimators", 100)),
                                       maxDepth=min(int(p.get("max_depth", 30)), 30),
                                       minInstancesPerNode=int(p.get("min_samples_leaf", 1)),
-                                      featureSubsetStrategy="sqrt", bootstrap=True, maxBins=64, seed=seed)
+                                      featureSubsetStrategy="sqrt", bootstrap=True, maxBins=64, seed=seed,
+                                      cacheNodeIds=True)
     if family == "boosted":
         return GBTClassifier(featuresCol="features", labelCol="label", weightCol="weight", lossType="logistic",
                              maxIter=int(p.get("n_estimators", 100)), maxDepth=int(p.get("max_depth", 6)),
-                             stepSize=float(p.get("learning_rate", 0.3)), maxBins=64, seed=seed)
+                             stepSize=float(p.get("learning_rate", 0.3)), maxBins=64, seed=seed,
+                             cacheNodeIds=True)
     raise ValueError(family)
 
 
