@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnlens.llm import language_id, line_quality, packing, token_counts, toxicity
+from churnlens.llm import (
+    decontamination, html_text, language_id, line_quality, packing, quality_rules, repeats, simhash, token_counts, toxicity,
+)
 from churnlens.llm.common import key_bucket, labelled_sample, stored
 from churnlens.sources.tables import read_table
 
@@ -59,3 +61,40 @@ def document_quality(spark: SparkSession, tables: str) -> DataFrame:
     sample = labelled_sample(docs, read_table(spark, tables, "labels"), "quality", 5, 0, line_quality.FIT_DOCUMENTS)
     scored = line_quality.score_quality(docs, line_quality.fit_quality(sample))
     return scored.select("doc_id", _held_out(5, 0).alias("held_out"), "score", "predicted")
+
+
+def main_texts(spark: SparkSession, tables: str) -> DataFrame:
+    """Article text per web page."""
+    pages = html_text.extract_pages(read_table(spark, tables, "pages"))
+    return pages.select("page_id", "url", "text", "n_chars")
+
+
+def quality_verdicts(spark: SparkSession, tables: str) -> DataFrame:
+    """Counts per document and whether the weighed rules keep it."""
+    docs = read_table(spark, tables, "documents").select("doc_id", "text")
+    counted = stored(quality_rules.count_signals(docs).drop("text"), "signals")
+    return quality_rules.judge(counted).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "quality")
+
+
+def near_duplicate_groups(spark: SparkSession, tables: str) -> DataFrame:
+    """SimHash fingerprint per document and the smallest doc_id that near-duplicate links reach."""
+    docs = read_table(spark, tables, "documents").select("doc_id", "text")
+    table = stored(simhash.add_fingerprints(docs, shingle=3).drop("text"), "fingerprints")
+    groups = simhash.near_duplicates(table, distance=2)
+    return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def benchmark_leaks(spark: SparkSession, tables: str) -> DataFrame:
+    """Documents that repeat a benchmark item, word for word or edited, with the share of it they repeat."""
+    leaks = decontamination.find_leaks(read_table(spark, tables, "documents"), read_table(spark, tables, "benchmark"))
+    return leaks.select("doc_id", "item_id", "score")
+
+
+def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
+    """What stays of each document without passages of 100 bytes or more that occurred before."""
+    docs = read_table(spark, tables, "documents").select("doc_id", "text")
+    sized = docs.withColumn("n_bytes", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long"))
+    return repeats.remove_repeats(sized).select(
+        "doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.col("spans").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))

@@ -3,19 +3,50 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from churnlens.llm import packing
+from churnlens.llm import decontamination, packing, quality_rules, repeats, simhash
 from churnlens.llm.common import stored
 from churnlens.llm.jobs import vocabulary
 from churnlens.sources.tables import read_table
 
 
+def keep_quality(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
+    """Drop the documents that the weighed quality rules reject."""
+    counted = stored(quality_rules.count_signals(docs), "signals")
+    return quality_rules.judge(counted).where("kept").select(docs.columns)
+
+
+def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
+    """Keep the first document of each group of near duplicates."""
+    table = stored(simhash.add_fingerprints(docs, shingle=3), "fingerprints")
+    return simhash.near_duplicates(table, distance=2).where("is_first").select(docs.columns)
+
+
+def drop_repeats(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
+    """Cut passages that occurred before out of the texts; a text can end up empty."""
+    text = F.pandas_udf(repeats.kept_text, "string")("kept")
+    cut = repeats.remove_repeats(docs).withColumn("text", text).withColumn("n_chars", F.length("text").cast("long"))
+    return cut.select(docs.columns)
+
+
+def drop_leaks(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
+    """Drop the documents that hold a benchmark item."""
+    leaks = decontamination.find_leaks(docs, read_table(spark, tables, "benchmark")).select("file", "row").distinct()
+    placed = docs.select("*", F.col("_metadata.file_name").alias("file"), F.col("_metadata.row_index").alias("row"))
+    return placed.join(leaks, ["file", "row"], "left_anti").select(docs.columns)
+
+
 def pack(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Cut the documents into pieces and place them in 2048-token sequences."""
     return packing.pack_documents(docs.select("doc_id", "text"), vocabulary("byte_bpe_50k.json"))
 
 
 STAGES = [
+    ("quality rules", keep_quality),
+    ("near duplicates", drop_near_duplicates),
+    ("repeated passages", drop_repeats),
+    ("benchmark leaks", drop_leaks),
     ("packing", pack),
 ]
 
