@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from struct import Struct
 
 import numpy as np
 import pandas as pd
@@ -34,11 +35,13 @@ def grams(word: str, size: int) -> list[str]:
     return [edged[i:i + size] for i in range(len(edged) - size + 1)]
 
 
-def log_frequencies(counts: dict[str, np.ndarray], smoothing: float = 0.5) -> dict[str, np.ndarray]:
+def log_frequencies(counts: dict[str, np.ndarray], smoothing: float = 0.5) -> dict[str, tuple[float, ...]]:
+    """Log frequency per language, relative to the mean over the languages."""
     if not counts:
         return {}
     table = np.array(list(counts.values())) + smoothing
-    return dict(zip(counts, np.log(table / table.sum(axis=0)).astype("f4")))
+    scores = np.log(table / table.sum(axis=0))
+    return dict(zip(counts, map(tuple, (scores - scores.mean(axis=1, keepdims=True)).tolist())))
 
 
 def fit_languages(docs: DataFrame, most: int = FIT_DOCUMENTS, words: int = KNOWN_WORDS) -> dict:
@@ -71,20 +74,19 @@ def fit_languages(docs: DataFrame, most: int = FIT_DOCUMENTS, words: int = KNOWN
 
 class LanguageScorer:
     def __init__(self, model: dict):
-        self.model, self.none = model, np.zeros(len(model["languages"]), "f4")
-        self.words = Memo(lambda word: self.evidence(letters(word)).tobytes())
-
-    def evidence(self, word: str) -> np.ndarray:
-        """Log score of one word per language, relative to their mean."""
-        if not word:
-            return self.none
-        row = self.model["words"].get(word)
+        self.model, self.none = model, (0.0,) * len(model["languages"])
+        row = Struct(f"{len(self.none)}f")
+        self.words = Memo(lambda word: row.pack(*self.evidence(letters(word))))
+
+    def evidence(self, word: str) -> tuple[float, ...]:
+        """Log score of one word per language; nothing known about it scores zero."""
+        if not word or (row := self.model["words"].get(word)):
+            return row if word else self.none
         for size in range(min(LONGEST_GRAM, len(word) + 2), 0, -1):
-            if row is not None:
-                break
-            found = [t for g in grams(word, size) if (t := self.model["grams"][size].get(g)) is not None]
-            row = sum(found) / len(found) if found else None
-        return self.none if row is None else (row - row.mean()).astype("f4")
+            table = self.model["grams"][size]
+            if found := [table[g] for g in grams(word, size) if g in table]:
+                return tuple(sum(scores) / len(found) for scores in zip(*found))
+        return self.none
 
     def predict(self, text: str) -> tuple[str, float]:
         pieces = text.split()
