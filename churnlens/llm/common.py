@@ -33,7 +33,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     repeat the work that led to them.
     """
     path = work_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -172,9 +172,9 @@ def assign_windows(pieces: DataFrame, window: int = WINDOW, width: int = CLASS_W
     their own room.  An empty table stays empty.
     """
     spark, classes = pieces.sparkSession, window // width
-    table = pieces.drop("sequence_id", "offset").select(
-        "*", F.ceil(F.col("length") / width).cast("int").alias("_class"),
-        F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+    place = [F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_row")]
+    # Ranks and windows need no token ids, which join at the end.
+    table = pieces.select("length", F.ceil(F.col("length") / width).cast("int").alias("_class"), *place)
     sizes = table.groupBy("_file", "_class").agg(F.count("*").alias("_n"))
     histogram = {r["_class"]: r["n"] for r in sizes.groupBy("_class").agg(F.sum("_n").alias("n")).collect()}
 
@@ -196,7 +196,9 @@ def assign_windows(pieces: DataFrame, window: int = WINDOW, width: int = CLASS_W
     placed = placed.withColumn("sequence_id", F.expr("_first + (_rank - _from) div _each"))
     inside = Window.partitionBy("sequence_id").orderBy("_file", "_row").rowsBetween(Window.unboundedPreceding, 0)
     placed = placed.withColumn("offset", F.sum("length").over(inside) - F.col("length"))
-    return placed.select(*[c for c in pieces.columns if c not in ("sequence_id", "offset")], "sequence_id", "offset")
+    placed = placed.select("_file", "_row", "sequence_id", "offset")
+    return pieces.select(*[c for c in pieces.columns if c not in ("sequence_id", "offset")], *place).join(
+        placed, ["_file", "_row"]).drop("_file", "_row")
 
 
 def pack_documents(docs: DataFrame, vocabulary: str) -> DataFrame:

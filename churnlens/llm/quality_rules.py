@@ -119,7 +119,7 @@ def quality_probability(model: dict) -> Column:
 
 
 def judge(counted: DataFrame) -> DataFrame:
-    """Add ``base_failed``, ``quality`` (0 to 1) and ``kept`` to a stored table with the counts.
+    """Add ``base_failed``, ``quality`` (0 to 1) and ``kept`` to a table with the counts.
 
     Documents under 50 words or with more than half of their words in repeated
     windows fail outright.  Repeated rows each count and each get a verdict.

@@ -195,7 +195,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     table = docs.drop("kept", "spans").withColumns({
         "_row": F.monotonically_increasing_id(), "_text": text_or_empty(),
         "_age": F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1))}).drop("text")
-    table.repartition(parts, "_row").write.bucketBy(parts, "_row").format("parquet").saveAsTable(name)
+    table.repartition(parts, "_row").write.bucketBy(parts, "_row").format("parquet").option(
+        "compression", "zstd").saveAsTable(name)
     table = spark.table(name)
     texts = table.select(F.col("_row").alias("row"), F.col("_age").alias("age"), "_text")
 

@@ -11,16 +11,23 @@ from churnlens.llm.jobs import vocabulary
 from churnlens.sources.tables import read_table
 
 
+def with_place(docs: DataFrame) -> DataFrame:
+    """Add the ``file`` and ``row`` that tell rows of a stored table apart, whatever their doc_id."""
+    return docs.select("*", F.col("_metadata.file_name").alias("file"), F.col("_metadata.row_index").alias("row"))
+
+
 def keep_quality(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Drop the documents that the weighed quality rules reject."""
-    counted = stored(quality_rules.count_signals(docs), "signals")
-    return quality_rules.judge(counted).where("kept").select(docs.columns)
+    # Counting twice, to learn and to decide, costs less than another copy of the texts.
+    return quality_rules.judge(quality_rules.count_signals(docs)).where("kept").select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Keep the first document of each group of near duplicates."""
-    table = stored(simhash.add_fingerprints(docs, shingle=3), "fingerprints")
-    return simhash.near_duplicates(table, distance=2).where("is_first").select(docs.columns)
+    texts = with_place(docs).select("doc_id", "text", "file", "row")
+    table = stored(simhash.add_fingerprints(texts, shingle=3).drop("text"), "fingerprints")
+    first = simhash.near_duplicates(table, distance=2).where("is_first").select("file", "row")
+    return with_place(docs).join(first, ["file", "row"], "left_semi").select(docs.columns)
 
 
 def drop_repeats(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
@@ -33,8 +40,7 @@ def drop_repeats(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame
 def drop_leaks(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Drop the documents that hold a benchmark item."""
     leaks = decontamination.find_leaks(docs, read_table(spark, tables, "benchmark")).select("file", "row").distinct()
-    placed = docs.select("*", F.col("_metadata.file_name").alias("file"), F.col("_metadata.row_index").alias("row"))
-    return placed.join(leaks, ["file", "row"], "left_anti").select(docs.columns)
+    return with_place(docs).join(leaks, ["file", "row"], "left_anti").select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
