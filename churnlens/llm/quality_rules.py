@@ -76,12 +76,13 @@ def estimate_accuracies(patterns: dict[tuple[int, ...], int], rounds: int = 100)
     """Per rule how likely each vote is on bad and on good documents, and the share of good documents.
 
     Starts from "bad if any rule says so", since defects seldom come together,
-    and lets the data correct it.  ``patterns`` counts the documents per
+    and lets the data correct that; documents that no rule accuses stay the
+    measure of good ones.  ``patterns`` counts the documents per
     combination of votes, at most three to the power of the rules.  Abstaining
     is no evidence, and a vote never counts against what it says.
     """
     total = sum(patterns.values())
-    good = {p: 0.1 if min(p) < 0 else 0.95 for p in patterns}
+    good = {p: 0.1 if min(p) < 0 else 0.99 for p in patterns}
     model = {"good": 0.5, "shares": []}
     for _ in range(rounds if total else 0):
         mass = sum(n * good[p] for p, n in patterns.items())
@@ -96,7 +97,7 @@ def estimate_accuracies(patterns: dict[tuple[int, ...], int], rounds: int = 100)
             shares.append({-1: (max(share[-1][0], alarms), alarms), 0: (1.0, 1.0),
                            1: (min(share[1]), share[1][1])})
         model = {"good": (mass + 1) / (total + 2), "shares": shares}
-        for p in patterns:
+        for p in filter(lambda p: min(p) < 0, patterns):
             odds = log(model["good"] / (1 - model["good"])) + sum(log(s[v][1] / s[v][0]) for s, v in zip(shares, p))
             good[p] = 1 / (1 + exp(-max(-50.0, min(50.0, odds))))
     return model
