@@ -18,8 +18,10 @@ def with_place(docs: DataFrame) -> DataFrame:
 
 def keep_quality(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Drop the documents that the weighed quality rules reject."""
-    # Counting twice, to learn and to decide, costs less than another copy of the texts.
-    return quality_rules.judge(quality_rules.count_signals(docs)).where("kept").select(docs.columns)
+    texts = with_place(docs).select("text", "file", "row")
+    counted = stored(quality_rules.count_signals(texts).drop("text"), "signals")
+    good = quality_rules.judge(counted).where("kept").select("file", "row")
+    return with_place(docs).join(good, ["file", "row"], "left_semi").select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
