@@ -189,6 +189,14 @@ def fit_encoding(train: DataFrame, num: Sequence[str], cat: Sequence[str]) -> En
 FAMILIES = ("logistic", "tree", "forest", "boosted")
 
 
+def _tree_depth(params: dict) -> int:
+    """Spark grows trees to depth 30 at most; a deeper request is an error, not a shallower tree."""
+    depth = int(params.get("max_depth", 30))
+    if depth > 30:
+        raise ValueError(f"trees can be at most 30 levels deep, not {depth}")
+    return depth
+
+
 def make_classifier(family: str, params: dict | None = None, weight_sum: float | None = None,
                     seed: int = 42):
     """A Spark ML classifier for a family, with explicit settings.
@@ -205,13 +213,13 @@ def make_classifier(family: str, params: dict | None = None, weight_sum: float |
                                   tol=p.get("tol", 1e-10), fitIntercept=True)
     if family == "tree":
         return DecisionTreeClassifier(featuresCol="features", labelCol="label", weightCol="weight",
-                                      maxDepth=min(int(p.get("max_depth", 30)), 30),
+                                      maxDepth=_tree_depth(p),
                                       minInstancesPerNode=int(p.get("min_samples_leaf", 1)), maxBins=64, seed=seed,
                                       cacheNodeIds=True)
     if family == "forest":
         return RandomForestClassifier(featuresCol="features", labelCol="label", weightCol="weight",
                                       numTrees=int(p.get("n_estimators", 100)),
-                                      maxDepth=min(int(p.get("max_depth", 30)), 30),
+                                      maxDepth=_tree_depth(p),
                                       minInstancesPerNode=int(p.get("min_samples_leaf", 1)),
                                       featureSubsetStrategy="sqrt", bootstrap=True, maxBins=64, seed=seed,
                                       cacheNodeIds=True)
@@ -312,7 +320,7 @@ def encoded_folds(train: DataFrame, num: Sequence[str], cat: Sequence[str], k: i
 
 def random_search(train: DataFrame, family: str, num: Sequence[str], cat: Sequence[str], n_draws: int = 20,
                   k: int = 5, key: str = "EmployeeNumber", folds=None, parallelism: int = 1,
-                  search_tol: float = 1e-6) -> list[dict]:
+                  search_tol: float = 1e-10) -> list[dict]:
     """Mean k-fold ROC-AUC of each seeded draw; preprocessing and weights refit on each fold.
 
     The (draw, fold) fits are independent Spark ML jobs; ``parallelism`` of

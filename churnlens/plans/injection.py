@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -94,7 +92,7 @@ def _k(frac: float, n: int) -> int:
 
 
 def _floor_share(frac: float):
-    return lambda m: math.floor(frac * m)
+    return lambda m: inj.floor_share(frac, m)
 
 
 def missing_values(table: DataFrame, n: int) -> tuple[DataFrame, DataFrame]:
