@@ -1,10 +1,9 @@
 """Cleaning operators: keep-first de-duplication, text standardisation, range,
 unit and tenure repairs, median and mode imputation, and change counts.
 
-Statistics (medians, modes) are computed once with a partially aggregated
-``agg`` and joined back: a one-row global statistic through a broadcast cross
-join, group statistics through an ordinary join that adaptive execution turns
-into a broadcast when the grouped table is small.
+Statistics (medians, modes) are computed once and joined back: a one-row
+global statistic through a broadcast cross join, group statistics through a
+join that broadcasts them behind a size check and spreads hot groups beyond it.
 """
 
 from __future__ import annotations
@@ -13,10 +12,12 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from churnlens.functions.dates import HIRE_DATE_FORMATS, parse_mixed_dates
 from churnlens.functions.text import replace_synonyms, standardize_text
+from churnlens.operators.joins import join_small
+from churnlens.operators.quantiles import exact_quantiles
+from churnlens.session import stored
 from churnlens.sources.tables import ORDER_COLS
 
 # Department spellings folded onto the canonical names after title-casing.
@@ -55,17 +56,21 @@ def _global_stat(df: DataFrame, expr: Column, name: str) -> DataFrame:
     return df.crossJoin(F.broadcast(df.agg(expr.alias(name))))
 
 
-def median(c, exact: bool = True) -> Column:
-    """Median; exact averages the two middle values, else an approximate percentile."""
-    col = F.col(c) if isinstance(c, str) else c
-    return F.median(col) if exact else F.percentile_approx(col, 0.5, 10000).cast("double")
+def _with_median(df: DataFrame, value: Column, name: str) -> DataFrame:
+    """Attach the exact median of all rows to every row."""
+    return df.crossJoin(F.broadcast(exact_quantiles(df, {name: value}, [0.5]).select(F.col(name)[0].alias(name))))
 
 
-def repair_range(df: DataFrame, col: str, lo: float, hi: float, out: str,
-                 exact: bool = True) -> DataFrame:
+def _with_group_median(df: DataFrame, col: str, by: str, name: str) -> DataFrame:
+    """Attach the exact median of the row's group; null without a group or without values there."""
+    groups = exact_quantiles(df.where(F.col(by).isNotNull()), {name: F.col(col)}, [0.5], [by])
+    return join_small(df, groups.select(by, F.col(name)[0].alias(name)), [by], "left")
+
+
+def repair_range(df: DataFrame, col: str, lo: float, hi: float, out: str) -> DataFrame:
     """Null values outside [lo, hi], then fill every null with the median of the rest."""
     valid = F.when(F.col(col).between(lo, hi), F.col(col).cast("double"))
-    staged = _global_stat(df, median(valid, exact), "_m")
+    staged = _with_median(df, valid, "_m")
     return staged.withColumn(out, F.coalesce(valid, F.col("_m"))).drop("_m")
 
 
@@ -78,16 +83,14 @@ def cap_by_column(c, other, offset: float = 16) -> Column:
 
 
 def repair_units(df: DataFrame, col: str, by: str, out: str, factor: float = 6.0,
-                 periods: float = 12.0, lo: float = 0.3, hi: float = 3.0,
-                 exact: bool = True) -> DataFrame:
+                 periods: float = 12.0, lo: float = 0.3, hi: float = 3.0) -> DataFrame:
     """Repair values that are annual figures or extreme outliers against a group median.
 
     With ``m`` the group median before any repair (the global median when the
     group is null or has no values): a value above ``factor*m`` becomes
     ``v/periods`` when that lies in ``[lo*m, hi*m]``, else ``hi*m``.
     """
-    groups = df.groupBy(by).agg(median(col, exact).alias("_gm")).where(F.col(by).isNotNull())
-    staged = _global_stat(df, median(col, exact), "_all").join(groups, by, "left")
+    staged = _with_group_median(_with_median(df, F.col(col), "_all"), col, by, "_gm")
     m = F.coalesce(F.col("_gm"), F.col("_all"))
     v = F.col(col).cast("double")
     per = v / F.lit(periods)
@@ -97,16 +100,15 @@ def repair_units(df: DataFrame, col: str, by: str, out: str, factor: float = 6.0
     return staged.withColumn(out, fixed).drop("_gm", "_all")
 
 
-def impute_median(df: DataFrame, col: str, out: str, exact: bool = True) -> DataFrame:
+def impute_median(df: DataFrame, col: str, out: str) -> DataFrame:
     """Fill nulls with the global median."""
-    staged = _global_stat(df, median(col, exact), "_m")
+    staged = _with_median(df, F.col(col), "_m")
     return staged.withColumn(out, F.coalesce(F.col(col).cast("double"), F.col("_m"))).drop("_m")
 
 
-def impute_group_median(df: DataFrame, col: str, by: str, out: str, exact: bool = True) -> DataFrame:
+def impute_group_median(df: DataFrame, col: str, by: str, out: str) -> DataFrame:
     """Fill nulls with the median of the row's group; an all-null group stays null."""
-    groups = df.groupBy(by).agg(median(col, exact).alias("_gm")).where(F.col(by).isNotNull())
-    staged = df.join(groups, by, "left")
+    staged = _with_group_median(df, col, by, "_gm")
     return staged.withColumn(out, F.coalesce(F.col(col).cast("double"), F.col("_gm"))).drop("_gm")
 
 
@@ -142,8 +144,7 @@ def count_changes(before: DataFrame, after: DataFrame, key: str,
     return row.select(F.inline(rows))
 
 
-def clean_employees(df: DataFrame, key: str = "EmployeeNumber", exact: bool = True,
-                    checkpoint: bool = False) -> DataFrame:
+def clean_employees(df: DataFrame, key: str = "EmployeeNumber") -> DataFrame:
     """The full employee cleaning preset, in order.
 
     Keep-first de-duplication; standardised department, gender and overtime;
@@ -161,21 +162,16 @@ def clean_employees(df: DataFrame, key: str = "EmployeeNumber", exact: bool = Tr
         "OverTime": standardize_flag("OverTime"),
         "HireDate": parse_mixed_dates("HireDate", HIRE_DATE_FORMATS),
     })
-    df = repair_range(df, "Age", 16, 80, "_age", exact).drop("Age").withColumnRenamed("_age", "Age")
+    # Written once: each statistic below then reads only its own columns of the stored rows.
+    df = stored(df, "first_copies")
+    df = repair_range(df, "Age", 16, 80, "_age").drop("Age").withColumnRenamed("_age", "Age")
     df = df.withColumn("YearsAtCompany", cap_by_column("YearsAtCompany", "Age", 16))
-    if checkpoint:
-        df = df.checkpoint()
-    df = repair_units(df, "MonthlyIncome", "JobLevel", "_inc", exact=exact)
+    df = repair_units(df, "MonthlyIncome", "JobLevel", "_inc")
     df = df.drop("MonthlyIncome").withColumnRenamed("_inc", "MonthlyIncome")
-    df = impute_median(df, "DistanceFromHome", "_dist", exact).drop("DistanceFromHome") \
+    df = impute_median(df, "DistanceFromHome", "_dist").drop("DistanceFromHome") \
         .withColumnRenamed("_dist", "DistanceFromHome")
-    if checkpoint:
-        df = df.checkpoint()
-    df = impute_group_median(df, "MonthlyIncome", "JobLevel", "_inc", exact)
+    df = impute_group_median(df, "MonthlyIncome", "JobLevel", "_inc")
     df = df.drop("MonthlyIncome").withColumnRenamed("_inc", "MonthlyIncome")
     df = impute_mode(df, "PerformanceRating", "_perf", flag="performance_rating_was_missing")
     df = df.drop("PerformanceRating").withColumnRenamed("_perf", "PerformanceRating")
     return df
-
-
-CLEANED_TYPES = {"Age": T.DoubleType(), "HireDate": T.DateType()}

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnlens.functions.hashing import uniform
+from churnlens.operators.quantiles import exact_quantiles
 from churnlens.operators.ranking import running_totals
 
 # Columns never used as model features: leakage, identity and constants.
@@ -113,7 +114,8 @@ def with_weights(train: DataFrame, label: str = "label", positive_only: bool = F
 
 def fit_impute_scale(train: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Per feature: training median, then mean and population std of the median-filled values."""
-    med = train.agg(*[F.median(F.col(c).cast("double")).alias(f"_m{i}") for i, c in enumerate(cols)])
+    med = exact_quantiles(train, {f"_m{i}": F.col(c) for i, c in enumerate(cols)}, [0.5])
+    med = med.select(*[F.col(c)[0].alias(c) for c in med.columns])
     staged = train.crossJoin(F.broadcast(med))
     aggs = []
     for i, c in enumerate(cols):

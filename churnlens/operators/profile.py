@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from churnlens.operators.quantiles import exact_quantiles
 from churnlens.operators.ranking import global_row_number
 
 NUMERIC_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType,
@@ -65,17 +66,16 @@ def profile_missing(df: DataFrame) -> DataFrame:
     return long.withColumn("rank", F.row_number().over(w)).drop("_n")
 
 
-def describe_numeric(df: DataFrame, cols: Sequence[str] | None = None, exact: bool = True) -> DataFrame:
+def describe_numeric(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     """Count, mean, sample std, min, interpolated quartiles and max per numeric column."""
     cols = list(cols) if cols is not None else numeric_columns(df)
     aggs = []
     for i, c in enumerate(cols):
         x = F.col(c).cast("double")
-        q = (F.percentile(x, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))) if exact
-             else F.percentile_approx(x, [0.25, 0.5, 0.75], 10000))
         aggs += [F.count(x).alias(f"_c{i}"), F.avg(x).alias(f"_a{i}"), F.stddev_samp(x).alias(f"_s{i}"),
-                 F.min(x).alias(f"_lo{i}"), F.max(x).alias(f"_hi{i}"), q.alias(f"_q{i}")]
-    row = df.agg(*aggs)
+                 F.min(x).alias(f"_lo{i}"), F.max(x).alias(f"_hi{i}")]
+    quartiles = exact_quantiles(df, {f"_q{i}": F.col(c) for i, c in enumerate(cols)}, [0.25, 0.5, 0.75])
+    row = df.agg(*aggs).crossJoin(F.broadcast(quartiles))
     structs = [F.struct(F.lit(c).alias("column"), F.col(f"_c{i}").alias("count"),
                         F.col(f"_a{i}").alias("mean"), F.col(f"_s{i}").alias("std"),
                         F.col(f"_lo{i}").alias("min"), F.col(f"_q{i}")[0].cast("double").alias("q25"),
@@ -125,17 +125,10 @@ def category_domains(df: DataFrame, cols: Sequence[str] | None = None, limit: in
             .select("column", F.coalesce("n_distinct", F.lit(0)).cast("long").alias("n_distinct"), "domain"))
 
 
-def iqr_outliers(df: DataFrame, cols: Sequence[str] | None = None, k: float = 1.5,
-                 exact: bool = True) -> DataFrame:
+def iqr_outliers(df: DataFrame, cols: Sequence[str] | None = None, k: float = 1.5) -> DataFrame:
     """Tukey fences per numeric column and the count strictly outside; zero-count columns omitted."""
     cols = list(cols) if cols is not None else numeric_columns(df)
-    qs = []
-    for i, c in enumerate(cols):
-        x = F.col(c).cast("double")
-        q = (F.percentile(x, F.array(F.lit(0.25), F.lit(0.75))) if exact
-             else F.percentile_approx(x, [0.25, 0.75], 10000))
-        qs.append(q.alias(f"_q{i}"))
-    fences = df.agg(*qs)
+    fences = exact_quantiles(df, {f"_q{i}": F.col(c) for i, c in enumerate(cols)}, [0.25, 0.75])
     staged = df.crossJoin(F.broadcast(fences))
     aggs = []
     for i, c in enumerate(cols):
@@ -161,8 +154,8 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str] | None = None) -> Data
     first aggregate finds each column's minimum, then every task turns its
     Arrow batches into four small Gram matrices (pair counts, sums, sums of
     squares, cross products) of the min-shifted values with NumPy, and one
-    vector sum adds the per-task matrices.  Shifting by the minimum makes a
-    constant column exactly zero, so its variance is exactly zero.
+    vector sum adds the per-task matrices.  The range of each column on each
+    pair's complete rows tells constants from small variances exactly.
     """
     import numpy as np
     import pyarrow as pa
@@ -178,6 +171,7 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str] | None = None) -> Data
 
     def gram(batches):
         acc = np.zeros(4 * k * k)
+        low, low_negated = np.full((k, k), np.inf), np.full((k, k), np.inf)
         for b in batches:
             if b.num_rows == 0:
                 continue
@@ -187,11 +181,18 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str] | None = None) -> Data
             x0 = np.where(m > 0, x - shift, 0.0)
             acc += np.concatenate([(m.T @ m).ravel(), (x0.T @ m).ravel(),
                                    ((x0 * x0).T @ m).ravel(), (x0.T @ x0).ravel()])
-        yield pa.RecordBatch.from_pydict({"g": [acc.tolist()]})
-
-    partial = values.mapInArrow(gram, "g array<double>")
-    total = (partial.select(array_to_vector("g").alias("g"))
-             .agg(Summarizer.sum(F.col("g")).alias("s")).first()["s"].toArray())
+            for other in range(k):
+                seen = (m > 0) & (m[:, other:other + 1] > 0)
+                low[:, other] = np.minimum(low[:, other], np.where(seen, x0, np.inf).min(axis=0))
+                low_negated[:, other] = np.minimum(low_negated[:, other], np.where(seen, -x0, np.inf).min(axis=0))
+        yield pa.RecordBatch.from_pydict({"g": [acc.tolist()], "low": [np.concatenate([low.ravel(), low_negated.ravel()]).tolist()]})
+
+    partial = values.mapInArrow(gram, "g array<double>, low array<double>")
+    sums = partial.select(array_to_vector("g").alias("g"), array_to_vector("low").alias("low")).agg(
+        Summarizer.sum(F.col("g")).alias("s"), Summarizer.min(F.col("low")).alias("low")).first()
+    total = sums["s"].toArray()
+    low, low_negated = sums["low"].toArray().reshape(2, k, k)
+    varies = low < -low_negated
     n, sa, saa, sab = (total[i * k * k:(i + 1) * k * k].reshape(k, k) for i in range(4))
     rows = []
     for a in range(k):
@@ -202,7 +203,7 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str] | None = None) -> Data
                 cxx = saa[a, b] - sa[a, b] ** 2 / cnt
                 cyy = saa[b, a] - sa[b, a] ** 2 / cnt
                 cxy = sab[a, b] - sa[a, b] * sa[b, a] / cnt
-                if cxx > 0 and cyy > 0:
+                if varies[a, b] and varies[b, a] and cxx > 0 and cyy > 0:
                     r = 1.0 if a == b else float(max(-1.0, min(1.0, cxy / np.sqrt(cxx * cyy))))
             rows.append((cols[a], cols[b], r))
     return spark.createDataFrame(rows, "col_a string, col_b string, r double")
@@ -216,14 +217,14 @@ def top_correlations(corr: DataFrame, n: int = 10) -> DataFrame:
     return top.withColumn("rank", F.row_number().over(w)).select("rank", "col_a", "col_b", "r")
 
 
-def histogram(df: DataFrame, cols: Sequence[str], exact: bool = True) -> DataFrame:
+def histogram(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Equal-width bin counts with the automatic bin rule (smaller of Sturges and
     Freedman-Diaconis widths), empty bins included, last bin closed."""
     melted = _melt(df, cols, "double").where(F.col("value").isNotNull())
-    q = (F.percentile("value", F.array(F.lit(0.25), F.lit(0.75))) if exact
-         else F.percentile_approx("value", [0.25, 0.75], 10000))
+    quartiles = exact_quantiles(df, {c: F.col(c) for c in cols}, [0.25, 0.75])
+    quartiles = quartiles.select(F.inline(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).alias("q")) for c in cols])))
     stats = melted.groupBy("column").agg(F.count(F.lit(1)).alias("n"), F.min("value").alias("mn"),
-                                         F.max("value").alias("mx"), q.alias("q"))
+                                         F.max("value").alias("mx")).join(F.broadcast(quartiles), "column")
     rng = F.col("mx") - F.col("mn")
     sturges = rng / (F.log2(F.col("n").cast("double")) + F.lit(1.0))
     fd = F.lit(2.0) * (F.col("q")[1] - F.col("q")[0]) * F.pow(F.col("n").cast("double"), F.lit(-1.0 / 3.0))
@@ -297,4 +298,5 @@ def value_counts(df: DataFrame, col: str, name: str | None = None) -> DataFrame:
         F.count(F.lit(1)).alias("n"))
     total = counts.agg(F.sum("n").alias("_total"))
     shares = counts.crossJoin(F.broadcast(total)).withColumn("share", F.col("n") / F.col("_total")).drop("_total")
-    return global_row_number(shares, [F.col("n").desc(), F.col(name)], "rank")
+    ranked = global_row_number(shares, [F.col("n").desc(), F.col(name)], "rank")
+    return ranked.withColumn("rank", F.col("rank").cast("int"))

@@ -56,4 +56,4 @@ def running_totals(df: DataFrame, order: Sequence[Column], sums: dict[str, Colum
 def global_row_number(df: DataFrame, order: Sequence[Column], name: str = "rank") -> DataFrame:
     """1-based position of each row in ``order``, computed without a single-task window."""
     out = running_totals(df, order, {"rn": F.lit(1)})
-    return out.withColumn(name, F.col("rn").cast("int")).drop("rn") if name != "rn" else out
+    return out.withColumn(name, F.col("rn")).drop("rn") if name != "rn" else out

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnlens.operators.features import feature_columns
+from churnlens.operators.quantiles import exact_quantiles
 
 # The 37 model-input fields of a scoring request and their types.
 REQUEST_FIELDS = [
@@ -161,15 +162,14 @@ def drift_from_means(cur: DataFrame, ref: DataFrame, by: Sequence[str] = ()) ->
     return j.select(*by, "feature", "reference_mean", "batch_mean", "relative_drift", "status")
 
 
-def quantile_summary(df: DataFrame, cols: Sequence[str], dataset: str, exact: bool = True) -> DataFrame:
+def quantile_summary(df: DataFrame, cols: Sequence[str], dataset: str) -> DataFrame:
     """Min, interpolated quartiles and max per column, labelled with ``dataset``."""
     aggs = []
     for i, c in enumerate(cols):
         x = F.col(c).cast("double")
-        q = (F.percentile(x, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))) if exact
-             else F.percentile_approx(x, [0.25, 0.5, 0.75], 10000))
-        aggs += [F.min(x).alias(f"_lo{i}"), q.alias(f"_q{i}"), F.max(x).alias(f"_hi{i}")]
-    row = df.agg(*aggs)
+        aggs += [F.min(x).alias(f"_lo{i}"), F.max(x).alias(f"_hi{i}")]
+    quartiles = exact_quantiles(df, {f"_q{i}": F.col(c) for i, c in enumerate(cols)}, [0.25, 0.5, 0.75])
+    row = df.agg(*aggs).crossJoin(F.broadcast(quartiles))
     return row.select(F.inline(F.array(*[F.struct(
         F.lit(c).alias("feature"), F.lit(dataset).alias("dataset"), F.col(f"_lo{i}").alias("min"),
         F.col(f"_q{i}")[0].cast("double").alias("q25"), F.col(f"_q{i}")[1].cast("double").alias("q50"),

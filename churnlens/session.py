@@ -69,3 +69,10 @@ def checkpointed(df, spark: SparkSession | None = None):
     if not _checkpoint_dir(spark):
         work_dir(spark)
     return df.checkpoint(eager=True)
+
+
+def stored(df, name: str):
+    """Write ``df`` to a fresh Parquet table in the shared work folder and read it back."""
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

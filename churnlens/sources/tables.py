@@ -19,6 +19,9 @@ ORDER_COLS = ("_src_file", "_src_row")
 # Text tokens read as missing in CSV input, as spreadsheet exports write them.
 NULL_TOKENS = ["", "NA", "N/A", "NaN", "nan", "NULL", "null", "None", "#N/A"]
 
+# Types tried on a CSV column, narrowest first; a column that fits none stays text.
+INFERRED_TYPES = ["int", "bigint", "double", "boolean"]
+
 
 def table_path(base_dir: str, name: str) -> str:
     return os.path.join(base_dir, f"{name}.parquet") if "://" not in base_dir else f"{base_dir.rstrip('/')}/{name}.parquet"
@@ -28,7 +31,10 @@ def read_table(spark: SparkSession, base_dir: str, name: str, ordered: bool = Fa
     """Read ``<base_dir>/<name>.parquet``; ``ordered`` adds the stored-order columns."""
     df = spark.read.parquet(table_path(base_dir, name))
     if ordered:
-        df = df.select("*", F.col("_metadata.file_name").alias(ORDER_COLS[0]),
+        # Longer names come later, as part-100000 does after part-99999.
+        name_in_order = F.concat(F.lpad(F.length("_metadata.file_name").cast("string"), 5, "0"), F.lit(" "),
+                                 F.col("_metadata.file_name"))
+        df = df.select("*", name_in_order.alias(ORDER_COLS[0]),
                        F.col("_metadata.row_index").alias(ORDER_COLS[1]))
     return df
 
@@ -74,14 +80,16 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None)
             s = F.when(~F.trim(s).isin(NULL_TOKENS), s)
             cols.append((s if isinstance(f.dataType, T.StringType) else s.try_cast(f.dataType)).alias(f.name))
         return raw.select(*cols)
-    df = reader.option("inferSchema", True).option("nullValue", "").option("nanValue", "NaN").csv(path)
-    cols = []
-    for f in df.schema.fields:
-        s = F.col(f.name)
-        if isinstance(f.dataType, T.StringType):
-            s = F.when(~F.trim(s).isin(NULL_TOKENS), s)
-        cols.append(s.alias(f.name))
-    return nan_to_null(df.select(*cols))
+    # Types are inferred from the text without its null tokens, so "1, NA, 3" is a number column.
+    text = reader.csv(path)
+    text = text.select(*[F.when(~F.trim(c).isin(NULL_TOKENS), F.col(c)).alias(c) for c in text.columns])
+    kinds = text.agg(*[F.struct(*[F.count_if(F.col(c).isNotNull() & F.trim(c).try_cast(t).isNull()).alias(t)
+                                  for t in INFERRED_TYPES], F.count(c).alias("n")).alias(c) for c in text.columns]).first()
+
+    def kind(c):
+        return next((t for t in INFERRED_TYPES if kinds[c]["n"] and not kinds[c][t]), "string")
+
+    return text.select(*[(F.col(c) if kind(c) == "string" else F.trim(c).try_cast(kind(c))).alias(c) for c in text.columns])
 
 
 def write_csv(df: DataFrame, path: str) -> None:

@@ -11,7 +11,10 @@ from churnlens.functions.numeric import composite_score
 from churnlens.functions.text import standardize_text
 from churnlens.operators import clean, evaluate, explain, profile, scoring
 from churnlens.operators.modeling import split_quotas
+from churnlens.operators.quantiles import exact_quantiles
 from churnlens.operators.ranking import global_row_number, running_totals
+from churnlens.sources import tables
+from churnlens.streaming import drift
 
 
 def test_title_case_keeps_letter_runs(spark):
@@ -102,6 +105,58 @@ def test_correlation_constant_and_pairwise(spark):
     assert r[("a", "a")] == 1.0
 
 
+def test_correlation_null_where_a_column_is_constant_on_the_pair(spark):
+    rows = [(0.3, float(i), 1.0) for i in range(10)] + [(0.7, None, 2.0)]
+    df = spark.createDataFrame(rows, "a double, b double, c double")
+    r = {(x["col_a"], x["col_b"]): x["r"] for x in profile.correlation_matrix(df).collect()}
+    assert r[("a", "b")] is None and r[("b", "a")] is None and math.isclose(r[("a", "c")], 1.0)
+
+
+def test_exact_quantiles_match_numpy(spark):
+    rng = np.random.default_rng(5)
+    rows = [(int(g), float(round(v, 1)), None if v < 0 else float(v)) for g, v in
+            zip(rng.integers(0, 2, 60_000), rng.normal(size=60_000))]
+    df = spark.createDataFrame(rows, "g int, a double, b double").repartition(5)
+    probs = [0.0, 0.25, 0.5, 0.9, 1.0]
+    for whole in (20_000, 100_000):  # with brackets, and with all values ordered
+        got = exact_quantiles(df, {"a": F.col("a"), "b": F.col("b")}, probs, whole=whole).first()
+        assert np.allclose(got["a"], np.quantile([r[1] for r in rows], probs), rtol=1e-13)
+        assert np.allclose(got["b"], np.quantile([r[2] for r in rows if r[2] is not None], probs), rtol=1e-13)
+    for row in exact_quantiles(df, {"b": F.col("b")}, probs, ["g"], whole=10_000).collect():
+        own = [r[2] for r in rows if r[0] == row["g"] and r[2] is not None]
+        assert np.allclose(row["b"], np.quantile(own, probs), rtol=1e-13)
+
+
+def test_exact_quantiles_without_values(spark):
+    df = spark.createDataFrame([(None,), (None,)], "a double")
+    assert exact_quantiles(df, {"a": F.col("a")}, [0.5]).collect() == [([None],)]
+    assert exact_quantiles(df.limit(0), {"a": F.col("a")}, [0.5]).collect() == [([None],)]
+
+
+def test_csv_types_ignore_null_tokens(spark, tmp_path):
+    (tmp_path / "t.csv").write_text("n,x,t,flag\n1,1.5,a,true\nNA,N/A,NA,\n3,2,7,false\n")
+    got = tables.read_csv(spark, str(tmp_path / "t.csv"))
+    assert [t for _, t in got.dtypes] == ["int", "double", "string", "boolean"]
+    assert [tuple(r) for r in got.collect()] == [(1, 1.5, "a", True), (None,) * 4, (3, 2.0, "7", False)]
+    tables.write_csv(got, str(tmp_path / "copy"))
+    assert got.exceptAll(tables.read_csv(spark, str(tmp_path / "copy"))).count() == 0
+
+
+def test_stored_order_with_longer_file_names(spark, tmp_path):
+    for number, name in enumerate(["part-99999", "part-100000"]):
+        spark.createDataFrame([(1, number)], "k int, v int").coalesce(1).write.parquet(str(tmp_path / name))
+        (folder := tmp_path / "t.parquet").mkdir(exist_ok=True)
+        next((tmp_path / name).glob("part-*")).rename(folder / f"{name}.parquet")
+    first = clean.dedup_keep_first(tables.read_table(spark, str(tmp_path), "t", ordered=True), "k")
+    assert first.collect() == [(1, 0)]
+
+
+def test_upload_names_of_digits_stay_text(spark, tmp_path):
+    row = [("00120250", "Age", 1.0, 2.0, 1.0, "High Drift Alert")]
+    spark.createDataFrame(row, drift.DRIFT_SCHEMA).write.partitionBy("upload_name").parquet(str(tmp_path / "d"))
+    assert drift.read_upload_drift(spark, str(tmp_path / "d")).collect() == row
+
+
 def test_top_contributions_rank_and_direction(spark):
     rows = [(1, "x", 0.5), (1, "y", -0.7), (1, "z", 0.0), (2, "x", 0.1)]
     df = spark.createDataFrame(rows, "EmployeeNumber long, feature string, contribution double")
