@@ -12,20 +12,25 @@ from churnlens.session import checkpointed
 
 SKETCH = 10_000  # the sketch places a quantile within 1 / SKETCH of the rows
 MARGIN = 10 / SKETCH  # share of the rows ordered on either side of it
-WHOLE = 100_000  # up to this many values, all are ordered
+WHOLE = 1_000_000  # up to this many rows, one task can hold all values of a column
 
 
 def exact_quantiles(df: DataFrame, values: Mapping[str, Column], probs: Sequence[float],
                     by: Sequence[str] = (), whole: int = WHOLE) -> DataFrame:
     """Interpolated quantiles: per name an array with one double for each of ``probs``.
 
-    A sketch brackets each quantile, one pass counts the values below the
-    brackets, and only the values inside them are ordered.  With ``by`` (no
+    Beyond ``whole`` rows a sketch brackets each quantile, one pass counts the
+    values below the brackets, and only the values inside them are ordered;
+    smaller tables are aggregated at once, with the same result.  With ``by`` (no
     nulls there) the result has a row per group, else exactly one row.  Null
     values do not count; a column without values gives nulls.
     """
     by, names = list(by), list(values)
     table = df.select(*by, *[x.cast("double").alias(f"_x{i}") for i, x in enumerate(values.values())])
+    if table.count() <= whole:
+        none = F.array(*[F.lit(None).cast("double")] * len(probs))
+        return table.groupBy(*by).agg(*[F.coalesce(F.percentile(f"_x{i}", F.array(*map(F.lit, probs))), none).alias(name)
+                                        for i, name in enumerate(names)])
     near = [share for p in probs for share in (max(0.0, p - MARGIN), min(1.0, p + MARGIN))]
     ranges = checkpointed(table.groupBy(*by).agg(*[
         F.struct(F.count(x).alias("n"), F.min(x).alias("low"), F.max(x).alias("high"),

@@ -118,7 +118,7 @@ def test_exact_quantiles_match_numpy(spark):
             zip(rng.integers(0, 2, 60_000), rng.normal(size=60_000))]
     df = spark.createDataFrame(rows, "g int, a double, b double").repartition(5)
     probs = [0.0, 0.25, 0.5, 0.9, 1.0]
-    for whole in (20_000, 100_000):  # with brackets, and with all values ordered
+    for whole in (20_000, 100_000):  # with brackets, and aggregated at once
         got = exact_quantiles(df, {"a": F.col("a"), "b": F.col("b")}, probs, whole=whole).first()
         assert np.allclose(got["a"], np.quantile([r[1] for r in rows], probs), rtol=1e-13)
         assert np.allclose(got["b"], np.quantile([r[2] for r in rows if r[2] is not None], probs), rtol=1e-13)
