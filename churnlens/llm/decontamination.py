@@ -1,9 +1,9 @@
 """Find benchmark items inside training documents, also where they were edited.
 
-Word triples that a test item shares with a document are seeds.  Only the rarer
-half of each item's triples counts, as the others are idioms of the corpus.
-Around the seeds, Smith-Waterman alignment of words scores how much of the item
-the document repeats in order, with changed, dropped and added words allowed.
+Word triples that a test item shares with a document are seeds, however common
+they are, as an edit can leave an item nothing but idioms.  Around the seeds,
+Smith-Waterman alignment of words scores how much of the item the document
+repeats in order, with changed, dropped and added words allowed.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnlens.llm.common import Memo, stored, text_or_empty
@@ -110,14 +110,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least: float = LEAKED) ->
     known[used["byte"].to_numpy("i8")] = used["bits"].to_numpy("i8")
 
     hits = stored(seed_hits(table, known), "seed-hits")
-    common = hits.groupBy("seed").agg(F.count("*").alias("n"))
-    rarity = Window.partitionBy("item_id", "words").orderBy(F.coalesce("n", F.lit(0)), "place")
-    total = Window.partitionBy("item_id", "words")
-    rare = items.join(common, "seed", "left").withColumns(
-        {"rank": F.row_number().over(rarity), "seeds": F.count("*").over(total)}).where("2 * rank <= seeds + 1")
     size = F.octet_length("words") / 4
     # Seeds of one copy start the item at about the same word of the document.
-    starts = hits.join(rare, "seed").select(
+    starts = hits.join(items, "seed").select(
         "file", "row", "item_id", "words", (F.floor((F.col("at") - F.col("place")) / size)).cast("int").alias("part"))
     found = starts.distinct().groupBy("file", "row").agg(F.collect_list(F.struct("item_id", "words", "part")).alias("found"))
 
@@ -129,7 +124,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least: float = LEAKED) ->
             for place in places:
                 item = np.frombuffer(place["words"], "<u4")
                 start = place["part"] * len(item)
-                own.append(best_alignment(item, whole[max(0, start - len(item) // 2):start + 5 * len(item) // 2]))
+                passage = whole[max(0, start - len(item) // 2):start + 5 * len(item) // 2]
+                # The share of its words that occur at all bounds the score and spares most idioms the alignment.
+                reachable = np.isin(item, passage).mean() >= least
+                own.append(best_alignment(item, passage) if reachable else 0.0)
             scores.append(own)
         return pd.Series(scores)
 

@@ -159,6 +159,16 @@ def test_edited_benchmark_items_are_found(spark):
     assert found[0, 1] == 1 and 0.6 < found[1, 1] < 1
 
 
+def test_items_with_every_fifth_word_changed_are_found(spark):
+    items = [prose(40) for _ in range(20)]
+    edited = [" ".join("changed" if i % 5 == 4 else w for i, w in enumerate(item.split())) for item in items]
+    docs = stored(spark.createDataFrame([(i, f"{prose(100)} {e} {prose(100)}") for i, e in enumerate(edited)],
+                                        "doc_id long, text string"), "docs")
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = {(r["doc_id"], r["item_id"]) for r in decontamination.find_leaks(docs, benchmark).collect()}
+    assert found == {(i, i) for i in range(20)}
+
+
 def test_article_text_without_menus_and_comments():
     page = ("<html><head><title>T</title><script>var a='<p>no</p>'</script></head><body><nav><a>Home</a><a>More</a></nav>"
             "<div class='cookie notice'>We use cookies, a lot of them, really.</div><article><h1>Fish &amp; chips</h1>"
