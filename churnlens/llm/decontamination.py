@@ -3,12 +3,16 @@
 Word triples that a test item shares with a document are seeds, however common
 they are, as an edit can leave an item nothing but idioms.  Around the seeds,
 Smith-Waterman alignment of words scores how much of the item the document
-repeats in order, with changed, dropped and added words allowed.
+repeats in order, with changed, dropped and added words allowed.  Numbers and
+operators are words too, and so is each character of a script without spaces.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
+from unicodedata import normalize
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -16,27 +20,47 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnlens.llm.common import Memo, stored, text_or_empty
-from churnlens.llm.toxicity import word_hash
+from churnlens.llm.language_id import letters
 
 FILTER_BITS = 24
 MATCH, MISMATCH, GAP = 2, -1, -1
 LEAKED = 0.6  # share of the best possible alignment score
+SEED = 3  # words of a seed; shorter items are one seed as a whole
+# Thai, Lao, Tibetan, Burmese, Khmer, Japanese and Chinese.
+UNSPACED = re.compile("[\u0e01-\u0e4e\u0e81-\u0ece\u0f40-\u0fbc\u1000-\u103f\u1780-\u17d3\u3005-\u3007"
+                      "\u3041-\u30fa\u30fc-\u30ff\u31f0-\u31ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
+FORMULA = re.compile(r"[\d+=]|^[-*/^%<>−×÷]$")
+PARTS = re.compile(r"(\d+(?:[.,]\d+)*)|([-+*/^%=<>−×÷]+)|([^-+*/^%=<>−×÷\d]+)")
+
+
+def word_hashes(word: str) -> bytes:
+    """Four bytes for the letters of a word, or for each part of a formula; only numbers are odd."""
+    if word.isalpha() or UNSPACED.match(word):
+        parts = [word.lower()]
+    elif FORMULA.search(word):
+        parts = [number or operator or letters(other) for number, operator, other in PARTS.findall(word)]
+    else:
+        parts = [letters(word)]
+    return b"".join((crc32(part.encode()) & ~1 | part[0].isdigit()).to_bytes(4, "little") for part in parts if part)
 
 
 class Words:
     """Texts as hashed words, without case and punctuation."""
 
     def __init__(self):
-        self.memo = Memo(word_hash)
+        self.memo = Memo(word_hashes)
 
     def of(self, text: str) -> np.ndarray:
+        if not text.isascii():
+            text = UNSPACED.sub(r" \g<0> ", normalize("NFKC", text))
         return np.frombuffer(b"".join(map(self.memo.__getitem__, text.split())), "<u4")
 
 
-def triples(words: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each three successive words."""
-    a, b, c = (words[i:len(words) - 2 + i].astype("u8") for i in range(3)) if len(words) > 2 else [np.zeros(0, "u8")] * 3
-    mixed = (a * np.uint64(0x9E3779B97F4A7C15) + b) * np.uint64(0xC2B2AE3D27D4EB4F) + c
+def seeds_of(words: np.ndarray, size: int = SEED) -> np.ndarray:
+    """A 64-bit hash of each ``size`` successive words."""
+    mixed = np.full(max(len(words) - size + 1, 0), size, "u8")
+    for i in range(size):
+        mixed = (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0x9E3779B97F4A7C15) + words[i:i + len(mixed)]
     mixed ^= mixed >> np.uint64(29)
     return (mixed * np.uint64(0xBF58476D1CE4E5B9)).view("i8")
 
@@ -59,7 +83,30 @@ def best_alignment(item: np.ndarray, passage: np.ndarray) -> float:
     return float(best / (MATCH * len(item)))
 
 
-def seed_hits(table: DataFrame, known: np.ndarray) -> DataFrame:
+def keeps_numbers(item: np.ndarray, passage: np.ndarray) -> bool:
+    """Whether the copy of an item in a passage is the same exercise, not one with other numbers.
+
+    Aligns the whole item; each number exchanged for another outweighs one that
+    stayed, two that stayed outweigh it.
+    """
+    places = np.arange(len(passage) + 1)
+    row, balance = np.zeros(len(places)), np.zeros(len(places))
+    for word in item:
+        same = passage == word
+        exchanged = ~same & (passage & word & 1 == 1)
+        paired = row[:-1] + np.where(same, MATCH, np.where(exchanged, MISMATCH / 2, MISMATCH))
+        now, kept = row + GAP, balance.copy()
+        better = paired >= now[1:]
+        now[1:][better] = paired[better]
+        kept[1:][better] = (balance[:-1] + same * (word & 1) - 2.0 * exchanged)[better]
+        level = now - GAP * places
+        row = np.maximum.accumulate(level)
+        balance = kept[np.maximum.accumulate(np.where(level == row, places, 0))]
+        row = row + GAP * places
+    return bool(balance[row.argmax()] >= 0)
+
+
+def seed_hits(table: DataFrame, known: np.ndarray, sizes: list[int]) -> DataFrame:
     """``seed`` and word position ``at`` wherever a text may hold one of the ``known`` filter slots."""
     # A bit per slot, whatever the size of the benchmark.
     shared = table.sparkSession.sparkContext.broadcast(known)
@@ -70,9 +117,15 @@ def seed_hits(table: DataFrame, known: np.ndarray) -> DataFrame:
         for batch in batches:
             rows = []
             for text in batch:
-                found = triples(words.of(text))
-                at = np.flatnonzero(present[slots(found)])
-                rows.append((found[at], at.astype("i4")))
+                whole, seeds, places = words.of(text), [], []
+                for size in sizes:
+                    found = seeds_of(whole, size)
+                    at = np.flatnonzero(present[slots(found)])
+                    if size < SEED:  # a whole item, which counts once
+                        at = at[np.unique(found[at], return_index=True)[1]]
+                    seeds.append(found[at])
+                    places.append(at.astype("i4"))
+                rows.append((np.concatenate(seeds), np.concatenate(places)))
             yield pd.DataFrame(rows, columns=["seeds", "places"])
 
     hits = table.withColumn("_hits", find(text_or_empty()))
@@ -81,14 +134,14 @@ def seed_hits(table: DataFrame, known: np.ndarray) -> DataFrame:
 
 
 def benchmark_seeds(benchmark: DataFrame) -> DataFrame:
-    """``item_id``, ``seed``, ``place`` and the item's ``words`` for every word triple of every item."""
+    """``item_id``, ``seed``, ``place`` and the item's ``words`` for every seed of every item."""
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         words = Words()
         for batch in batches:
             items = [words.of(text) for text in batch["text"]]
             yield pd.DataFrame({"item_id": batch["item_id"], "words": [w.tobytes() for w in items],
-                                "seeds": [triples(w) for w in items]})
+                                "seeds": [seeds_of(w, min(len(w), SEED)) if len(w) else [] for w in items]})
 
     items = benchmark.select("item_id", text_or_empty().alias("text")).mapInPandas(
         cut, "item_id long, words binary, seeds array<long>")
@@ -98,8 +151,9 @@ def benchmark_seeds(benchmark: DataFrame) -> DataFrame:
 def find_leaks(docs: DataFrame, benchmark: DataFrame, least: float = LEAKED) -> DataFrame:
     """One row per stored row of ``docs`` and leaked item: ``file``, ``row``, ``doc_id``, ``item_id``, ``score``.
 
-    Items under three words have no seeds and are never found; null texts hold
-    nothing.  Repeated documents and repeated items are reported each.
+    Items under three words are found where they occur unchanged; null texts
+    hold nothing.  A copy with other numbers is another exercise and no leak.
+    Repeated documents and repeated items are reported each.
     """
     table = docs.select("doc_id", "text", F.col("_metadata.file_name").alias("file"), F.col("_metadata.row_index").alias("row"))
     items = stored(benchmark_seeds(benchmark), "items")
@@ -109,7 +163,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least: float = LEAKED) ->
     known = np.zeros(1 << (FILTER_BITS - 3), "u1")
     known[used["byte"].to_numpy("i8")] = used["bits"].to_numpy("i8")
 
-    hits = stored(seed_hits(table, known), "seed-hits")
+    sizes = items.select(F.least(F.octet_length("words") / 4, F.lit(SEED)).cast("int").alias("size")).distinct().toPandas()
+    hits = stored(seed_hits(table, known, sorted(sizes["size"]) or [SEED]), "seed-hits")
     size = F.octet_length("words") / 4
     # Seeds of one copy start the item at about the same word of the document.
     starts = hits.join(items, "seed").select(
@@ -126,8 +181,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least: float = LEAKED) ->
                 start = place["part"] * len(item)
                 passage = whole[max(0, start - len(item) // 2):start + 5 * len(item) // 2]
                 # The share of its words that occur at all bounds the score and spares most idioms the alignment.
-                reachable = np.isin(item, passage).mean() >= least
-                own.append(best_alignment(item, passage) if reachable else 0.0)
+                reachable = sum(map(set(passage.tolist()).__contains__, item.tolist())) >= least * len(item)
+                score = best_alignment(item, passage) if reachable else 0.0
+                exercise = score >= least and (item & 1).any()
+                own.append(0.0 if exercise and not keeps_numbers(item, passage) else score)
             scores.append(own)
         return pd.Series(scores)
 

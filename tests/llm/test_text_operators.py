@@ -169,6 +169,18 @@ def test_items_with_every_fifth_word_changed_are_found(spark):
     assert found == {(i, i) for i in range(20)}
 
 
+def test_arithmetic_unspaced_and_short_items_are_found(spark):
+    story = "Ann has 12 apples and buys 7 more at the market, then gives 5 to Ben. How many apples are left?"
+    items = ["12 + 7 = 19", "水在多少度沸腾", "น้ำเดือดที่กี่องศา", "zygote", story]
+    texts = [f"{prose(30)} {item} {prose(30)}" for item in items]
+    texts += [f"{prose(30)} 12 + 8 = 20 {prose(30)}", story.replace("12", "31").replace("7", "9").replace("5", "8"),
+              story.replace("market", "shop").replace("more", "others")]
+    docs = stored(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), "docs")
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = {(r["doc_id"], r["item_id"]) for r in decontamination.find_leaks(docs, benchmark).collect()}
+    assert found == {(i, i) for i in range(5)} | {(7, 4)}
+
+
 def test_article_text_without_menus_and_comments():
     page = ("<html><head><title>T</title><script>var a='<p>no</p>'</script></head><body><nav><a>Home</a><a>More</a></nav>"
             "<div class='cookie notice'>We use cookies, a lot of them, really.</div><article><h1>Fish &amp; chips</h1>"
