@@ -7,6 +7,8 @@ they differ in part, the surroundings are sorted as suffixes: shards get their
 own Burrows-Wheeler transforms, and the merge refines the order in which the
 shards interleave, block by block, reading nothing but the transforms.  The
 same passes yield the intervals of suffixes that share their first 100 bytes.
+The surroundings of a frequent anchor are dealt to several tasks; the earliest
+start of each interval there is then compared across them.
 """
 
 from __future__ import annotations
@@ -31,7 +33,7 @@ AROUND = BEFORE + LENGTH
 BLOCK = 25  # bytes that one symbol of a transform stands for
 DEPTH = LENGTH // BLOCK
 SHARD = 4_000  # surroundings per shard
-BATCH = 12_000  # surroundings merged at a time, or more if one anchor has more
+BATCH = 12_000  # surroundings merged at a time, about
 
 
 class Transform(NamedTuple):
@@ -124,35 +126,60 @@ def find_anchors(table: DataFrame) -> DataFrame:
     return found.select("row", "age", one.alias("one")).select("row", "age", "one.*")
 
 
+def deal_anchors(rows: DataFrame) -> DataFrame:
+    """Add ``part``, which splits the surroundings of one anchor evenly over its number of ``parts``."""
+    return rows.withColumn("part", F.pmod(F.xxhash64("row", "at"), F.col("parts")))
+
+
 def compare_surroundings(rows: DataFrame) -> DataFrame:
-    """Spans (``row``, ``start``, ``end``) that the merge finds repeated, from surroundings grouped by anchor."""
+    """Spans (``row``, ``start``, ``end``) that occurred before, from surroundings with their anchor and its ``parts``."""
 
-    def merge(part: pd.DataFrame) -> pd.DataFrame:
+    def merge(part: pd.DataFrame) -> Iterator[pd.DataFrame]:
         around = np.frombuffer(b"".join(part["bytes"]), np.uint8).reshape(-1, AROUND)
         at, size = part["at"].to_numpy("i8") - BEFORE, part["size"].to_numpy("i8")
+        row, age = part["row"].to_numpy(), part["age"].to_numpy()
         ages = pd.MultiIndex.from_frame(part[["age", "row"]])
         document = ages.factorize(sort=True)[0]
-        found = repeated_windows(around, np.maximum(-at, 0), np.minimum(size - LENGTH - at, BEFORE), document, at)
+        first, last = np.maximum(-at, 0), np.minimum(size - LENGTH - at, BEFORE)
+        found = repeated_windows(around, first, last, document, at)
         edges = np.diff(np.pad(found, ((0, 0), (1, 1))).astype("i1"), axis=1)
         index, low = np.nonzero(edges == 1)
         high = np.nonzero(edges == -1)[1] - 1
-        return pd.DataFrame({"row": part["row"].to_numpy()[index], "start": at[index] + low, "end": at[index] + high + LENGTH})
+        yield pd.DataFrame({"row": row[index], "start": at[index] + low, "end": at[index] + high + LENGTH,
+                            "age": age[index], "whole": 0, "blocks": 0, "repeated": True})
+        # Of an anchor in several parts, the earliest start of each window is still to be compared.
+        starts = np.arange(STARTS)
+        open_ones = ~found & (starts >= first[:, None]) & (starts <= last[:, None]) & (part["parts"].to_numpy() > 1)[:, None]
+        index, low = np.nonzero(open_ones)
+        if len(index):
+            places = index * AROUND + low
+            hashes, blocks = rolling_hashes(around.ravel(), BLOCK), np.zeros(len(places), np.uint64)
+            for depth in range(DEPTH):
+                blocks = blocks * np.uint64(0x9E3779B97F4A7C15) + hashes[places + depth * BLOCK]
+            whole = rolling_hashes(around.ravel(), LENGTH)[places]
+            yield pd.DataFrame({"row": row[index], "start": at[index] + low, "end": at[index] + low + LENGTH,
+                                "age": age[index], "whole": whole.view("i8"), "blocks": blocks.view("i8"), "repeated": False})
 
     def merge_all(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         waiting: list[pd.DataFrame] = []
         for batch in batches:
             waiting.append(batch)
             if sum(map(len, waiting)) >= BATCH:
-                part = pd.concat(waiting, ignore_index=True)
-                whole = int(np.searchsorted(part["anchor"], part["anchor"].iloc[-1]))  # the last anchor may go on
-                waiting = [part.iloc[whole:]]
+                some = pd.concat(waiting, ignore_index=True)
+                group = some[["anchor", "part"]].to_numpy()
+                whole = len(some) - int((group == group[-1]).all(axis=1).sum())  # the last group may go on
+                waiting = [some.iloc[whole:]]
                 if whole:
-                    yield merge(part.iloc[:whole])
+                    yield from merge(some.iloc[:whole])
         if waiting:
-            yield merge(pd.concat(waiting, ignore_index=True))
+            yield from merge(pd.concat(waiting, ignore_index=True))
 
-    grouped = rows.repartition("anchor").sortWithinPartitions("anchor")
-    return grouped.mapInPandas(merge_all, "row long, start long, end long")
+    grouped = deal_anchors(rows).repartition("anchor", "part").sortWithinPartitions("anchor", "part")
+    merged = stored(grouped.mapInPandas(
+        merge_all, "row long, start long, end long, age long, whole long, blocks long, repeated boolean"), "merged")
+    earliest = Window.partitionBy("whole", "blocks").orderBy("age", "row", "start")
+    across = merged.where("not repeated").withColumn("place", F.rank().over(earliest)).where("place > 1")
+    return merged.where("repeated").select("row", "start", "end").union(across.select("row", "start", "end"))
 
 
 def remove_spans(text: str, spans: np.ndarray) -> tuple[bytes, int]:
@@ -205,9 +232,10 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     places = find_anchors(texts).withColumns({
         "again": F.coalesce(F.lag("around").over(same) == F.col("around"), F.lit(False)),
         "mixed": F.min("around").over(group) != F.max("around").over(group)})
-    places = stored(places.where("again or mixed").select("row", "at", "anchor", "again"), "places")
+    places = places.withColumn("parts", F.ceil(F.count_if(~F.col("again")).over(group) / BATCH))
+    places = stored(places.where("again or mixed").select("row", "at", "anchor", "again", "parts"), "places")
 
-    differing = places.where("not again").groupBy("row").agg(F.collect_list(F.struct("at", "anchor")).alias("places"))
+    differing = places.where("not again").groupBy("row").agg(F.collect_list(F.struct("at", "anchor", "parts")).alias("places"))
     cut = texts.join(differing, "row").select(
         "row", "age", F.octet_length("_text").alias("size"),
         F.explode(F.arrays_zip("places", F.pandas_udf(surroundings, "array<binary>")("_text", "places.at").alias("bytes"))).alias("one"))

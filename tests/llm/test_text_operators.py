@@ -132,6 +132,25 @@ def test_repeats_equal_brute_force(spark):
     shared = prose(60)
     texts = [shared, prose(40) + shared + prose(30), shared[10:150] + prose(20), "é" * 120, "é" * 90, "ab " * 300, None, "",
              shared[:99], shared[5:104], prose(5) + LONG[100:900], LONG, LONG]
+    compare_with_brute_force(spark, texts)
+
+
+def test_surroundings_of_one_anchor_are_dealt_to_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "BATCH", 10)
+    sizes, deal = [], repeats.deal_anchors
+
+    def watched(rows):
+        dealt = deal(rows)
+        sizes.extend(r["count"] for r in dealt.groupBy("anchor", "part").count().collect())
+        return dealt
+
+    monkeypatch.setattr(repeats, "deal_anchors", watched)
+    shared, ends = prose(60), [prose(20) for _ in range(8)]
+    compare_with_brute_force(spark, [prose(20) + RANDOM.choice(ends) + shared + RANDOM.choice(ends) + prose(20) for _ in range(80)])
+    assert max(sizes) < 30
+
+
+def compare_with_brute_force(spark, texts):
     rows = [(i, t) for i, t in enumerate(texts)]
     got = {r["doc_id"]: (bytes(r["kept"]), r["spans"]) for r in repeats.remove_repeats(
         spark.createDataFrame(rows, "doc_id long, text string")).collect()}
