@@ -3,7 +3,8 @@
 Every text node has a path of tags from the root.  Long, punctuated text per
 node marks the paths of an article, short text without punctuation those of
 menus.  The two ratios are smoothed over neighbouring nodes, multiplied and
-compared with their spread over the page; the element that holds the chosen
+compared with their spread over the page; names like "comments" count against
+the text in an element, but do not decide alone; the element that holds the chosen
 nodes is the article.
 """
 
@@ -23,6 +24,7 @@ TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|iframe|svg|title)\b[^>]*>.*?(?:</\1\s*>|\Z)"""
     r"""|<[!?][^>]*>|<(/?)([a-z][^\s/>]*)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|<(/?)([a-z][^\s/>]*)([^>]*)>""",
     re.IGNORECASE | re.DOTALL)
+NAMED = 0.1  # weight of text in elements with such a name
 NAMES = re.compile(r"""(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
 PUNCTUATION = re.compile(r"[.,;:!?…。，、؟]")
 
@@ -36,6 +38,7 @@ ASIDE_NAMES = frozenset(
     "cookies disqus footer form header masthead menu modal nav navbar navigation newsletter notice notices pagination "
     "popup promo promoted related replies reply respond search share sharing sidebar social sponsor sponsored subscribe "
     "toolbar widget widgets".split())
+HEADER_NAMES = frozenset("banner header masthead".split())  # inside an article they hold its title
 
 
 class Node(NamedTuple):
@@ -44,28 +47,34 @@ class Node(NamedTuple):
     block: int
     text: str
     aside: bool
+    named: bool
 
 
-def is_aside(tag: str, attributes: str, path: list[str]) -> bool:
-    """Menus, footers, forms, adverts and comments, by tag or by a word of their class, id or role."""
-    if tag in ASIDE_TAGS or tag == "header" and not {"article", "main"} & set(path):
-        return True
-    if tag in ("html", "body", "article", "main"):
+def is_aside(tag: str, path: list[str]) -> bool:
+    """Menus, footers and forms, by tag."""
+    return tag in ASIDE_TAGS or tag == "header" and not {"article", "main"} & set(path)
+
+
+def is_named_aside(tag: str, attributes: str, path: list[str]) -> bool:
+    """Whether a whole class, id or role of a section says menu, advert or comments; headings and paragraphs never do."""
+    if tag in TEXT_BLOCKS or tag in ("html", "body", "article", "main"):
         return False
-    return any(ASIDE_NAMES & set(re.split(r"[^a-z]+", "".join(m).lower())) for m in NAMES.findall(attributes))
+    names = ASIDE_NAMES - HEADER_NAMES if {"article", "main"} & set(path) else ASIDE_NAMES
+    return any(names & set("".join(m).lower().split()) for m in NAMES.findall(attributes))
 
 
 def text_nodes(html: str) -> list[Node]:
     """Text nodes in page order; unclosed paragraphs and list items end where the next one starts."""
-    nodes, path, places, asides = [], [], [], []
+    nodes, path, places, asides, named = [], [], [], [], []
     block = count = end = 0
 
     def add(raw: str) -> None:
         if raw:
-            nodes.append(Node(tuple(path), tuple(places), block, unescape(raw), bool(asides and asides[-1])))
+            nodes.append(Node(tuple(path), tuple(places), block, unescape(raw), bool(asides and asides[-1]),
+                              bool(named and named[-1])))
 
     def close(depth: int) -> None:
-        del path[depth:], places[depth:], asides[depth:]
+        del path[depth:], places[depth:], asides[depth:], named[depth:]
 
     for match in TOKEN.finditer(html):
         add(html[end:match.start()])
@@ -89,7 +98,8 @@ def text_nodes(html: str) -> list[Node]:
             if all(t in INLINE for t in path[last + 1:]):
                 close(last)
         count += 1
-        aside = bool(asides and asides[-1]) or is_aside(tag, attributes, path)
+        aside = bool(asides and asides[-1]) or is_aside(tag, path)
+        named.append(bool(named and named[-1]) or is_named_aside(tag, attributes, path))
         path.append(tag)
         places.append(count)
         asides.append(aside)
@@ -112,17 +122,22 @@ def content_nodes(nodes: list[Node]) -> list[Node]:
         number[node.path] += 1
     length = smooth(np.array([sizes[n.path] / number[n.path] for n in nodes]))
     stops = smooth(np.array([(marks[n.path] + 1) / number[n.path] for n in nodes]))
-    fused = length * stops
+    fused = length * stops * np.array([NAMED if n.named else 1.0 for n in nodes])
     return [node for node, ratio in zip(nodes, fused) if ratio >= 0.5 * fused.std()]
 
 
 def extract_text(html: str) -> str:
     """Blocks of the article, one per line, with single spaces; empty if the page has none."""
     nodes = [n for n in text_nodes(html) if not n.aside and "head" not in n.path]
+    marked = [bool({"article", "main"} & set(n.path)) for n in nodes]
+    if any(inside and not n.text.isspace() for n, inside in zip(nodes, marked)):
+        # Beside a marked article, a section named like an aside is one.
+        nodes = [n for n, inside in zip(nodes, marked) if inside or not n.named]
     visible = [n for n in nodes if not n.text.isspace()]
     if not visible:
         return ""
     chosen = content_nodes(visible)
+    kept = set(map(id, chosen))
     # The innermost section around nearly all chosen text, or the article element around that, so
     # that titles and short paragraphs stay.
     inside: dict[int, int] = defaultdict(int)
@@ -135,7 +150,7 @@ def extract_text(html: str) -> str:
     article = max((place for place, size in inside.items() if size >= 0.9 * whole), default=None)
     blocks: dict[int, list[str]] = defaultdict(list)
     for node in nodes:
-        if article is None or article in node.places:
+        if (article is None or article in node.places) and (id(node) in kept or not node.named):
             blocks[node.block].append(node.text)
     lines = (" ".join("".join(parts).split()) for parts in blocks.values())
     return "\n".join(line for line in lines if line)

@@ -210,6 +210,14 @@ def test_article_text_without_menus_and_comments():
     assert html_text.extract_text("") == html_text.extract_text("<nav>x</nav>") == ""
 
 
+def test_names_of_headings_and_parts_of_names_do_not_drop_article_text():
+    page = ("<body><nav><a>Home</a></nav><article><div class='entry-header'><h1>Title</h1></div>"
+            f"<h2 id='related-work'>Work</h2><p>{LONG[:400]}</p><section id='notice-period'><h2 id=social>Notice</h2>"
+            f"<p class='share'>{LONG[400:800]}</p></section></article><div class='ad'>Buy now.</div>")
+    lines = html_text.extract_text(page).split("\n")
+    assert lines == ["Title", "Work", LONG[:400].strip(), "Notice", LONG[400:800].strip()]
+
+
 def test_language_falls_back_to_letters(spark):
     rows = [(i, "der die das nicht schule", "de") for i in range(20)] + [(i, "the house with that", "en") for i in range(20)]
     model = language_id.fit_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
