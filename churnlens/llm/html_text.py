@@ -4,8 +4,8 @@ Every text node has a path of tags from the root.  Long, punctuated text per
 node marks the paths of an article, short text without punctuation those of
 menus.  The two ratios are smoothed over neighbouring nodes, multiplied and
 compared with their spread over the page; names like "comments" count against
-the text in an element, but do not decide alone; the element that holds the chosen
-nodes is the article.
+the text in an element, but do not decide alone; the chosen nodes are
+the article, with the titles and short paragraphs of the element around them.
 """
 
 from __future__ import annotations
@@ -148,9 +148,12 @@ def extract_text(html: str) -> str:
                 inside[place] += len(node.text)
     whole = sum(len(n.text) for n in chosen)
     article = max((place for place, size in inside.items() if size >= 0.9 * whole), default=None)
+    # A marked article ends where its element does; elsewhere all chosen text belongs to it.
+    bounded = any(article == place and tag in ("article", "main") for n in chosen for place, tag in zip(n.places, n.path))
     blocks: dict[int, list[str]] = defaultdict(list)
     for node in nodes:
-        if (article is None or article in node.places) and (id(node) in kept or not node.named):
+        around = article is None or article in node.places
+        if id(node) in kept and (around or not bounded) or around and not node.named:
             blocks[node.block].append(node.text)
     lines = (" ".join("".join(parts).split()) for parts in blocks.values())
     return "\n".join(line for line in lines if line)

@@ -218,6 +218,13 @@ def test_names_of_headings_and_parts_of_names_do_not_drop_article_text():
     assert lines == ["Title", "Work", LONG[:400].strip(), "Notice", LONG[400:800].strip()]
 
 
+def test_lead_and_closing_sections_beside_the_body_stay():
+    lead, body, end = LONG[:200].strip(), [LONG[i:i + 900].strip() for i in range(200, 5600, 900)], LONG[6000:6200].strip()
+    page = (f"<body><nav><a>Home</a></nav><div><p>{lead}</p></div><div><h2>Part</h2>{''.join(f'<p>{p}</p>' for p in body)}</div>"
+            f"<div><p>{end}</p></div><footer>us</footer>")
+    assert html_text.extract_text(page).split("\n") == [lead, "Part", *body, end]
+
+
 def test_language_falls_back_to_letters(spark):
     rows = [(i, "der die das nicht schule", "de") for i in range(20)] + [(i, "the house with that", "en") for i in range(20)]
     model = language_id.fit_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
