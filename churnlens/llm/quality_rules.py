@@ -16,9 +16,12 @@ from pyspark.sql import functions as F
 from churnlens.llm.common import text_or_empty
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_capitals", "n_stops", "n_bars")
-# The thresholds below are meant to be sure of themselves: no rule calls more good documents bad.
+# The thresholds below are meant to be sure of themselves: no rule calls more good documents bad.  This is
+# set, not estimated: votes alone cannot tell a rule's false alarms from defects that only it sees.
 FALSE_ALARMS = 0.002
 WHITE = "[\\x20\\x09-\\x0D]+"
+# Latin, Devanagari, Arabic, Urdu and Ethiopic marks before white space; Chinese and Japanese ones anywhere.
+STOPS = "[.?!।॥؟۔።]+(?:[\\x20\\x09-\\x0D]|$)|[。！？]+"
 
 
 def count_signals(docs: DataFrame) -> DataFrame:
@@ -33,7 +36,7 @@ def count_signals(docs: DataFrame) -> DataFrame:
         "_words": F.array_remove(F.split(text, WHITE), ""), "_lines": lines,
         "n_symbols": F.regexp_count(text, F.lit("[#*$%&|<>]")).cast("long"),
         "n_capitals": F.regexp_count(text, F.lit("\\p{Lu}")).cast("long"),
-        "n_stops": F.regexp_count(text, F.lit("[.?!]+[\\x20\\x09-\\x0D]|[.?!]+$")).cast("long"),
+        "n_stops": F.regexp_count(text, F.lit(STOPS)).cast("long"),
         "n_bars": F.regexp_count(text, F.lit("\\|")).cast("long")})
     # Neighbours are paired by shifted copies, so every step stays linear in the length of the text.
     windows = F.greatest(F.size("_words") - 2, F.lit(0))

@@ -98,6 +98,12 @@ def test_rule_counts_equal_brute_force(docs):
         assert row["kept"] == (text == LONG)
 
 
+def test_sentences_end_in_the_marks_of_their_script(spark):
+    texts = ["यह एक वाक्य है। यह दूसरा है।", "これは文です。次の文です。", "یہ جملہ ہے۔ کیا؟", "One. Two?"]
+    docs = spark.createDataFrame([(t,) for t in texts], "text string")
+    assert [r["n_stops"] for r in quality_rules.count_signals(docs).collect()] == [2, 2, 2, 2]
+
+
 def test_rules_reject_rare_defects_and_keep_clean_documents():
     model = quality_rules.estimate_accuracies({(1, 1, 1): 900, (-1, 1, 1): 40, (1, -1, 1): 40, (1, 0, 0): 20})
     assert model["good"] > 0.85
