@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlens.llm import (
-    decontamination, html_text, language_id, line_quality, packing, quality_rules, repeats, simhash, token_counts, toxicity,
+    decontamination, html_text, language_id, line_quality, packing, quality_rules, reference_parsing, repeats, simhash,
+    token_counts, toxicity,
 )
 from churnlens.llm.common import key_bucket, labelled_sample, stored
 from churnlens.sources.tables import read_table
@@ -98,3 +99,10 @@ def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
     return repeats.remove_repeats(sized).select(
         "doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
         F.col("spans").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def repeated_word_passages(spark: SparkSession, tables: str) -> DataFrame:
+    """What stays of each document without passages of 20 words or more that occurred before."""
+    docs = read_table(spark, tables, "documents").select("doc_id", "text")
+    return reference_parsing.remove_factors(docs).select(
+        "doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
