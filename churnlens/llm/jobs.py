@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlens.llm import (
-    decontamination, html_text, language_id, line_quality, packing, quality_rules, reference_parsing, repeats, simhash,
+    decontamination, hash_tree, html_text, language_id, line_quality, packing, quality_rules, reference_parsing, repeats, simhash,
     token_counts, toxicity,
 )
 from churnlens.llm.common import key_bucket, labelled_sample, stored
@@ -106,3 +106,20 @@ def repeated_word_passages(spark: SparkSession, tables: str) -> DataFrame:
     docs = read_table(spark, tables, "documents").select("doc_id", "text")
     return reference_parsing.remove_factors(docs).select(
         "doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def manifest_checks(spark: SparkSession, tables: str) -> DataFrame:
+    """Merkle digests of every document, and whether its text still matches the root after a third were altered.
+
+    Each language is a tree; the alteration writes capital letters small.
+    """
+    docs = read_table(spark, tables, "documents")
+    capitals = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    columns = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    digest = hash_tree.row_digest([*columns, F.col("text")])
+    altered = hash_tree.row_digest([*columns, F.translate("text", capitals, capitals.lower())])
+    rows = docs.select(F.col("lang").alias("group"), F.col("doc_id").alias("key"), digest.alias("digest"),
+                       F.when(key_bucket("doc_id", 3) == 0, altered).otherwise(digest).alias("changed"))
+    return hash_tree.check_rows(rows).select(
+        F.col("key").alias("doc_id"), "leaf", "subroot", "root", "proof_sha256", "folded_root",
+        (F.col("folded_root") == F.col("root")).alias("verified"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from churnlens.llm.common import stored
 
 FILTER_BITS = 27  # 16 MB, whatever the number of keys
+PAGE = 1 << 13  # 64-bit words of the filter put together in one task
 CROWD = 50_000  # rows of one key compared in one task
 
 
@@ -21,9 +23,16 @@ def key_filter(keys: DataFrame) -> Broadcast:
     """
     slot = F.shiftrightunsigned("key", 64 - FILTER_BITS)
     bits = keys.select(F.shiftright(slot, 6).cast("int").alias("word"), (slot % 64).cast("int").alias("bit"))
-    filled = bits.groupBy("word").agg(F.expr("bit_or(shiftleft(1L, bit))").alias("bits")).toPandas()
+    words = bits.groupBy("word").agg(F.expr("bit_or(shiftleft(1L, bit))").alias("bits"))
+
+    def page(words: pd.DataFrame) -> pd.DataFrame:
+        table = np.zeros(PAGE, np.uint64)
+        table[words["word"] % PAGE] = words["bits"].to_numpy("i8").view("u8")
+        return pd.DataFrame({"page": words["word"].iloc[:1] // PAGE, "bits": [table.tobytes()]})
+
     table = np.zeros(1 << (FILTER_BITS - 6), np.uint64)
-    table[filled["word"].to_numpy("i8")] = filled["bits"].to_numpy("i8").view("u8")
+    for number, content in words.groupBy(F.floor(F.col("word") / PAGE)).applyInPandas(page, "page int, bits binary").collect():
+        table[number * PAGE:(number + 1) * PAGE] = np.frombuffer(content, np.uint64)
     return keys.sparkSession.sparkContext.broadcast(table)
 
 
