@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlens.llm import (
-    decontamination, hash_tree, html_text, language_id, line_quality, packing, quality_rules, reference_parsing, repeats, simhash,
-    token_counts, toxicity,
+    decontamination, hash_tree, html_text, language_id, line_quality, packing, phrase_mining, quality_rules, reference_parsing,
+    repeats, simhash, token_counts, toxicity,
 )
 from churnlens.llm.common import key_bucket, labelled_sample, stored
 from churnlens.sources.tables import read_table
@@ -123,3 +123,8 @@ def manifest_checks(spark: SparkSession, tables: str) -> DataFrame:
     return hash_tree.check_rows(rows).select(
         F.col("key").alias("doc_id"), "leaf", "subroot", "root", "proof_sha256", "folded_root",
         (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def top_collocations(spark: SparkSession, tables: str) -> DataFrame:
+    """The 2,000 strongest collocations of each language."""
+    return phrase_mining.mine_phrases(read_table(spark, tables, "documents").select("text", "lang"), top=2000)
