@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnlens.llm.common import stored, text_or_empty
-from churnlens.llm.skew import flag_repeats, key_filter, passes
+from churnlens.llm.skew import FILTER_BITS, flag_repeats, in_batches, key_filter, passes
 from churnlens.llm.windows import sliding_minimum
 from churnlens.llm.word_arrays import WHITE, Runs, hash_words, word_bounds
 
@@ -82,11 +82,11 @@ def shared_blocks(texts: DataFrame, anchors, length: int) -> DataFrame:
                 blocks = Blocks(text, length)
                 chosen = np.flatnonzero(passes(anchors.value, blocks.anchor))
                 if len(chosen):
-                    yield pd.DataFrame({
-                        "key": blocks.block[chosen].view("i8"), "anchor": blocks.anchor[chosen].view("i8"), "age": age,
-                        "row": row, "start": blocks.low[chosen], "end": blocks.high[chosen] + length})
+                    anchor = (blocks.anchor[chosen] >> np.uint64(64 - FILTER_BITS)).astype("i4")
+                    yield blocks.block[chosen].view("i8"), anchor, age, row, blocks.low[chosen], blocks.high[chosen] + length
 
-    return texts.mapInPandas(joined(find), "key long, anchor long, age long, row long, start int, end int")
+    return texts.mapInPandas(in_batches(find, "key anchor age row start end"),
+                             "key long, anchor int, age long, row long, start int, end int")
 
 
 def edge_windows(texts: DataFrame, anchors, firsts, length: int) -> DataFrame:
@@ -99,27 +99,9 @@ def edge_windows(texts: DataFrame, anchors, firsts, length: int) -> DataFrame:
                 chosen = passes(anchors.value, blocks.anchor) & passes(firsts.value, blocks.block ^ np.int64(row).view("u8"))
                 if chosen.any():
                     starts = np.flatnonzero(np.repeat(chosen, blocks.high - blocks.low + 1))
-                    yield pd.DataFrame({"key": blocks.runs.hashes(starts, starts + length).view("i8"), "age": age,
-                                        "row": row, "start": starts, "end": starts + length})
+                    yield blocks.runs.hashes(starts, starts + length).view("i8"), age, row, starts
 
-    return texts.mapInPandas(joined(find), "key long, age long, row long, start int, end int")
-
-
-def joined(find, size: int = 100_000):
-    """Let ``find`` hand over its small frames in larger ones."""
-
-    def gather(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        waiting, rows = [], 0
-        for frame in find(batches):
-            waiting.append(frame)
-            rows += len(frame)
-            if rows >= size:
-                yield pd.concat(waiting, ignore_index=True)
-                waiting, rows = [], 0
-        if waiting:
-            yield pd.concat(waiting, ignore_index=True)
-
-    return gather
+    return texts.mapInPandas(in_batches(find, "key age row start"), "key long, age long, row long, start int")
 
 
 def without_factors(text: Column, starts: Column, ends: Column) -> Column:
@@ -155,14 +137,19 @@ def remove_factors(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     texts = placed.select("text", "row", "age")
     anchors = key_filter(repeated_anchors(texts, length))
     blocks = stored(shared_blocks(texts, anchors, length), "blocks")
-    parsed = stored(flag_repeats(blocks, ORDER), "parsed")
+    new = ~F.col("again")
+    parsed = stored(flag_repeats(blocks, ORDER).select(
+        "age", "row", "start", "end", "again", F.when(new, F.col("key")).alias("key"), F.when(new, F.col("anchor")).alias("anchor")), "parsed")
 
-    indexed = parsed.where("not again")
-    shared = key_filter(indexed.groupBy(F.col("anchor").alias("key")).count().where("count > 1"))
+    indexed = parsed.where(new)
+    shared = indexed.groupBy("anchor").count().where("count > 1")
+    shared = key_filter(shared.select(F.shiftleft(F.col("anchor").cast("long"), 64 - FILTER_BITS).alias("key")))
     firsts = key_filter(indexed.select(F.col("key").bitwiseXOR(F.col("row")).alias("key")))
     edges = stored(edge_windows(texts, shared, firsts, length), "edges")
 
-    factors = parsed.drop("anchor").unionByName(flag_repeats(edges, ORDER)).where("again")
+    found = flag_repeats(edges, ORDER).withColumn("end", F.col("start") + length)
+    factors = parsed.where("again").select("age", "row", "start", "end").unionByName(
+        found.where("again").select("age", "row", "start", "end"))
     spans = factors.groupBy("age", "row").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     results = ("n_words", "n_removed", "kept")
     whole = docs.select(F.struct(*[c for c in docs.columns if c not in results]).alias("doc"), "doc_id", "text", "_metadata")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark import Broadcast
@@ -12,7 +14,7 @@ from churnlens.llm.common import stored
 
 FILTER_BITS = 27  # 16 MB, whatever the number of keys
 PAGE = 1 << 13  # 64-bit words of the filter put together in one task
-CROWD = 50_000  # rows of one key compared in one task
+CROWD = 10_000  # rows of one key compared in one task
 
 
 def key_filter(keys: DataFrame) -> Broadcast:
@@ -36,6 +38,29 @@ def key_filter(keys: DataFrame) -> Broadcast:
     return keys.sparkSession.sparkContext.broadcast(table)
 
 
+def in_batches(work, columns: str, size: int = 200_000):
+    """Make ``work``, which yields one array (or single value) per column, hand over frames of about ``size`` rows."""
+    names = columns.split()
+
+    def gather(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        waiting, rows = [], 0
+        for arrays in work(batches):
+            waiting.append(arrays)
+            rows += len(arrays[0])
+            if rows >= size:
+                yield frame(waiting)
+                waiting, rows = [], 0
+        if waiting:
+            yield frame(waiting)
+
+    def frame(waiting: list[tuple]) -> pd.DataFrame:
+        lengths = [len(arrays[0]) for arrays in waiting]
+        return pd.DataFrame({name: np.concatenate(parts) if isinstance(parts[0], np.ndarray) else np.repeat(parts, lengths)
+                             for name, parts in zip(names, zip(*waiting))})
+
+    return gather
+
+
 def passes(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """Whether each key falls into a range of the filter."""
     slots = keys >> np.uint64(64 - FILTER_BITS)
