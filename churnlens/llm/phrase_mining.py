@@ -22,12 +22,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnlens.llm.common import Memo, stored, text_or_empty
-from churnlens.llm.skew import key_filter, look_up, passes
+from churnlens.llm.skew import FILTER_BITS, key_filter, look_up, passes
 from churnlens.llm.word_arrays import byte_class, hash_words, mixed, word_bounds
 from churnlens.operators.joins import join_small
 
 LONGEST = 4  # words of a phrase
-SHARDS = 8
+SHARDS = 4
 SHARD_ROWS = 4096  # successive rows of a file that go to the same shard
 SUPPORT = 30
 ABSORBED = 80  # percent of its occurrences that a phrase may have inside one longer phrase
@@ -36,7 +36,7 @@ BETWEEN = byte_class(b" \t.,;:!?\n\v\f\r")
 STOPS = byte_class(b".,;:!?\n\v\f\r")
 SMALL = np.arange(256, dtype=np.uint8)
 SMALL[65:91] += 32  # A to Z
-AT_A_TIME = 1_000_000  # phrases counted together within a task
+AT_A_TIME = 4_000_000  # characters read together within a task
 
 
 def language_code(lang: str) -> np.uint64:
@@ -44,12 +44,16 @@ def language_code(lang: str) -> np.uint64:
 
 
 class Phrases:
-    """The phrases of one text; words that a stop parts are not in one phrase."""
+    """The phrases of several texts at once; words that a stop or the end of a text parts are not in one phrase."""
 
-    def __init__(self, text: str, code: np.uint64):
-        self.data = SMALL[np.frombuffer(text.encode(), np.uint8)]
+    def __init__(self, batch: pd.DataFrame, codes: Memo):
+        texts = [text.encode() for text in batch["text"]]
+        self.data = SMALL[np.frombuffer(b"\n".join(texts), np.uint8)]
         self.starts, self.ends = word_bounds(self.data, BETWEEN)
-        self.keys = {1: mixed(hash_words(self.data, self.starts, self.ends) ^ code)}
+        text_ends = np.cumsum([len(text) + 1 for text in texts])
+        self.source = np.searchsorted(text_ends, self.starts, side="right")  # the text of each word
+        codes = np.array([codes[lang] for lang in batch["lang"]], np.uint64)
+        self.keys = {1: mixed(hash_words(self.data, self.starts, self.ends) ^ codes[self.source])}
         stops = np.cumsum(STOPS[self.data], dtype=np.int32)[self.starts]
         self.apart = stops[1:] != stops[:-1]
 
@@ -75,6 +79,15 @@ class Phrases:
         return b" ".join(self.data[self.starts[i]:self.ends[i]].tobytes() for i in range(first, first + size)).decode()
 
 
+def portions(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame, Phrases]]:
+    """Successive texts of about ``AT_A_TIME`` characters together, with their phrases."""
+    codes = Memo(language_code)
+    for batch in batches:
+        upto = batch["text"].str.len().cumsum() // AT_A_TIME
+        for _, some in batch.groupby(upto, sort=False):
+            yield some, Phrases(some, codes)
+
+
 def dealt(docs: DataFrame) -> DataFrame:
     """``text``, ``lang``, ``shard`` and ``place`` (a number that tells the rows apart) of stored rows."""
     name, row = F.col("_metadata.file_name"), F.col("_metadata.row_index")
@@ -83,9 +96,9 @@ def dealt(docs: DataFrame) -> DataFrame:
                        F.xxhash64(name, row).alias("place"))
 
 
-def in_shard(keys: np.ndarray, shard) -> np.ndarray:
+def in_shard(keys: np.ndarray, shards: np.ndarray) -> np.ndarray:
     """Keys that differ between shards."""
-    return keys ^ (np.uint64(shard) << np.uint64(61))
+    return keys ^ (shards << np.uint64(62))
 
 
 def count_words(texts: DataFrame) -> DataFrame:
@@ -98,72 +111,36 @@ def count_words(texts: DataFrame) -> DataFrame:
     return texts.groupBy("lang", "shard").agg(F.sum(words("text")).alias("words"))
 
 
-def counted(keys: list[np.ndarray], *others: list) -> tuple[np.ndarray, ...]:
-    """Distinct keys, how often each occurs, and for each further list the value beside its first occurrence."""
-    whole = np.concatenate(keys)
-    unique, first, n = np.unique(whole, return_index=True, return_counts=True)
-    lengths = [len(k) for k in keys]
-    return unique, n, *(np.repeat(values, lengths)[first] for values in others)
-
-
 def mine_shards(texts: DataFrame, size: int, shorter: Broadcast | None) -> DataFrame:
     """``key`` and ``shard`` of the phrases of ``size`` words that reach their shard's support."""
 
     def mine(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        keys, shards, supports, waiting = [], [], [], 0
+        for some, phrases in portions(batches):
+            shards = some["shard"].to_numpy("u8")[phrases.source]
+            found, first = phrases.of(size)
+            if shorter is not None:
+                frequent = passes(shorter.value, in_shard(phrases.all(size - 1), shards[:max(len(shards) - size + 2, 0)]))
+                chosen = frequent[first] & frequent[first + 1]
+                found, first = found[chosen], first[chosen]
+            keys, at, n = np.unique(in_shard(found, shards[first]), return_index=True, return_counts=True)
+            source = phrases.source[first[at]]
+            yield pd.DataFrame({"key": keys.view("i8"), "n": n, "limit": some["support"].to_numpy()[source] * SHARDS + some["shard"].to_numpy()[source]})
 
-        def hand_over() -> pd.DataFrame:
-            unique, n, shard, support = counted(keys, shards, supports)
-            return pd.DataFrame({"key": unique.view("i8"), "shard": shard, "n": n, "support": support})
-
-        codes = Memo(language_code)
-        for batch in batches:
-            for text, lang, shard, support in zip(batch["text"], batch["lang"], batch["shard"], batch["support"]):
-                phrases = Phrases(text, codes[lang])
-                found, first = phrases.of(size)
-                if shorter is not None and len(found):
-                    frequent = passes(shorter.value, in_shard(phrases.all(size - 1), shard))
-                    found = found[frequent[first] & frequent[first + 1]]
-                # Held apart by shard while they are counted.
-                keys.append(in_shard(found, shard))
-                shards.append(shard)
-                supports.append(support)
-                waiting += len(found)
-                if waiting >= AT_A_TIME:
-                    yield hand_over()
-                    keys, shards, supports, waiting = [], [], [], 0
-        if keys:
-            yield hand_over()
-
-    found = texts.mapInPandas(mine, "key long, shard int, n long, support long")
-    return found.groupBy("key").agg(F.sum("n").alias("n"), F.max("support").alias("support"), F.max("shard").alias("shard")).where(
-        "n >= support").select("key", "shard")
+    found = texts.mapInPandas(mine, "key long, n long, limit long").groupBy("key").agg(F.sum("n").alias("n"), F.max("limit").alias("limit"))
+    return found.where(F.expr(f"n >= limit div {SHARDS}")).select("key", (F.col("limit") % SHARDS).alias("shard"))
 
 
 def count_phrases(texts: DataFrame, candidates: Broadcast, support: int) -> DataFrame:
     """``key``, number of occurrences ``n`` and one ``place`` of all words and candidate phrases that reach ``support``."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        keys, places, waiting = [], [], 0
-
-        def hand_over() -> pd.DataFrame:
-            unique, n, place = counted(keys, places)
-            return pd.DataFrame({"key": unique.view("i8"), "n": n, "place": place})
-
-        codes = Memo(language_code)
-        for batch in batches:
-            for text, lang, place in zip(batch["text"], batch["lang"], batch["place"]):
-                phrases = Phrases(text, codes[lang])
-                found = [phrases.of(size)[0] for size in range(2, LONGEST + 1)]
-                found = np.concatenate([phrases.keys[1], *(f[passes(candidates.value, f)] for f in found)])
-                keys.append(found)
-                places.append(place)
-                waiting += len(found)
-                if waiting >= AT_A_TIME:
-                    yield hand_over()
-                    keys, places, waiting = [], [], 0
-        if keys:
-            yield hand_over()
+        for some, phrases in portions(batches):
+            found, firsts = zip(phrases.of(1), *(phrases.of(size) for size in range(2, LONGEST + 1)))
+            chosen = [np.ones(len(found[0]), bool), *(passes(candidates.value, f) for f in found[1:])]
+            found = np.concatenate([f[c] for f, c in zip(found, chosen)])
+            first = np.concatenate([f[c] for f, c in zip(firsts, chosen)])
+            keys, at, n = np.unique(found, return_index=True, return_counts=True)
+            yield pd.DataFrame({"key": keys.view("i8"), "n": n, "place": some["place"].to_numpy()[phrases.source[first[at]]]})
 
     return texts.mapInPandas(count, "key long, n long, place long").groupBy("key").agg(
         F.sum("n").alias("n"), F.min("place").alias("place")).where(F.col("n") >= support)
@@ -177,23 +154,22 @@ def read_phrases(texts: DataFrame, named: Broadcast) -> DataFrame:
     """
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        codes = Memo(language_code)
-        for batch in batches:
-            rows = []
-            for text, lang, place in zip(batch["text"], batch["lang"], batch["place"]):
-                phrases = Phrases(text, codes[lang])
-                for size in range(2, LONGEST + 1):
-                    found, first = phrases.of(size)
-                    chosen = np.flatnonzero(passes(named.value, found ^ np.int64(place).view("u8")))
-                    for i in chosen[np.unique(found[chosen], return_index=True)[1]]:
-                        at = first[i]
-
-                        def key(start: int, length: int) -> int:
-                            return int(phrases.all(length)[at + start].view("i8"))
-
-                        rows.append((key(0, size), place, lang, phrases.text(at, size),
-                                     [(cut, key(0, cut), key(cut, size - cut)) for cut in range(1, size)],
-                                     [key(i, n) for n in range(2, size) for i in range(size - n + 1)]))
+        for some, phrases in portions(batches):
+            places, langs, rows = some["place"].to_numpy(), some["lang"].to_numpy(), []
+            for size in range(2, LONGEST + 1):
+                found, first = phrases.of(size)
+                tags = found ^ places.view("u8")[phrases.source[first]]
+                chosen = np.flatnonzero(passes(named.value, tags) & passes(named.value, tags << np.uint64(FILTER_BITS)))
+                for i in chosen[np.unique(tags[chosen], return_index=True)[1]]:
+                    at = first[i]
+
+                    def key(start: int, length: int) -> int:
+                        return int(phrases.all(length)[at + start].view("i8"))
+
+                    source = phrases.source[at]
+                    rows.append((key(0, size), places[source], langs[source], phrases.text(at, size),
+                                 [(cut, key(0, cut), key(cut, size - cut)) for cut in range(1, size)],
+                                 [key(i, n) for n in range(2, size) for i in range(size - n + 1)]))
             yield pd.DataFrame(rows, columns=["key", "place", "lang", "phrase", "cuts", "inner"])
 
     return texts.mapInPandas(read, "key long, place long, lang string, phrase string, "
@@ -237,11 +213,13 @@ def mine_phrases(docs: DataFrame, top: int, support: int = SUPPORT) -> DataFrame
     for size in range(2, LONGEST + 1):
         found = stored(mine_shards(supported, size, shorter), "frequent")
         shorter = key_filter(found)
-        phrases = found.select(F.expr("key ^ shiftleft(cast(shard as bigint), 61)").alias("key"))
+        phrases = found.select(F.expr("key ^ shiftleft(cast(shard as bigint), 62)").alias("key"))
         candidates = phrases if candidates is None else candidates.union(phrases)
     counts = stored(count_phrases(texts, key_filter(candidates), support), "counts")
 
-    named = key_filter(counts.select(F.col("key").bitwiseXOR(F.col("place")).alias("key")))
+    # Two bits per phrase, as every occurrence is tested.
+    tag = F.col("key").bitwiseXOR(F.col("place"))
+    named = key_filter(counts.select(F.explode(F.array(tag, F.shiftleft(tag, FILTER_BITS))).alias("key")))
     read = stored(read_phrases(texts, named), "phrases")
     phrases = stored(read.join(counts.withColumnRenamed("n", "a"), ["key", "place"]), "frequent-phrases")
     longer = phrases.select(F.explode("inner").alias("key"), F.col("a").alias("longer")).groupBy("key").agg(F.max("longer").alias("longer"))

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from churnlens.llm.common import stored, text_or_empty
 from churnlens.llm.skew import FILTER_BITS, flag_repeats, in_batches, key_filter, passes
 from churnlens.llm.windows import sliding_minimum
-from churnlens.llm.word_arrays import WHITE, Runs, hash_words, word_bounds
+from churnlens.llm.word_arrays import WHITE, Runs, hash_words, mixed, word_bounds
 
 LENGTH = 20  # words of the shortest passage removed
 ANCHOR = 8  # words of the phrase that a window picks
@@ -50,7 +50,8 @@ class Blocks:
         picked = sliding_minimum(phrases >> spare << spare | at.astype(np.uint64), length - size + 1)
         self.low = np.flatnonzero(np.diff(picked, prepend=~picked[:1]))
         self.high = np.append(self.low[1:], len(picked)) - 1
-        self.anchor = phrases[(picked[self.low] & ((np.uint64(1) << spare) - np.uint64(1))).astype(np.int64)]
+        # Mixed again, as picked hashes are small.
+        self.anchor = mixed(phrases[(picked[self.low] & ((np.uint64(1) << spare) - np.uint64(1))).astype(np.int64)])
         self.block = self.runs.hashes(self.low, self.high + length)
 
 
