@@ -9,10 +9,12 @@ from churnlens.session import work_dir
 
 # Longest memory of already seen words a Python worker keeps; it starts anew beyond that.
 MEMO_LIMIT = 400_000
+# Longer words are rare, or whole sentences of a script without spaces.
+MEMO_WORD = 40
 
 
 class Memo(dict):
-    """Remembers ``compute(key)`` per key, within a fixed number of entries."""
+    """Remembers ``compute(key)`` per short key, within a fixed number of entries."""
 
     def __init__(self, compute, limit: int = MEMO_LIMIT):
         super().__init__()
@@ -20,9 +22,10 @@ class Memo(dict):
 
     def __missing__(self, key):
         value = self.compute(key)
-        if len(self) >= self.limit:
-            self.clear()
-        self[key] = value
+        if len(key) <= MEMO_WORD:
+            if len(self) >= self.limit:
+                self.clear()
+            self[key] = value
         return value
 
 

@@ -32,6 +32,9 @@ WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|
 # A space that lies inside or ends a longer run of white space.
 WHITE_RUN = re.compile(r"\s (?:\s|\Z)")
 
+# White space so long that the pattern above would give up.
+LONG_RUN = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
+
 
 def _byte_of_character() -> dict[str, int]:
     """Byte-level vocabularies write each byte as a visible character."""
@@ -54,7 +57,15 @@ class TokenIds:
         self.words = Memo(lambda word: self._encode(" " + word))
 
     def _encode(self, text: str) -> bytes:
-        return np.array(self.library.encode(text, allowed_special="all"), "<u4").tobytes()
+        ids, done = [], 0
+        for run in LONG_RUN.finditer(text):
+            # The last character of a run can belong to the next word; the others are one piece.
+            end = run.end() - (run.end() < len(text))
+            ids += self.library.encode(text[done:run.start()], allowed_special="all")
+            ids += self.library._encode_single_piece(text[run.start():end])
+            done = end
+        ids += self.library.encode(text[done:], allowed_special="all")
+        return np.array(ids, "<u4").tobytes()
 
     def encode(self, text: str) -> bytes:
         """Ids of a text; outside runs of white space every space starts a new word, so words are looked up."""

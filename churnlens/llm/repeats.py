@@ -32,8 +32,8 @@ STARTS = BEFORE + 1
 AROUND = BEFORE + LENGTH
 BLOCK = 25  # bytes that one symbol of a transform stands for
 DEPTH = LENGTH // BLOCK
-SHARD = 4_000  # surroundings per shard
-BATCH = 12_000  # surroundings merged at a time, about
+SHARD = 1_000  # surroundings per shard
+BATCH = 3_000  # surroundings merged at a time, about
 
 
 class Transform(NamedTuple):
@@ -161,18 +161,19 @@ def compare_surroundings(rows: DataFrame) -> DataFrame:
                                 "age": age[index], "whole": whole.view("i8"), "blocks": blocks.view("i8"), "repeated": False})
 
     def merge_all(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        waiting: list[pd.DataFrame] = []
+        waiting = pd.DataFrame()
         for batch in batches:
-            waiting.append(batch)
-            if sum(map(len, waiting)) >= BATCH:
-                some = pd.concat(waiting, ignore_index=True)
-                group = some[["anchor", "part"]].to_numpy()
-                whole = len(some) - int((group == group[-1]).all(axis=1).sum())  # the last group may go on
-                waiting = [some.iloc[whole:]]
-                if whole:
-                    yield from merge(some.iloc[:whole])
-        if waiting:
-            yield from merge(pd.concat(waiting, ignore_index=True))
+            waiting = pd.concat([waiting, batch], ignore_index=True)
+            group = waiting[["anchor", "part"]].to_numpy()
+            ends = np.flatnonzero((group[1:] != group[:-1]).any(axis=1)) + 1  # the last group may go on
+            done = 0
+            while len(ends) and ends[-1] - done >= BATCH:
+                upto = ends[np.searchsorted(ends, done + BATCH)]
+                yield from merge(waiting.iloc[done:upto])
+                done = upto
+            waiting = waiting.iloc[done:]
+        if len(waiting):
+            yield from merge(waiting)
 
     grouped = deal_anchors(rows).repartition("anchor", "part").sortWithinPartitions("anchor", "part")
     merged = stored(grouped.mapInPandas(

@@ -264,3 +264,10 @@ def test_chain_marginals_equal_enumeration():
     marginal, _ = line_quality.chain_marginals(good, np.array([3]), moves)
     for place in range(3):
         assert marginal[0, place] == pytest.approx(sum(w for s, w in weights.items() if s[place]) / total)
+
+
+def test_packing_encodes_long_white_space():
+    path = vocabulary("byte_bpe_50k.json")
+    library, own = Tokenizer.from_file(path), packing.TokenIds(path)
+    for text in (" " * 2_000_000, "a" + "\n" * 1_000_000 + "b", "x " + " " * 20_000 + "word" + "\t" * 15_000 + " y"):
+        assert np.frombuffer(own.encode(text), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
