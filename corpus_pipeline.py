@@ -11,25 +11,29 @@ from churnlens.llm.jobs import vocabulary
 from churnlens.sources.tables import read_table
 
 
+# Names that no column of the documents has.
+PLACE = ["_stored_file", "_stored_row"]
+
+
 def with_place(docs: DataFrame) -> DataFrame:
-    """Add the ``file`` and ``row`` that tell rows of a stored table apart, whatever their doc_id."""
-    return docs.select("*", F.col("_metadata.file_name").alias("file"), F.col("_metadata.row_index").alias("row"))
+    """Add ``PLACE``, which tells rows of a stored table apart, whatever their doc_id."""
+    return docs.select("*", F.col("_metadata.file_name").alias(PLACE[0]), F.col("_metadata.row_index").alias(PLACE[1]))
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Drop the documents that the weighed quality rules reject."""
-    texts = with_place(docs).select("text", "file", "row")
+    texts = with_place(docs).select("text", *PLACE)
     counted = stored(quality_rules.count_signals(texts).drop("text"), "signals")
-    good = quality_rules.judge(counted).where("kept").select("file", "row")
-    return with_place(docs).join(good, ["file", "row"], "left_semi").select(docs.columns)
+    good = quality_rules.judge(counted).where("kept").select(*PLACE)
+    return with_place(docs).join(good, PLACE, "left_semi").select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Keep the first document of each group of near duplicates."""
-    texts = with_place(docs).select("doc_id", "text", "file", "row")
+    texts = with_place(docs).select("doc_id", "text", *PLACE)
     table = stored(simhash.add_fingerprints(texts, shingle=3).drop("text"), "fingerprints")
-    first = simhash.near_duplicates(table, distance=2).where("is_first").select("file", "row")
-    return with_place(docs).join(first, ["file", "row"], "left_semi").select(docs.columns)
+    first = simhash.near_duplicates(table, distance=2).where("is_first").select(*PLACE)
+    return with_place(docs).join(first, PLACE, "left_semi").select(docs.columns)
 
 
 def drop_repeats(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
@@ -41,8 +45,9 @@ def drop_repeats(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Drop the documents that hold a benchmark item."""
-    leaks = decontamination.find_leaks(docs, read_table(spark, tables, "benchmark")).select("file", "row").distinct()
-    return with_place(docs).join(leaks, ["file", "row"], "left_anti").select(docs.columns)
+    leaks = decontamination.find_leaks(docs, read_table(spark, tables, "benchmark")).select(
+        F.col("file").alias(PLACE[0]), F.col("row").alias(PLACE[1])).distinct()
+    return with_place(docs).join(leaks, PLACE, "left_anti").select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
