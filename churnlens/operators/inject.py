@@ -16,12 +16,12 @@ from pyspark.sql import functions as F
 
 from churnlens.functions.dates import date_from_duration
 from churnlens.functions.hashing import uniform
+from churnlens.operators.joins import join_small
 
 # Exit-note phrase pools: involuntary framings first, then voluntary ones.
-INVOLUNTARY_NOTES = ["job eliminated when two teams merged", "let go during site downsizing",
-                     "post became redundant after automation"]
-VOLUNTARY_NOTES = ["joined another company", "moving abroad with family", "starting a degree course",
-                   "wants to work in a new field", "asked for higher pay and left"]
+INVOLUNTARY_NOTES = ["night shift eliminated", "part of the March downsizing list", "duplicate payroll desk made redundant"]
+VOLUNTARY_NOTES = ["retired early", "opened a bakery", "commute took too long", "stays home with a newborn",
+                   "no promotion in sight"]
 IMPOSSIBLE_AGES = [5, 12, 130, 145]
 SNAPSHOT_DATE = "2020-01-01"
 # Drifted spellings of each standard department name; the standard form comes first.
@@ -137,8 +137,10 @@ def termination_notes(left: str = "Attrition", key: str = "EmployeeNumber",
 def assign_within_group(df: DataFrame, by: str, span: int = 8, key: str = "EmployeeNumber",
                         out: str = "manager_id") -> DataFrame:
     """One of ``max(2, floor(c/span))`` ids per group of c rows: ``MGR_<ABC>_<nn>``."""
-    counts = df.groupBy(by).agg(F.count(F.lit(1)).alias("_c"))
-    j = df.join(counts, df[by].eqNullSafe(counts[by]), "left").drop(counts[by])
+    # Text with a mark in front, so that a missing group joins like any other.
+    group = F.coalesce(F.concat(F.lit("="), F.col(by)), F.lit(""))
+    keyed = df.withColumn("_group", group)
+    j = join_small(keyed, keyed.groupBy("_group").agg(F.count(F.lit(1)).alias("_c")), ["_group"]).drop("_group")
     k = F.greatest(F.lit(2), F.floor(F.col("_c") / span))
     prefix = F.coalesce(F.upper(F.substring(F.col(by), 1, 3)), F.lit("NUL"))
     num = (F.lit(1) + F.floor(k * uniform("manager", key))).cast("int")

@@ -13,6 +13,21 @@ from churnlens.plans.common import KEY, SQL_FIRST_ROWS, hr_first, hr_raw, second
 from churnlens.session import checkpointed, work_dir
 
 
+# What the log names as the column of a copied row.
+WHOLE_ROW = "<row>"
+
+
+def write_both(spark: SparkSession, name: str, folder: str | None, changed: DataFrame, log: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Write the changed table to ``<folder>/table`` and its log to ``<folder>/defect_log``; return both read back.
+
+    Without ``folder`` they go to a fresh one in the shared work folder.
+    """
+    folder = folder or work_dir(spark, name)
+    changed.write.parquet(f"{folder}/table")
+    log.write.parquet(f"{folder}/defect_log")
+    return spark.read.parquet(f"{folder}/table"), spark.read.parquet(f"{folder}/defect_log")
+
+
 def sample_exact(spark: SparkSession, tables: str) -> DataFrame:
     """35% of employees with tenure of at most one year, chosen by hash rank."""
     first = hr_first(spark, tables, ["YearsAtCompany"])
@@ -113,14 +128,10 @@ def missing_values(table: DataFrame, n: int) -> tuple[DataFrame, DataFrame]:
     return nulled, log
 
 
-def missing_value_log(first: DataFrame) -> tuple[DataFrame, DataFrame]:
-    return missing_values(first, first.count())
-
-
-def inject_missing_values(spark: SparkSession, tables: str) -> DataFrame:
-    """Log of cells removed completely at random, by tenure, and by outcome."""
-    cols = ["DistanceFromHome", "MonthlyIncome", "YearsAtCompany", "Attrition", "PerformanceRating"]
-    return missing_value_log(hr_first(spark, tables, cols))[1]
+def inject_missing_values(spark: SparkSession, tables: str, folder: str | None = None) -> DataFrame:
+    """Log of cells removed completely at random, by tenure, and by outcome; writes table and log."""
+    first = checkpointed(hr_first(spark, tables))
+    return write_both(spark, "missing_values", folder, *missing_values(first, first.count()))[1]
 
 
 MISSING_LOG_SQL = f"""WITH {SQL_FIRST_ROWS},
@@ -165,10 +176,10 @@ def _standard_categories(first: DataFrame) -> DataFrame:
                               "Gender": standardize_text("Gender")})
 
 
-def inject_spelling_variants(spark: SparkSession, tables: str) -> DataFrame:
-    """Log of drifted department spellings, abbreviated overtime flags and padded gender values."""
-    first = _standard_categories(hr_first(spark, tables, ["Department", "Gender", "OverTime"]))
-    return spelling_variants(first, first.count())[1]
+def inject_spelling_variants(spark: SparkSession, tables: str, folder: str | None = None) -> DataFrame:
+    """Log of drifted department spellings, abbreviated overtime flags and padded gender values; writes table and log."""
+    first = checkpointed(_standard_categories(hr_first(spark, tables)))
+    return write_both(spark, "spelling_variants", folder, *spelling_variants(first, first.count()))[1]
 
 
 def _variant_list_sql(c: str) -> str:
@@ -209,11 +220,12 @@ def date_formats(table: DataFrame, n: int, dates: str = "_hire_date") -> tuple[D
     return out, log
 
 
-def inject_date_formats(spark: SparkSession, tables: str) -> DataFrame:
-    """Reconstructed hire dates written as mixed-format text, with logged invalid placeholders."""
-    first = hr_first(spark, tables, ["YearsAtCompany"]).withColumn("_hire_date", inj.hire_dates())
-    out, _ = date_formats(first, first.count())
-    return out.select(KEY, "HireDate", F.col("_date_logged").alias("logged"))
+def inject_date_formats(spark: SparkSession, tables: str, folder: str | None = None) -> DataFrame:
+    """Reconstructed hire dates written as mixed-format text, with logged invalid placeholders; writes table and log."""
+    first = checkpointed(hr_first(spark, tables)).withColumn("_hire_date", inj.hire_dates())
+    changed, log = date_formats(first, first.count())
+    table, _ = write_both(spark, "date_formats", folder, changed.withColumnRenamed("_date_logged", "logged"), log)
+    return table.select(KEY, "HireDate", "logged")
 
 
 DATE_FORMATS_SQL = f"""WITH {SQL_FIRST_ROWS},
@@ -246,10 +258,10 @@ def impossible_values(table: DataFrame, n: int) -> tuple[DataFrame, DataFrame]:
     return out, log
 
 
-def inject_impossible_values(spark: SparkSession, tables: str) -> DataFrame:
-    """Log of impossible ages and of tenures set to age plus five."""
-    first = hr_first(spark, tables, ["Age", "YearsAtCompany"])
-    return impossible_values(first, first.count())[1]
+def inject_impossible_values(spark: SparkSession, tables: str, folder: str | None = None) -> DataFrame:
+    """Log of impossible ages and of tenures set to age plus five; writes table and log."""
+    first = checkpointed(hr_first(spark, tables))
+    return write_both(spark, "impossible_values", folder, *impossible_values(first, first.count()))[1]
 
 
 IMPOSSIBLE_LOG_SQL = f"""WITH {SQL_FIRST_ROWS},
@@ -285,10 +297,10 @@ def scaled_values(table: DataFrame, n: int, outliers: bool = True,
     return out, log
 
 
-def inject_scaled_values(spark: SparkSession, tables: str) -> DataFrame:
-    """Log of income outliers (x15) and annual-instead-of-monthly errors (x12)."""
-    first = hr_first(spark, tables, ["MonthlyIncome"])
-    return scaled_values(first, first.count())[1]
+def inject_scaled_values(spark: SparkSession, tables: str, folder: str | None = None) -> DataFrame:
+    """Log of income outliers (x15) and annual-instead-of-monthly errors (x12); writes table and log."""
+    first = checkpointed(hr_first(spark, tables))
+    return write_both(spark, "scaled_values", folder, *scaled_values(first, first.count()))[1]
 
 
 SCALED_LOG_SQL = f"""WITH {SQL_FIRST_ROWS},
@@ -315,18 +327,19 @@ def duplicate_rows(table: DataFrame, n: int) -> tuple[DataFrame, DataFrame]:
     near = picked_near.withColumn("copy_kind", F.lit("near")).withColumn(
         "MonthlyIncome", F.bround(F.col("MonthlyIncome") * jitter, 0).cast(table.schema["MonthlyIncome"].dataType))
     copies = exact.unionByName(near)
-    log = exact.select(KEY, F.lit("ALL").alias("column"), F.lit("exact_duplicate").alias("issue_type"),
-                       F.lit(None).cast("string").alias("original_value")).unionByName(
-        picked_near.select(KEY, F.lit("MonthlyIncome").alias("column"), F.lit("near_duplicate").alias("issue_type"),
-                           F.col("MonthlyIncome").cast("string").alias("original_value")))
+    log = copies.select(KEY, F.lit(WHOLE_ROW).alias("column"), F.concat("copy_kind", F.lit("_duplicate")).alias("issue_type"),
+                        F.lit(None).cast("string").alias("original_value"))
     return copies, log
 
 
-def inject_duplicate_rows(spark: SparkSession, tables: str) -> DataFrame:
-    """Appended copies: exact ones, and near ones with income jittered by up to 2%."""
-    first = hr_first(spark, tables, ["MonthlyIncome"])
-    copies, _ = duplicate_rows(first, first.count())
-    return copies.select(KEY, "copy_kind", "MonthlyIncome")
+def inject_duplicate_rows(spark: SparkSession, tables: str, folder: str | None = None) -> DataFrame:
+    """Appended copies: exact ones, and near ones with income jittered by up to 2%; writes originals, copies and log."""
+    first = checkpointed(hr_first(spark, tables))
+    copies, log = duplicate_rows(first, first.count())
+    # Part files are numbered by partition, so the copies follow all originals.
+    whole = first.withColumn("copy_kind", F.lit(None).cast("string")).unionByName(copies)
+    table, _ = write_both(spark, "duplicate_rows", folder, whole, log)
+    return table.where("copy_kind is not null").select(KEY, "copy_kind", "MonthlyIncome")
 
 
 DUPLICATES_SQL = f"""WITH {SQL_FIRST_ROWS},
@@ -385,16 +398,12 @@ def corrupt_employees(clean_table: DataFrame, donor: DataFrame) -> tuple[DataFra
     return raw, log
 
 
-def corrupt_hr_extract(spark: SparkSession, tables: str) -> DataFrame:
+def corrupt_hr_extract(spark: SparkSession, tables: str, folder: str | None = None) -> DataFrame:
     """The cleaned extract, enriched and re-corrupted with logged defects, as a raw table.
 
-    Writes ``raw`` and ``defect_log`` into a fresh folder under the shared
-    checkpoint folder and returns the raw table read back; the log is the
-    answer key for testing cleaning jobs (see :func:`corrupt_employees`).
+    Writes the raw table and its defect log (see :func:`write_both`) and returns
+    the table; the log is the answer key for testing cleaning jobs.
     """
     clean_table = clean.clean_employees(hr_raw(spark, tables, ordered=True), KEY)
     raw, log = corrupt_employees(clean_table, second_source(spark, tables))
-    folder = work_dir(spark, "corrupted_extract")
-    raw.write.mode("overwrite").parquet(f"{folder}/raw")
-    log.write.mode("overwrite").parquet(f"{folder}/defect_log")
-    return spark.read.parquet(f"{folder}/raw")
+    return write_both(spark, "corrupted_extract", folder, raw, log)[0]

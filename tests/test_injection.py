@@ -10,7 +10,7 @@ from churnlens.functions.hashing import uniform
 from churnlens.operators import clean
 from churnlens.operators import inject as inj
 from churnlens.plans import injection
-from churnlens.plans.common import hr_raw, second_source
+from churnlens.plans.common import hr_first, hr_raw, second_source
 
 
 def test_smallest_k_matches_full_sort(spark):
@@ -70,8 +70,8 @@ def test_corrupt_counts(corrupted):
     assert counts[("DistanceFromHome", "missing_MCAR")] == round(0.04 * n)
     assert counts[("OverTime", "categorical_inconsistency")] == round(0.10 * n)
     assert counts[("Gender", "whitespace")] == round(0.08 * n)
-    assert counts[("ALL", "exact_duplicate")] == k
-    assert counts[("MonthlyIncome", "near_duplicate")] == k
+    assert counts[("<row>", "exact_duplicate")] == k
+    assert counts[("<row>", "near_duplicate")] == k
 
 
 def test_corrupt_round_trip(spark, corrupted):
@@ -89,3 +89,27 @@ def test_corrupt_round_trip(spark, corrupted):
     parsed = first.where(F.col("HireDate").isNotNull() & (F.col("HireDate") != inj.INVALID_DATE_TEXT))
     parsed = parsed.withColumn("d", parse_mixed_dates("HireDate", HIRE_DATE_FORMATS))
     assert parsed.where(F.col("d").isNull()).count() == 0
+
+
+@pytest.mark.parametrize("job,logged", [
+    (injection.inject_missing_values, {"DistanceFromHome", "MonthlyIncome", "PerformanceRating"}),
+    (injection.inject_spelling_variants, {"Department", "OverTime", "Gender"}),
+    (injection.inject_date_formats, {"HireDate"}),
+    (injection.inject_scaled_values, {"MonthlyIncome"}),
+    (injection.inject_impossible_values, {"Age", "YearsAtCompany"}),
+    (injection.inject_duplicate_rows, {"<row>"}),
+])
+def test_injectors_write_the_changed_table_and_its_log(spark, data_root, tmp_path, job, logged):
+    tables, folder = os.path.join(data_root, "sf0.001"), str(tmp_path / "out")
+    job(spark, tables, folder)
+    table, log = spark.read.parquet(f"{folder}/table"), spark.read.parquet(f"{folder}/defect_log")
+    assert {r[0] for r in log.select("column").distinct().collect()} == logged
+    before = hr_first(spark, tables)
+    if logged == {"<row>"}:
+        assert table.count() == before.count() + log.count()
+        order = [r[0] is not None for r in table.select("copy_kind").collect()]
+        assert order == sorted(order) and any(order)
+    else:
+        assert table.count() == before.count() and set(before.columns) <= set(table.columns)
+        changed = log.where("column = 'MonthlyIncome'").join(table, "EmployeeNumber").where("original_value is not null")
+        assert changed.where(F.col("original_value").cast("double").eqNullSafe(F.col("MonthlyIncome"))).count() == 0
