@@ -13,19 +13,25 @@ import json
 import math
 import random
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import (DecisionTreeClassifier, GBTClassifier, LogisticRegression,
-                                       RandomForestClassifier)
+from pyspark.ml.classification import (DecisionTreeClassificationModel, DecisionTreeClassifier, GBTClassifier,
+                                       LogisticRegression, RandomForestClassifier)
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from churnlens.functions.hashing import uniform
+from churnlens.operators import logistic_grid
+from churnlens.operators.evaluate import roc_auc
 from churnlens.operators.quantiles import exact_quantiles
 from churnlens.operators.ranking import running_totals
+from churnlens.session import work_dir
 
 # Columns never used as model features: leakage, identity and constants.
 NEVER_FEATURES = ["Attrition", "TerminationNotes", "termination_type", "performance_rating_was_missing",
@@ -233,6 +239,25 @@ def make_classifier(family: str, params: dict | None = None, weight_sum: float |
     raise ValueError(family)
 
 
+def with_split_size(model, rows: int):
+    """A decision tree whose nodes under ``rows`` training rows are leaves; other models unchanged.
+
+    Spark's trees have no such setting.  Nodes split independently of each
+    other, so turning the small ones into leaves afterwards gives the same tree.
+    """
+    if rows <= 2 or not isinstance(model, DecisionTreeClassificationModel):
+        return model
+    spark = SparkSession.getActiveSession()
+    whole, cut = work_dir(spark, "tree"), work_dir(spark, "cut_tree")
+    model.save(whole)
+    nodes = spark.read.parquet(f"{whole}/data")
+    small = F.col("rawCount") < rows
+    nodes = nodes.withColumns({c: F.when(small, F.lit(-1)).otherwise(F.col(c)) for c in ("leftChild", "rightChild")})
+    nodes.write.parquet(f"{cut}/data")
+    spark.read.text(f"{whole}/metadata").coalesce(1).write.text(f"{cut}/metadata")
+    return DecisionTreeClassificationModel.load(cut)
+
+
 def fit_family(train: DataFrame, family: str, params: dict | None, num: Sequence[str], cat: Sequence[str],
                label: str = "label") -> tuple[PipelineModel, Encoding]:
     """Fit preprocessing on ``train``, weight the classes, and fit the classifier."""
@@ -243,7 +268,8 @@ def fit_family(train: DataFrame, family: str, params: dict | None, num: Sequence
     weight_sum = weighted.agg(F.sum("weight")).first()[0] if family == "logistic" else None
     clf = make_classifier(family, params, weight_sum)
     model = Pipeline(stages=enc.stages() + [clf]).fit(weighted)
-    return model, enc
+    split_size = (params or {}).get("min_samples_split", 2)
+    return PipelineModel([*model.stages[:-1], with_split_size(model.stages[-1], split_size)]), enc
 
 
 def score(model: PipelineModel, df: DataFrame, keep: Sequence[str]) -> DataFrame:
@@ -325,31 +351,19 @@ def random_search(train: DataFrame, family: str, num: Sequence[str], cat: Sequen
                   search_tol: float = 1e-10) -> list[dict]:
     """Mean k-fold ROC-AUC of each seeded draw; preprocessing and weights refit on each fold.
 
-    The (draw, fold) fits are independent Spark ML jobs; ``parallelism`` of
-    them run concurrently from a thread pool (the driver then needs memory for
+    All logistic draws and folds are fitted together.  Those of the tree families
+    are independent Spark ML jobs; ``parallelism`` of them run concurrently from a thread pool (the driver then needs memory for
     that many fits), each distributed by Spark.  Draws are ranked with a
     solver tolerance of ``search_tol`` (the final refit uses the model's own).
     Pass ``folds`` from :func:`encoded_folds` to share them across families.
     """
-    from concurrent.futures import ThreadPoolExecutor
-
-    from pyspark.ml.evaluation import BinaryClassificationEvaluator
     own_folds = folds is None
     folds = folds or encoded_folds(train, num, cat, k, key)
     draws = search_space(family, n_draws)
-    evaluator = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="probability",
-                                              metricName="areaUnderROC", numBins=0)
-
-    def cv_auc(task):
-        i, f = task
-        fit_vec, held_vec, weight_sum = folds[f]
-        data = fit_vec.withColumn("weight", F.col("boost_weight")) if family == "boosted" else fit_vec
-        clf = make_classifier(family, {**draws[i], "tol": search_tol}, weight_sum)
-        return i, evaluator.evaluate(clf.fit(data).transform(held_vec))
-
-    tasks = [(i, f) for i in range(len(draws)) for f in range(len(folds))]
-    with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        scores = list(pool.map(cv_auc, tasks))
+    if family == "logistic":
+        scores = _penalty_scores(folds, [draw["C"] for draw in draws])
+    else:
+        scores = _fitted_scores(family, draws, folds, parallelism, search_tol)
     if own_folds:
         for fit_vec, held_vec, _ in folds:
             fit_vec.unpersist()
@@ -363,3 +377,32 @@ def random_search(train: DataFrame, family: str, num: Sequence[str], cat: Sequen
     for j, r in enumerate(results):
         r["best"] = j == best
     return results
+
+
+def _penalty_scores(folds, penalties: Sequence[float]) -> list[tuple[int, float | None]]:
+    """ROC-AUC of every penalty on every fold, from passes over the rows that all of them share."""
+    fit = reduce(DataFrame.unionByName, [part.select(F.lit(f).alias("fold"), "label", "weight", "features")
+                                         for f, (part, _, _) in enumerate(folds)])
+    held = reduce(DataFrame.unionByName, [part.select(F.lit(f).alias("fold"), "label", "features")
+                                          for f, (_, part, _) in enumerate(folds)])
+    widths = {f: len(part.first()["features"]) for f, (part, _, _) in enumerate(folds)}
+    scored = logistic_grid.score_grid(held, logistic_grid.fit_penalties(fit, widths, penalties))
+    return [(r["model"], r["roc_auc"]) for r in roc_auc(scored, by=["fold", "model"]).collect()]
+
+
+def _fitted_scores(family: str, draws: list[dict], folds, parallelism: int, search_tol: float) -> list[tuple[int, float]]:
+    """ROC-AUC of every draw on every fold, each from a fit of its own."""
+    evaluator = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="probability",
+                                              metricName="areaUnderROC", numBins=0)
+
+    def cv_auc(task):
+        i, f = task
+        fit_vec, held_vec, weight_sum = folds[f]
+        data = fit_vec.withColumn("weight", F.col("boost_weight")) if family == "boosted" else fit_vec
+        clf = make_classifier(family, {**draws[i], "tol": search_tol}, weight_sum)
+        model = with_split_size(clf.fit(data), draws[i].get("min_samples_split", 2))
+        return i, evaluator.evaluate(model.transform(held_vec))
+
+    tasks = [(i, f) for i in range(len(draws)) for f in range(len(folds))]
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        return list(pool.map(cv_auc, tasks))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from churnlens.operators import scoring as sc
 from churnlens.plans.common import HR_NUMERIC, HR_STRING, KEY, SQL_FIRST_ROWS, hr_first
 from churnlens.plans.quality import conformed
 from churnlens.session import work_dir
-from churnlens.sources.models import load_model, save_model
+from churnlens.sources.models import load_model, promote_model, promoted_model, save_model
 
 # Model inputs of the raw extract: numeric and text columns that are not identity, constants or leakage.
 NUMERIC_FEATURES = [c for c in HR_NUMERIC if c not in ("EmployeeNumber", "EmployeeCount", "StandardHours")]
@@ -184,13 +185,19 @@ DEFAULT_PARAMS = {"logistic": {"C": 1.0}, "tree": {}, "forest": {"n_estimators":
                   "boosted": {"n_estimators": 100, "max_depth": 6, "learning_rate": 0.3}}
 
 
+def model_name(tables: str) -> str:
+    """The name under which the model of a folder of tables is promoted."""
+    return "voluntary-exit-" + sha256(tables.rstrip("/").encode()).hexdigest()[:16]
+
+
 def train_select_promote(spark: SparkSession, tables: str, n_draws: int = 20, folds: int = 5,
                          families=mdl.FAMILIES, min_auc: float = 0.70) -> DataFrame:
     """Baseline and tuned test metrics of four families; the best tuned model is promoted and saved.
 
     Writes the run table (parameters and metrics of every run), the
     baseline-versus-tuned comparison, and the promoted pipeline, which is
-    reloaded to check that it scores.
+    reloaded to check that it scores.  The scoring jobs find it by the folder of
+    its tables.
     """
     rows = split_rows(spark, tables).cache()
     train = rows.where(F.col("split") == "train").cache()
@@ -224,7 +231,7 @@ def train_select_promote(spark: SparkSession, tables: str, n_draws: int = 20, fo
     ev.log_runs(out.join(params, ["model", "stage"]), f"{base}/runs")
     ev.compare_stages(out).write.mode("overwrite").parquet(f"{base}/comparison")
     if winner is not None:
-        path = save_model(models[(winner, "tuned")][0], f"{base}/promoted")
+        path = promote_model(spark, models[(winner, "tuned")][0], model_name(tables))
         load_model(path).transform(test.limit(1)).count()
     return out
 
@@ -283,12 +290,17 @@ def explain_top_risks(spark: SparkSession, tables: str, n_draws: int = 20, folds
 
 
 def scoring_model(spark: SparkSession, tables: str, model_path: str | None = None):
-    """The pipeline requests are scored with.
+    """The pipeline requests are scored with: the saved one at ``model_path``, else the promoted one.
 
-    ``model_path`` names a saved pipeline, such as the promoted model that
-    :func:`train_select_promote` writes.  Without it, the weighted logistic
-    pipeline at the library's chosen penalty is fitted on the training split.
+    If none was promoted for these tables yet, the logistic family is tuned and
+    promoted first.  If it is not good enough for that, its regression at the
+    library's own penalty scores.
     """
+    if model_path is None:
+        model_path = promoted_model(spark, model_name(tables))
+    if model_path is None:
+        train_select_promote(spark, tables, families=("logistic",))
+        model_path = promoted_model(spark, model_name(tables))
     if model_path is not None:
         return load_model(model_path)
     model, _, _, _ = _fit(spark, tables, "logistic", {"C": mdl.CHOSEN_C})

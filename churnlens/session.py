@@ -44,11 +44,10 @@ def _checkpoint_dir(spark: SparkSession) -> str | None:
     return jdir.get() if jdir.isDefined() else None
 
 
-def work_dir(spark: SparkSession, name: str | None = None) -> str:
-    """A fresh folder under the cluster's shared checkpoint folder.
+def shared_dir(spark: SparkSession) -> str:
+    """The cluster's shared checkpoint folder.
 
-    Jobs write intermediate tables, stream sinks and reports there.  The
-    folder comes from ``spark.checkpoint.dir``.  Only a local-mode session
+    It comes from ``spark.checkpoint.dir``.  Only a local-mode session
     without that setting gets a private temporary folder instead, which is
     then also registered as its checkpoint folder.
     """
@@ -59,8 +58,13 @@ def work_dir(spark: SparkSession, name: str | None = None) -> str:
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
         base = tempfile.mkdtemp(prefix="churnlens-")
         spark.sparkContext.setCheckpointDir(base)
+    return base.rstrip("/")
+
+
+def work_dir(spark: SparkSession, name: str | None = None) -> str:
+    """A fresh folder under the shared one, for intermediate tables, stream sinks and reports."""
     sub = f"{name or 'job'}-{uuid.uuid4().hex[:12]}"
-    return os.path.join(base, sub) if "://" not in base else f"{base.rstrip('/')}/{sub}"
+    return f"{shared_dir(spark)}/{sub}"
 
 
 def checkpointed(df, spark: SparkSession | None = None):
