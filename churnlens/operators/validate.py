@@ -83,7 +83,7 @@ def gate_write(df: DataFrame, checks: Sequence[Check], report_path: str, data_pa
     if data_path is not None:
         if not ok:
             raise ValidationFailed(f"data checks failed; see {report_path}")
-        df.write.mode("overwrite").parquet(data_path)
+        df.write.parquet(data_path)
     return results
 
 

@@ -170,7 +170,7 @@ def stack_unified_sources(spark: SparkSession, tables: str) -> DataFrame:
         prefixed_id("hrd", "EmpID").alias("employee_id"))
     stacked = align.union_checked(ibm, hrd)
     path = work_dir(spark, "stacked_sources")
-    stacked.write.mode("overwrite").parquet(path)
+    stacked.write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -188,5 +188,5 @@ def align_hr_sources(spark: SparkSession, tables: str) -> DataFrame:
     hrd = align.harmonize_second(read_table(spark, tables, "hr_second_source"))
     unified = align.union_checked(ibm, hrd)
     path = work_dir(spark, "unified_sources")
-    unified.write.mode("overwrite").parquet(path)
+    unified.write.parquet(path)
     return spark.read.parquet(path)

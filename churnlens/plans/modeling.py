@@ -229,7 +229,7 @@ def train_select_promote(spark: SparkSession, tables: str, n_draws: int = 20, fo
         "roc_auc double, precision_at_20 double, promoted boolean")
     params = spark.createDataFrame([(r[0], r[1], r[8]) for r in runs], "model string, stage string, params string")
     ev.log_runs(out.join(params, ["model", "stage"]), f"{base}/runs")
-    ev.compare_stages(out).write.mode("overwrite").parquet(f"{base}/comparison")
+    ev.compare_stages(out).write.parquet(f"{base}/comparison")
     if winner is not None:
         path = promote_model(spark, models[(winner, "tuned")][0], model_name(tables))
         load_model(path).transform(test.limit(1)).count()
@@ -283,7 +283,7 @@ def explain_top_risks(spark: SparkSession, tables: str, n_draws: int = 20, folds
     mean = scored.agg(F.avg("score").alias("mean_score"))
     lines = ex.narratives(cases, top, mean)
     path = text_path or work_dir(spark, "risk_explanations")
-    lines.repartition(1).sortWithinPartitions(KEY, "line_no").select("line").write.mode("overwrite").text(path)
+    lines.repartition(1).sortWithinPartitions(KEY, "line_no").select("line").write.text(path)
     out = top.join(cases, KEY)
     return out.select(KEY, F.col("score").alias("risk_score"), F.col("label").alias("actual"), "predicted",
                       "feature_rank", "feature", "contribution", "direction", "tag")
@@ -322,9 +322,9 @@ def score_requests(conformed_df: DataFrame, model, spark: SparkSession, write: b
     scored = sc.score_accepted(conformed_df.where(F.col("accepted")), model, keep)
     if write:
         base = work_dir(spark, "batch_scoring")
-        conformed_df.where(~F.col("accepted")).select("request_id", "reasons").write.mode("overwrite").parquet(
+        conformed_df.where(~F.col("accepted")).select("request_id", "reasons").write.parquet(
             f"{base}/rejects")
-        scored.write.mode("overwrite").parquet(f"{base}/scored")
+        scored.write.parquet(f"{base}/scored")
         return spark.read.parquet(f"{base}/scored")
     return scored
 

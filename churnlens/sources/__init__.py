@@ -1,7 +1,5 @@
 """Sources and sinks: Parquet and CSV tables, JSON reports, saved models."""
 
-from churnlens.sources.tables import (ORDER_COLS, drop_order, nan_to_null, read_csv,
-                                      read_table, table_path, write_csv, write_table)
+from churnlens.sources.tables import ORDER_COLS, read_csv, read_table, table_path, write_csv
 
-__all__ = ["ORDER_COLS", "drop_order", "nan_to_null", "read_csv", "read_table",
-           "table_path", "write_csv", "write_table"]
+__all__ = ["ORDER_COLS", "read_csv", "read_table", "table_path", "write_csv"]

@@ -21,7 +21,7 @@ def write_report_json(results: DataFrame, path: str, passed_col: str = "passed",
             F.array_sort(F.collect_list(F.struct(*[F.col(c) for c in ordered],
                                                  *[F.col(c).alias(f"_v_{c}") for c in fields]))),
             lambda r: F.struct(*[r[f"_v_{c}"].alias(c) for c in fields])).alias("results"))
-    doc.coalesce(1).write.mode("overwrite").json(path)
+    doc.coalesce(1).write.json(path)
     return doc
 
 

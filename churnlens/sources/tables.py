@@ -16,8 +16,13 @@ from pyspark.sql import types as T
 
 ORDER_COLS = ("_src_file", "_src_row")
 
-# Text tokens read as missing in CSV input, as spreadsheet exports write them.
-NULL_TOKENS = ["", "NA", "N/A", "NaN", "nan", "NULL", "null", "None", "#N/A"]
+# Texts that stand for a missing value in CSV files; compared exactly.
+NULL_TOKENS = ["", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN", "<NA>", "N/A", "NA",
+               "NULL", "NaN", "None", "n/a", "nan", "null"]
+
+# Quotes are doubled and white space is kept, so that any text comes back unchanged, with its line breaks and backslashes.
+CSV_FORMAT = {"header": True, "quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+CSV_ROWS = 500_000  # rows per file, as a text with line breaks keeps a file in one task
 
 # Types tried on a CSV column, narrowest first; a column that fits none stays text.
 INFERRED_TYPES = ["int", "bigint", "double", "boolean"]
@@ -54,35 +59,20 @@ def stream_table(spark: SparkSession, base_dir: str, name: str, files_per_trigge
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger).parquet(source)
 
 
-def drop_order(df: DataFrame) -> DataFrame:
-    return df.drop(*[c for c in ORDER_COLS if c in df.columns])
-
-
-def nan_to_null(df: DataFrame) -> DataFrame:
-    """Turn floating NaN into SQL null so comparisons follow missing-value rules."""
-    cols = []
-    for f in df.schema.fields:
-        if isinstance(f.dataType, (T.DoubleType, T.FloatType)):
-            cols.append(F.when(~F.isnan(f.name), F.col(f.name)).alias(f.name))
-        else:
-            cols.append(F.col(f.name))
-    return df.select(*cols)
-
-
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """CSV with a header.  Without a schema types are inferred; null tokens become null."""
-    reader = spark.read.option("header", True).option("mode", "PERMISSIVE")
+    reader = spark.read.options(**CSV_FORMAT, multiLine=True)
     if schema is not None:
         raw = reader.schema(T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])).csv(path)
         cols = []
         for f in schema.fields:
             s = F.col(f.name)
-            s = F.when(~F.trim(s).isin(NULL_TOKENS), s)
+            s = F.when(~s.isin(NULL_TOKENS), s)
             cols.append((s if isinstance(f.dataType, T.StringType) else s.try_cast(f.dataType)).alias(f.name))
         return raw.select(*cols)
     # Types are inferred from the text without its null tokens, so "1, NA, 3" is a number column.
     text = reader.csv(path)
-    text = text.select(*[F.when(~F.trim(c).isin(NULL_TOKENS), F.col(c)).alias(c) for c in text.columns])
+    text = text.select(*[F.when(~F.col(c).isin(NULL_TOKENS), F.col(c)).alias(c) for c in text.columns])
     kinds = text.agg(*[F.struct(*[F.count_if(F.col(c).isNotNull() & F.trim(c).try_cast(t).isNull()).alias(t)
                                   for t in INFERRED_TYPES], F.count(c).alias("n")).alias(c) for c in text.columns]).first()
 
@@ -93,9 +83,5 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None)
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """CSV with a header, overwriting the target folder."""
-    df.write.mode("overwrite").option("header", True).csv(path)
-
-
-def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    df.write.mode(mode).parquet(path)
+    """CSV files with a header in a new folder; missing values are empty fields."""
+    df.write.options(**CSV_FORMAT, maxRecordsPerFile=CSV_ROWS).csv(path)

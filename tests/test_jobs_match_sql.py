@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from churnlens.plans import alignment, cleaning, evaluation, injection, modeling, profiling, quality
+from churnlens.plans import alignment, cleaning, evaluation, injection, modeling, profiling, quality, workforce
 from oracle import compare, duck
 
 PAIRS = [
@@ -73,6 +73,8 @@ PAIRS = [
     (injection.inject_duplicate_rows, injection.DUPLICATES_SQL),
     (injection.inject_spelling_variants, injection.SPELLING_LOG_SQL),
     (injection.inject_date_formats, injection.DATE_FORMATS_SQL),
+    (workforce.turnover_report, workforce.TURNOVER_SQL),
+    (workforce.compliance_training_gaps, workforce.TRAINING_GAPS_SQL),
 ]
 
 SLOW_SQL = {profiling.correlation_matrix, profiling.top_correlations}
