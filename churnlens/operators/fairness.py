@@ -10,12 +10,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnlens.functions.hashing import uniform
+from churnlens.operators.ranking import running_totals
 
 LOW_CONFIDENCE_SIZE = 20
+HULL_PART = 200_000  # distinct scores reduced to their hull in one task
 
 
 def group_metrics(scored: DataFrame, attrs: Sequence[str], label: str = "label",
@@ -53,68 +57,68 @@ def demographic_parity(scored: DataFrame, attr: str, pred: str = "predicted") ->
     return g.agg((F.max("sr") - F.min("sr")).alias("demographic_parity_difference"))
 
 
+def upper_hull(points: pd.DataFrame) -> pd.DataFrame:
+    """The points on the upper concave hull of ``gain`` over ``selected`` (whole numbers), from left to right."""
+    points = points.sort_values("selected")
+    hull: list[tuple[int, int, int]] = []
+    for place, (x, y) in enumerate(zip(points["selected"].tolist(), points["gain"].tolist())):
+        while len(hull) > 1:
+            (x0, y0, _), (x1, y1, _) = hull[-2:]
+            if (y1 - y0) * (x - x0) > (y - y0) * (x1 - x0):
+                break
+            hull.pop()
+        hull.append((x, y, place))
+    return points.iloc[[place for *_, place in hull]]
+
+
 def fit_parity_thresholds(scored: DataFrame, attr: str, label: str = "label", score: str = "score",
-                          grid: int = 1001) -> DataFrame:
+                          part: int = HULL_PART) -> DataFrame:
     """Per-group randomised thresholds that give every group the same selection rate.
 
-    For each group the selection-rate/accuracy curve over score thresholds is
-    computed from score counts (prefix sums inside the group), and its upper
-    concave hull is evaluated on an even grid of target rates.  The common
-    rate maximising size-weighted accuracy wins; each group then mixes the two
-    hull thresholds around that rate.  Returns one row per group:
-    ``(group, t_low, t_high, p_high)`` meaning: select when score >= t_high,
-    and when t_low <= score < t_high select with probability ``p_high``.
+    Lowering a group's threshold selects more rows and gains the positives minus
+    the negatives among them; mixing two thresholds reaches any point between
+    theirs.  So only the upper hull of each group's curve matters.  Distributed
+    prefix sums give the curve at every distinct score; ranges of it are reduced
+    to their hulls, which are then merged.  Total accuracy is concave in the
+    common rate and bends only at hull points, so the best rate is one of these.
+
+    Returns one row per group: ``(group, t_low, t_high, p_high, target_rate)``
+    meaning: select when score >= t_high, and when t_low <= score < t_high
+    select with probability ``p_high``.
     """
-    import numpy as np
-    import pandas as pd
-
-    # Scores are counted on a 1e-4 grid so each group's curve has a bounded size.
-    counts = (scored.groupBy(F.col(attr).cast("string").alias("group"), F.bround(score, 4).alias("s"))
-              .agg(F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) != 1).alias("neg")))
-    n_total = scored.count()
-    rates = np.linspace(0.0, 1.0, grid)
-
-    def curves(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("s", ascending=False)
-        n = float(pdf["pos"].sum() + pdf["neg"].sum())
-        neg_total = float(pdf["neg"].sum())
-        sel = np.concatenate([[0.0], np.cumsum((pdf["pos"] + pdf["neg"]).to_numpy()) / n])
-        tp = np.concatenate([[0.0], np.cumsum(pdf["pos"].to_numpy())])
-        fp = np.concatenate([[0.0], np.cumsum(pdf["neg"].to_numpy())])
-        acc = (tp + (neg_total - fp)) / n
-        thr = np.concatenate([[np.inf], pdf["s"].to_numpy()])
-        hull = [0]
-        for i in range(1, len(sel)):
-            while len(hull) >= 2:
-                a, b = hull[-2], hull[-1]
-                if (acc[b] - acc[a]) * (sel[i] - sel[a]) <= (acc[i] - acc[a]) * (sel[b] - sel[a]):
-                    hull.pop()
-                else:
-                    break
-            hull.append(i)
-        hs, ha = sel[hull], acc[hull]
-        vals = np.interp(rates, hs, ha)
-        return pd.DataFrame({"group": pdf["group"].iloc[0], "n": n, "curve": [vals.tolist()],
-                             "hull_sel": [hs.tolist()], "hull_thr": [thr[hull].tolist()]})
-
-    schema = "group string, n double, curve array<double>, hull_sel array<double>, hull_thr array<double>"
-    per_group = counts.groupBy("group").applyInPandas(curves, schema)
-    rows = per_group.collect()
-    weighted = sum(np.array(r["curve"]) * r["n"] for r in rows) / float(n_total)
-    best = float(rates[int(np.argmax(weighted))])
-    out = []
-    for r in rows:
-        hs, ht = np.array(r["hull_sel"]), np.array(r["hull_thr"])
-        j = int(np.searchsorted(hs, best, side="left"))
-        if j <= 0 or hs[j] == best:
-            j = max(j, 0)
-            out.append((r["group"], float(ht[j]), float(ht[j]), 0.0, best))
-            continue
-        lo_sel, hi_sel = hs[j - 1], hs[j]
-        p = (best - lo_sel) / (hi_sel - lo_sel)
-        out.append((r["group"], float(ht[j]), float(ht[j - 1]), float(p), best))
+    counts = scored.groupBy(F.col(attr).cast("string").alias("group"), F.col(score).cast("double").alias("threshold")).agg(
+        F.count("*").alias("n"), F.sum(F.when(F.col(label) == 1, 1).otherwise(-1)).alias("won"))
+    sums = {"selected": F.col("n"), "gain": F.col("won"), "at": F.lit(1)}
+    points = running_totals(counts, [F.col("group"), F.desc("threshold")], sums)
+    schema = "group string, threshold double, n long, won long, selected long, gain long, at long"
+    points = points.select(*[c.split()[0] for c in schema.split(", ")])
+    before = F.struct((F.col("selected") - F.col("n")).alias("selected"), (F.col("gain") - F.col("won")).alias("gain"))
+    ends = points.groupBy("group").agg(
+        F.min_by(before, "at").alias("start"),
+        F.max("selected").alias("end")).collect()  # one row per group
+    for size in (part, 1000 * part):
+        points = points.groupBy("group", F.floor(F.col("at") / size)).applyInPandas(upper_hull, schema)
+    hulls = points.toPandas()
+
+    curves = {}
+    for row in ends:
+        own = hulls[hulls["group"].isna() if row["group"] is None else hulls["group"] == row["group"]]
+        first = pd.DataFrame({"threshold": [np.inf], "selected": [row["start"]["selected"]], "gain": [row["start"]["gain"]]})
+        hull = upper_hull(pd.concat([first, own[list(first)]], ignore_index=True))
+        size = row["end"] - row["start"]["selected"]
+        curves[row["group"]] = ((hull["selected"].to_numpy() - row["start"]["selected"]) / size,
+                                (hull["gain"] - row["start"]["gain"]).to_numpy(float), hull["threshold"].to_numpy())
+    rates = np.unique(np.concatenate([[0.0], *(rate for rate, _, _ in curves.values())]))
+    total = sum((np.interp(rates, rate, gain) for rate, gain, _ in curves.values()), np.zeros(len(rates)))
+    best = float(rates[np.argmax(total)])
+    policy = []
+    for group, (rate, _, threshold) in curves.items():
+        high = int(np.searchsorted(rate, best))
+        low = high if rate[high] == best else high - 1
+        share = 0.0 if low == high else (best - rate[low]) / (rate[high] - rate[low])
+        policy.append((group, float(threshold[high]), float(threshold[low]), float(share), best))
     return scored.sparkSession.createDataFrame(
-        out, "group string, t_low double, t_high double, p_high double, target_rate double")
+        policy, "group string, t_low double, t_high double, p_high double, target_rate double")
 
 
 def apply_thresholds(scored: DataFrame, policy: DataFrame, attr: str, key: str = "EmployeeNumber",
@@ -123,7 +127,6 @@ def apply_thresholds(scored: DataFrame, policy: DataFrame, attr: str, key: str =
     j = scored.join(F.broadcast(policy.withColumnRenamed("group", "_g")),
                     F.col(attr).cast("string").eqNullSafe(F.col("_g")), "left")
     s = F.col(score)
-    s = F.bround(s, 4)
     decision = (F.when(s >= F.col("t_high"), 1)
                  .when((s >= F.col("t_low")) & (uniform(salt, key) < F.col("p_high")), 1)
                  .otherwise(0))
