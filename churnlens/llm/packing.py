@@ -25,6 +25,7 @@ from churnlens.llm.common import Memo, stored, text_or_empty
 WINDOW = 2048
 CLASS_WIDTH = 8  # lengths are planned in steps of this many tokens
 END_ID = 1
+REMEMBERED = 100_000  # words whose ids a worker keeps
 
 # How the byte-level vocabulary splits a text into words.
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -54,7 +55,7 @@ class TokenIds:
         ranks = {bytes(byte[c] for c in token): i for token, i in spec["model"]["vocab"].items() if token not in special}
         self.special = tuple(special)
         self.library = tiktoken.Encoding("byte_level", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens=special)
-        self.words = Memo(lambda word: self._encode(" " + word))
+        self.words = Memo(lambda word: self._encode(" " + word), REMEMBERED)
 
     def _encode(self, text: str) -> bytes:
         ids, done = [], 0
