@@ -78,14 +78,14 @@ def flag_repeats(rows: DataFrame, order: list[str], crowd: int = CROWD) -> DataF
     full = rows.groupBy(bucket.alias("_bucket")).count().where(F.col("count") > crowd)
     # At most 65,536 rows, one per bucket.
     dealt = rows.withColumn("_bucket", bucket).join(F.broadcast(full), "_bucket", "left")
-    parts = F.coalesce(F.ceil(F.col("count") / crowd), F.lit(1))
-    dealt = dealt.withColumn("_part", F.pmod(F.xxhash64(*order), parts))
+    whole = Window.partitionBy("key").orderBy(*order)
+    usual = dealt.where("count is null").withColumn("again", F.row_number().over(whole) > 1)
+
+    crowded = dealt.where("count is not null").withColumn("_part", F.pmod(F.xxhash64(*order), F.ceil(F.col("count") / crowd)))
     near = Window.partitionBy("key", "_part").orderBy(*order)
-    local = dealt.withColumn("again", F.row_number().over(near) > 1)
-    across = Window.partitionBy("key").orderBy(*order)
-    leading = local.where(~F.col("again") & F.col("count").isNotNull())
-    settled = local.where(F.col("again") | F.col("count").isNull())
-    return settled.union(leading.withColumn("again", F.row_number().over(across) > 1)).drop("_bucket", "_part", "count")
+    local = crowded.withColumn("again", F.row_number().over(near) > 1).drop("_part")
+    leading = local.where(~F.col("again")).withColumn("again", F.row_number().over(whole) > 1)
+    return usual.union(local.where("again")).union(leading).drop("_bucket", "count")
 
 
 def look_up(rows: DataFrame, table: DataFrame, key: str, crowd: int = CROWD) -> DataFrame:
