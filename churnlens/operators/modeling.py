@@ -31,7 +31,7 @@ from churnlens.operators import logistic_grid
 from churnlens.operators.evaluate import roc_auc
 from churnlens.operators.quantiles import exact_quantiles
 from churnlens.operators.ranking import running_totals
-from churnlens.session import work_dir
+from churnlens.session import stored, work_dir
 
 # Columns never used as model features: leakage, identity and constants.
 NEVER_FEATURES = ["Attrition", "TerminationNotes", "termination_type", "performance_rating_was_missing",
@@ -324,26 +324,27 @@ def encoded_folds(train: DataFrame, num: Sequence[str], cat: Sequence[str], k: i
     """Per stratified fold: the fit part and the held-out part, encoded with the fit part's statistics.
 
     Imputation, scaling, categories and class weights are refit on each
-    fold's fit part.  The encoded parts are persisted so that every family
-    and every draw of a search reuses them.  Returns ``(fit, held_out,
+    fold's fit part.  The encoded parts are written to the shared folder, so that
+    every family and every draw of a search starts from a plain scan.  Returns ``(fit, held_out,
     weight_sum)`` per fold; ``fit`` has ``label``, ``weight`` (balanced),
     ``boost_weight`` (positives up-weighted) and ``features``.
     """
-    from pyspark import StorageLevel
-    folded = fold_column(train, key=key, k=k).persist(StorageLevel.MEMORY_AND_DISK)
-    out = []
-    for f in range(k):
+    folded = stored(fold_column(train, key=key, k=k), "folds")
+
+    def encoded(f: int) -> tuple[DataFrame, DataFrame, float]:
         fit_part = folded.where(F.col("fold") != f)
         held = folded.where(F.col("fold") == f)
         prep = PipelineModel(stages=fit_encoding(fit_part, num, cat).stages())
         w = class_weights(fit_part).select(
             "label", "weight", F.when(F.col("label") == 1, F.col("pos_weight")).otherwise(1.0).alias("boost_weight"))
-        fit_vec = prep.transform(fit_part.join(F.broadcast(w), "label")).select(
-            "label", "weight", "boost_weight", "features").persist(StorageLevel.MEMORY_AND_DISK)
-        held_vec = prep.transform(held).select(key, "label", "features").persist(StorageLevel.MEMORY_AND_DISK)
-        out.append((fit_vec, held_vec, float(fit_vec.agg(F.sum("weight")).first()[0])))
-    folded.unpersist()
-    return out
+        fit_vec = stored(prep.transform(fit_part.join(F.broadcast(w), "label")).select(
+            "label", "weight", "boost_weight", "features"), "fold-fit")
+        held_vec = stored(prep.transform(held).select(key, "label", "features"), "fold-held-out")
+        return fit_vec, held_vec, float(fit_vec.agg(F.sum("weight")).first()[0])
+
+    # Each fold is a row of short jobs, most of whose time goes into planning.
+    with ThreadPoolExecutor(max_workers=k) as pool:
+        return list(pool.map(encoded, range(k)))
 
 
 def random_search(train: DataFrame, family: str, num: Sequence[str], cat: Sequence[str], n_draws: int = 20,
@@ -357,17 +358,12 @@ def random_search(train: DataFrame, family: str, num: Sequence[str], cat: Sequen
     solver tolerance of ``search_tol`` (the final refit uses the model's own).
     Pass ``folds`` from :func:`encoded_folds` to share them across families.
     """
-    own_folds = folds is None
     folds = folds or encoded_folds(train, num, cat, k, key)
     draws = search_space(family, n_draws)
     if family == "logistic":
         scores = _penalty_scores(folds, [draw["C"] for draw in draws])
     else:
         scores = _fitted_scores(family, draws, folds, parallelism, search_tol)
-    if own_folds:
-        for fit_vec, held_vec, _ in folds:
-            fit_vec.unpersist()
-            held_vec.unpersist()
     results = []
     for i, params in enumerate(draws):
         aucs = [a for j, a in scores if j == i and a is not None]

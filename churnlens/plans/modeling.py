@@ -15,7 +15,7 @@ from churnlens.operators import modeling as mdl
 from churnlens.operators import scoring as sc
 from churnlens.plans.common import HR_NUMERIC, HR_STRING, KEY, SQL_FIRST_ROWS, hr_first
 from churnlens.plans.quality import conformed
-from churnlens.session import work_dir
+from churnlens.session import stored, work_dir
 from churnlens.sources.models import load_model, promote_model, promoted_model, save_model
 
 # Model inputs of the raw extract: numeric and text columns that are not identity, constants or leakage.
@@ -122,7 +122,7 @@ SELECT CAST(label AS INTEGER) AS label, n_c, n / (2.0 * n_c) AS weight,
 
 
 def _fit(spark, tables, family, params=None):
-    rows = split_rows(spark, tables).cache()
+    rows = stored(split_rows(spark, tables), "split")
     train = rows.where(F.col("split") == "train")
     test = rows.where(F.col("split") == "test")
     model, enc = mdl.fit_family(train, family, params, NUMERIC_FEATURES, CATEGORICAL_FEATURES)
@@ -167,7 +167,7 @@ def random_search(spark: SparkSession, tables: str, n_draws: int = 20, folds: in
     refitted best pipelines are saved under a fresh folder of the shared
     checkpoint folder.
     """
-    train = _train(spark, tables).cache()
+    train = stored(_train(spark, tables), "train")
     shared = mdl.encoded_folds(train, NUMERIC_FEATURES, CATEGORICAL_FEATURES, folds)
     rows = []
     base = work_dir(spark, "random_search")
@@ -199,8 +199,8 @@ def train_select_promote(spark: SparkSession, tables: str, n_draws: int = 20, fo
     reloaded to check that it scores.  The scoring jobs find it by the folder of
     its tables.
     """
-    rows = split_rows(spark, tables).cache()
-    train = rows.where(F.col("split") == "train").cache()
+    rows = stored(split_rows(spark, tables), "split")
+    train = rows.where(F.col("split") == "train")
     test = rows.where(F.col("split") == "test")
     base = work_dir(spark, "model_selection")
     runs, models = [], {}
@@ -238,8 +238,8 @@ def train_select_promote(spark: SparkSession, tables: str, n_draws: int = 20, fo
 
 def promoted_logistic(spark: SparkSession, tables: str, n_draws: int = 20, folds: int = 5):
     """The tuned logistic pipeline of the selection job, its encoding, and the split rows."""
-    rows = split_rows(spark, tables).cache()
-    train = rows.where(F.col("split") == "train").cache()
+    rows = stored(split_rows(spark, tables), "split")
+    train = rows.where(F.col("split") == "train")
     tuned = mdl.random_search(train, "logistic", NUMERIC_FEATURES, CATEGORICAL_FEATURES, n_draws, folds)
     best = json.loads(next(r["params"] for r in tuned if r["best"]))
     model, enc = mdl.fit_family(train, "logistic", best, NUMERIC_FEATURES, CATEGORICAL_FEATURES)
