@@ -32,13 +32,19 @@ VOID = frozenset("area base br col embed hr img input link meta source track wbr
 INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i ins kbd label mark q s samp small span strong "
                    "sub sup time tt u var".split())
 TEXT_BLOCKS = frozenset("p h1 h2 h3 h4 h5 h6 li dd dt pre blockquote td th tr figcaption".split())
-ASIDE_TAGS = frozenset("nav footer aside form button select menu dialog".split())
+ASIDE_TAGS = frozenset("nav footer aside button select label legend menu dialog".split())
 ASIDE_NAMES = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments contentinfo cookie "
     "cookies disqus footer form header masthead menu modal nav navbar navigation newsletter notice notices pagination "
     "popup promo promoted related replies reply respond search share sharing sidebar social sponsor sponsored subscribe "
     "toolbar widget widgets".split())
 HEADER_NAMES = frozenset("banner header masthead".split())  # inside an article they hold its title
+THREAD_NAMES = frozenset("comment comments disqus replies reply respond".split())
+# Start tags that end open elements before them, as far up as the list or table that holds them.
+CELLS, LISTS = ({"td", "th"}, {"table"}), {"ul", "ol", "dl", "table"}
+ENDS = {"td": CELLS, "th": CELLS, "tr": ({"td", "th", "tr"}, {"table"}), "li": ({"li"}, LISTS),
+        "dt": ({"dt", "dd"}, LISTS), "dd": ({"dt", "dd"}, LISTS)}
+DEEPEST = 200  # elements nested deeper count as neighbours
 
 
 class Node(NamedTuple):
@@ -48,33 +54,55 @@ class Node(NamedTuple):
     text: str
     aside: bool
     named: bool
+    thread: int  # number of the outermost element named like reader comments, 0 if none
 
 
 def is_aside(tag: str, path: list[str]) -> bool:
-    """Menus, footers and forms, by tag."""
+    """Menus, footers and form controls, by tag."""
     return tag in ASIDE_TAGS or tag == "header" and not {"article", "main"} & set(path)
 
 
-def is_named_aside(tag: str, attributes: str, path: list[str]) -> bool:
-    """Whether a whole class, id or role of a section says menu, advert or comments; headings and paragraphs never do."""
-    if tag in TEXT_BLOCKS or tag in ("html", "body", "article", "main"):
-        return False
+def aside_names(tag: str, attributes: str, path: list[str]) -> set[str]:
+    """Whole classes, ids and roles of a section that say menu, advert or comments; headings and paragraphs have none."""
+    if tag in TEXT_BLOCKS or tag in ("html", "body", "main"):
+        return set()
     names = ASIDE_NAMES - HEADER_NAMES if {"article", "main"} & set(path) else ASIDE_NAMES
-    return any(names & set("".join(m).lower().split()) for m in NAMES.findall(attributes))
+    given = {name for m in NAMES.findall(attributes) for name in "".join(m).lower().split()}
+    return given & (THREAD_NAMES if tag == "article" else names)
+
+
+def still_open(tag: str, path: list[str]) -> int:
+    """How many open elements stay open when ``tag`` starts, where end tags were left out."""
+    if "head" in path:
+        return path.index("head")
+    kept = len(path)
+    if tag not in INLINE and "p" in path:
+        last = kept - 1 - path[::-1].index("p")
+        if all(t in INLINE for t in path[last + 1:]):
+            kept = last
+    ended, holders = ENDS.get(tag, ((), ()))
+    for at in reversed(range(kept if ended else 0)):
+        if path[at] in holders:
+            break
+        if path[at] in ended:
+            kept = at
+    return min(kept, DEEPEST - 1)
 
 
 def text_nodes(html: str) -> list[Node]:
-    """Text nodes in page order; unclosed paragraphs and list items end where the next one starts."""
-    nodes, path, places, asides, named = [], [], [], [], []
+    """Text nodes in page order; unclosed heads, paragraphs, list items and cells end where HTML ends them."""
+    nodes, path, places, asides, named, threads = [], [], [], [], [], []
     block = count = end = 0
 
     def add(raw: str) -> None:
+        if "head" in path and not raw.isspace():
+            close(path.index("head"))
         if raw:
             nodes.append(Node(tuple(path), tuple(places), block, unescape(raw), bool(asides and asides[-1]),
-                              bool(named and named[-1])))
+                              bool(named and named[-1]), threads[-1] if threads else 0))
 
     def close(depth: int) -> None:
-        del path[depth:], places[depth:], asides[depth:], named[depth:]
+        del path[depth:], places[depth:], asides[depth:], named[depth:], threads[depth:]
 
     for match in TOKEN.finditer(html):
         add(html[end:match.start()])
@@ -93,13 +121,12 @@ def text_nodes(html: str) -> list[Node]:
             if tag in path:
                 close(len(path) - 1 - path[::-1].index(tag))
             continue
-        if tag not in INLINE and "p" in path or tag == "li" and "li" in path:
-            last = len(path) - 1 - path[::-1].index("p" if "p" in path else "li")
-            if all(t in INLINE for t in path[last + 1:]):
-                close(last)
+        close(still_open(tag, path))
         count += 1
         aside = bool(asides and asides[-1]) or is_aside(tag, path)
-        named.append(bool(named and named[-1]) or is_named_aside(tag, attributes, path))
+        names = aside_names(tag, attributes, path)
+        named.append(bool(named and named[-1]) or bool(names))
+        threads.append(threads[-1] if threads and threads[-1] else count if names & THREAD_NAMES else 0)
         path.append(tag)
         places.append(count)
         asides.append(aside)
@@ -107,6 +134,24 @@ def text_nodes(html: str) -> list[Node]:
     return nodes
 
 
+def without_forms(nodes: list[Node]) -> list[Node]:
+    """Drop forms, but not one that some web frameworks put around the whole page: it holds most paragraphs."""
+    forms = [n.places[n.path.index("form")] if "form" in n.path else 0 for n in nodes]
+    sizes: dict[int, int] = defaultdict(int)
+    for node, form in zip(nodes, forms):
+        if {"p", "article", "main"} & set(node.path):
+            sizes[form] += len(node.text.strip())
+    frames = {0} | {form for form, size in sizes.items() if 2 * size > sum(sizes.values())}
+    return [n for n, form in zip(nodes, forms) if form in frames]
+
+
+def without_threads(nodes: list[Node]) -> list[Node]:
+    """Drop sections named like reader comments that hold articles: each of those is a comment."""
+    threads = {n.thread for n in nodes if n.thread and any(
+        tag == "article" and place >= n.thread for tag, place in zip(n.path, n.places))}
+    return [n for n in nodes if n.thread not in threads]
+
+
 def smooth(values: np.ndarray) -> np.ndarray:
     """Gaussian mean over each node and two neighbours on either side."""
     weights = np.exp(-np.arange(-2, 3) ** 2 / 2)
@@ -128,7 +173,7 @@ def content_nodes(nodes: list[Node]) -> list[Node]:
 
 def extract_text(html: str) -> str:
     """Blocks of the article, one per line, with single spaces; empty if the page has none."""
-    nodes = [n for n in text_nodes(html) if not n.aside and "head" not in n.path]
+    nodes = without_threads(without_forms([n for n in text_nodes(html) if not n.aside]))
     marked = [bool({"article", "main"} & set(n.path)) for n in nodes]
     if any(inside and not n.text.isspace() for n, inside in zip(nodes, marked)):
         # Beside a marked article, a section named like an aside is one.
@@ -160,7 +205,11 @@ def extract_text(html: str) -> str:
 
 
 def extract_pages(pages: DataFrame) -> DataFrame:
-    """Add ``text`` and ``n_chars`` to every page; a null page counts as empty and gives an empty text."""
+    """Add ``text`` and ``n_chars`` to every page, in place of columns of these names.
+
+    A null page counts as empty and gives an empty text; repeated pages each get
+    theirs, and an empty table stays empty.
+    """
 
     @F.pandas_udf("string")
     def extract(pages: pd.Series) -> pd.Series:
