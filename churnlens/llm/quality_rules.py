@@ -1,8 +1,9 @@
 """Document filtering by rules that vote, weighed by how accurate they turn out to be.
 
-Each rule votes good, bad or abstains.  Expectation-maximisation estimates from
-the votes alone how often each rule votes what on good and on bad documents;
-the posterior probability of "good" then decides, not one failed rule.
+Each rule votes good, bad or abstains, and every kind of defect is seen by several
+rules.  Expectation-maximisation estimates from their agreement alone how often
+each rule votes what on good and on bad documents, false alarms included; the
+posterior probability of "good" then decides, not one failed rule.
 Counting and voting are Spark SQL functions throughout.
 """
 
@@ -15,10 +16,8 @@ from pyspark.sql import functions as F
 
 from churnlens.llm.common import text_or_empty
 
-COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_capitals", "n_stops", "n_bars")
-# The thresholds below are meant to be sure of themselves: no rule calls more good documents bad.  This is
-# set, not estimated: votes alone cannot tell a rule's false alarms from defects that only it sees.
-FALSE_ALARMS = 0.002
+COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_capitals", "n_stops", "n_bars",
+          "n_symbol_runs", "n_breaks")
 WHITE = "[\\x20\\x09-\\x0D]+"
 # Latin, Devanagari, Arabic, Urdu and Ethiopic marks before white space; Chinese and Japanese ones anywhere.
 STOPS = "[.?!।॥؟۔።]+(?:[\\x20\\x09-\\x0D]|$)|[。！？]+"
@@ -37,7 +36,9 @@ def count_signals(docs: DataFrame) -> DataFrame:
         "n_symbols": F.regexp_count(text, F.lit("[#*$%&|<>]")).cast("long"),
         "n_capitals": F.regexp_count(text, F.lit("\\p{Lu}")).cast("long"),
         "n_stops": F.regexp_count(text, F.lit(STOPS)).cast("long"),
-        "n_bars": F.regexp_count(text, F.lit("\\|")).cast("long")})
+        "n_bars": F.regexp_count(text, F.lit("\\|")).cast("long"),
+        "n_symbol_runs": F.regexp_count(text, F.lit("[#*$%&|<>]+")).cast("long"),
+        "n_breaks": F.regexp_count(text, F.lit("[^\\p{L}\\p{M}\\s]+")).cast("long")})
     # Neighbours are paired by shifted copies, so every step stays linear in the length of the text.
     windows = F.greatest(F.size("_words") - 2, F.lit(0))
     pairs = F.zip_with(F.slice("_words", 1, windows), F.slice("_words", 2, windows), lambda a, b: F.xxhash64(a, b))
@@ -56,7 +57,7 @@ def count_signals(docs: DataFrame) -> DataFrame:
 
 
 def votes() -> dict[str, Column]:
-    """Per rule +1 (good), -1 (bad) or 0 (abstains)."""
+    """Per rule +1 (good), -1 (bad) or 0 (abstains); shares of characters also suit scripts without spaces."""
 
     def rule(bad: Column, good: Column) -> Column:
         return F.when(bad, -1).when(good, 1).otherwise(0)
@@ -65,10 +66,12 @@ def votes() -> dict[str, Column]:
     length = F.col("word_chars") / words
     return {
         "few_symbols": rule(F.col("n_symbols") > 0.1 * chars, F.col("n_symbols") < 0.02 * chars),
+        "few_marked_words": rule(F.col("n_symbol_runs") > 0.25 * words, F.col("n_symbol_runs") < 0.05 * words),
+        "plain_words": rule(F.col("n_breaks") > 0.1 * chars, F.col("n_breaks") < 0.07 * chars),
         "few_capitals": rule(F.col("n_capitals") > 0.3 * chars, F.col("n_capitals") < 0.12 * chars),
         "few_bars": rule(F.col("n_bars") > 0.2 * words, F.col("n_bars") < 0.02 * words),
-        "sentences": rule((F.col("n_stops") > 0.5 * words) | (F.col("n_stops") < 0.004 * words),
-                          F.col("n_stops").between(0.01 * words, 0.4 * words)),
+        "sentences": rule((F.col("n_stops") > 0.1 * chars) | (F.col("n_stops") < 0.004 * words),
+                          F.col("n_stops").between(0.01 * words, 0.08 * chars)),
         "new_words": rule(F.col("n_repeat_words") > 0.3 * words, F.col("n_repeat_words") < 0.1 * words),
         "new_lines": rule(F.col("n_dup_lines") > 0.1 * words, F.col("n_dup_lines") == 0),
         "word_length": rule((length < 2.5) | (length > 14), length.between(3, 10)),
@@ -78,14 +81,13 @@ def votes() -> dict[str, Column]:
 def estimate_accuracies(patterns: dict[tuple[int, ...], int], rounds: int = 100) -> dict:
     """Per rule how likely each vote is on bad and on good documents, and the share of good documents.
 
-    Starts from "bad if any rule says so", since defects seldom come together,
-    and lets the data correct that; documents that no rule accuses stay the
-    measure of good ones.  ``patterns`` counts the documents per
-    combination of votes, at most three to the power of the rules.  Abstaining
-    is no evidence, and a vote never counts against what it says.
+    Starts from "bad if two rules say so" and lets the data correct that.
+    ``patterns`` counts the documents per combination of votes, at most three to
+    the power of the rules.  Abstaining is no evidence, and a vote never counts
+    against what it says.
     """
     total = sum(patterns.values())
-    good = {p: 0.1 if min(p) < 0 else 0.99 for p in patterns}
+    good = {p: 0.99 if min(p) >= 0 else 0.9 if p.count(-1) < 2 else 0.1 for p in patterns}
     model = {"good": 0.5, "shares": []}
     for _ in range(rounds if total else 0):
         mass = sum(n * good[p] for p, n in patterns.items())
@@ -96,11 +98,9 @@ def estimate_accuracies(patterns: dict[tuple[int, ...], int], rounds: int = 100)
                 seen[p[rule]][0] += n * (1 - good[p])
                 seen[p[rule]][1] += n * good[p]
             share = {v: (b / (total - mass + 1.5), g / (mass + 1.5)) for v, (b, g) in seen.items()}
-            alarms = min(share[-1][1], FALSE_ALARMS)
-            shares.append({-1: (max(share[-1][0], alarms), alarms), 0: (1.0, 1.0),
-                           1: (min(share[1]), share[1][1])})
+            shares.append({-1: (max(share[-1]), share[-1][1]), 0: (1.0, 1.0), 1: (min(share[1]), share[1][1])})
         model = {"good": (mass + 1) / (total + 2), "shares": shares}
-        for p in filter(lambda p: min(p) < 0, patterns):
+        for p in patterns:
             odds = log(model["good"] / (1 - model["good"])) + sum(log(s[v][1] / s[v][0]) for s, v in zip(shares, p))
             good[p] = 1 / (1 + exp(-max(-50.0, min(50.0, odds))))
     return model
@@ -126,8 +126,10 @@ def judge(counted: DataFrame) -> DataFrame:
     """Add ``base_failed``, ``quality`` (0 to 1) and ``kept`` to a stored table with the counts.
 
     Documents under 50 words or with more than half of their words in repeated
-    windows fail outright.  Repeated rows each count and each get a verdict.
+    windows fail outright; the rules are weighed on the others.  Repeated rows
+    each count and each get a verdict; an empty table stays empty.
     """
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    return counted.withColumns({"base_failed": failed, "quality": quality_probability(fit_rules(counted))}).withColumn(
+    model = fit_rules(counted.where(~failed))
+    return counted.withColumns({"base_failed": failed, "quality": quality_probability(model)}).withColumn(
         "kept", ~F.col("base_failed") & (F.col("quality") >= 0.5))

@@ -104,10 +104,28 @@ def test_sentences_end_in_the_marks_of_their_script(spark):
     assert [r["n_stops"] for r in quality_rules.count_signals(docs).collect()] == [2, 2, 2, 2]
 
 
-def test_rules_reject_rare_defects_and_keep_clean_documents():
-    model = quality_rules.estimate_accuracies({(1, 1, 1): 900, (-1, 1, 1): 40, (1, -1, 1): 40, (1, 0, 0): 20})
-    assert model["good"] > 0.85
-    assert all(share[-1][0] > 10 * share[-1][1] for share in model["shares"][:2])
+def test_unspaced_prose_is_accused_by_one_rule_at_most(spark):
+    prose = "这座桥在冬天之前必须修好，否则村里的人就没有办法过河了。大家都同意这个计划，明天早上开始工作。\n"
+    docs = quality_rules.count_signals(spark.createDataFrame([(prose * 60,)], "text string"))
+    found = docs.select(*[vote.alias(rule) for rule, vote in quality_rules.votes().items()]).first().asDict()
+    assert [rule for rule, vote in found.items() if vote < 0 and not rule.startswith("new")] == ["word_length"]
+
+
+def probability_of_good(model: dict, pattern: tuple[int, ...]) -> float:
+    odds = np.log(model["good"] / (1 - model["good"]))
+    odds += sum(np.log(share[vote][1] / share[vote][0]) for share, vote in zip(model["shares"], pattern))
+    return 1 / (1 + np.exp(-odds))
+
+
+@pytest.mark.parametrize("alone", [10, 100, 333])
+@pytest.mark.parametrize("junk", [0, 20, 80])
+def test_several_rules_reject_a_document_but_not_one_alone(alone, junk):
+    clean, accused, bad = (1,) * 7, (1, 1, 1, 1, 1, -1, 1), (-1, -1, -1, 1, 1, 1, 1)
+    model = quality_rules.estimate_accuracies({clean: 1000 - alone - junk, accused: alone, bad: junk})
+    assert probability_of_good(model, clean) > 0.9 and probability_of_good(model, accused) > 0.5
+    assert probability_of_good(model, bad) < 0.1
+    # The false-alarm rate is learnt: it is the share of good documents that the rule accuses.
+    assert model["shares"][5][-1][1] == pytest.approx(alone / (1000 - junk), rel=0.2)
 
 
 def test_near_duplicate_groups_equal_all_pairs(spark):
