@@ -1,7 +1,8 @@
 """Find benchmark items inside training documents, also where they were edited.
 
-Word triples that a test item shares with a document are seeds, however common
-they are, as an edit can leave an item nothing but idioms.  Around the seeds,
+Word triples of the test items are counted in the documents.  One rare triple is
+seed enough to compare a document with an item; common ones must come together,
+as many as a copy keeps that is still similar enough.  Around the seeds,
 Smith-Waterman alignment of words scores how much of the item the document
 repeats in order, with changed, dropped and added words allowed.  Numbers and
 operators are words too, and so is each character of a script without spaces.
@@ -16,7 +17,7 @@ from zlib import crc32
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnlens.llm.common import Memo, stored, text_or_empty
@@ -26,6 +27,7 @@ FILTER_BITS = 24
 MATCH, MISMATCH, GAP = 2, -1, -1
 LEAKED = 0.6  # share of the best possible alignment score
 SEED = 3  # words of a seed; shorter items are one seed as a whole
+RARE = 0.001  # occurrences per document up to which a seed counts as rare
 # Thai, Lao, Tibetan, Burmese, Khmer, Japanese and Chinese.
 UNSPACED = re.compile("[\u0e01-\u0e4e\u0e81-\u0ece\u0f40-\u0fbc\u1000-\u103f\u1780-\u17d3\u3005-\u3007"
                       "\u3041-\u30fa\u30fc-\u30ff\u31f0-\u31ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
@@ -148,6 +150,16 @@ def benchmark_seeds(benchmark: DataFrame) -> DataFrame:
     return items.select("item_id", "words", F.posexplode("seeds").alias("place", "seed"))
 
 
+def seeds_kept(size: Column, least: float) -> Column:
+    """Seeds at one place that a copy of ``size`` words keeps if changed words leave it a score of ``least``.
+
+    A changed word costs a match and a mismatch and spoils up to three seeds.
+    Added and dropped words can shift half of the seeds to the next place.
+    """
+    changed = size * (1 - least) * MATCH / (MATCH - MISMATCH)
+    return (size - SEED + 1 - SEED * changed) / 2
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, least: float = LEAKED) -> DataFrame:
     """One row per stored row of ``docs`` and leaked item: ``file``, ``row``, ``doc_id``, ``item_id``, ``score``.
 
@@ -166,10 +178,13 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least: float = LEAKED) ->
     sizes = items.select(F.least(F.octet_length("words") / 4, F.lit(SEED)).cast("int").alias("size")).distinct().toPandas()
     hits = stored(seed_hits(table, known, sorted(sizes["size"]) or [SEED]), "seed-hits")
     size = F.octet_length("words") / 4
+    seen = hits.groupBy("seed").agg((F.count("*") <= 1 + RARE * table.count()).alias("rare"))
     # Seeds of one copy start the item at about the same word of the document.
-    starts = hits.join(items, "seed").select(
-        "file", "row", "item_id", "words", (F.floor((F.col("at") - F.col("place")) / size)).cast("int").alias("part"))
-    found = starts.distinct().groupBy("file", "row").agg(F.collect_list(F.struct("item_id", "words", "part")).alias("found"))
+    starts = hits.join(items.join(seen, "seed"), "seed").groupBy(
+        "file", "row", "item_id", "words", F.floor((F.col("at") - F.col("place")) / size).cast("int").alias("part")).agg(
+        F.count("*").alias("shared"), F.max("rare").alias("rare"))
+    starts = starts.where(F.col("rare") | (F.col("shared") >= seeds_kept(size, least)))
+    found = starts.groupBy("file", "row").agg(F.collect_list(F.struct("item_id", "words", "part")).alias("found"))
 
     @F.pandas_udf("array<double>")
     def align(texts: pd.Series, found: pd.Series) -> pd.Series:
