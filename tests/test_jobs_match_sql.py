@@ -55,6 +55,7 @@ PAIRS = [
     (quality.conform_requests, quality.CONFORMED_REQUESTS_SQL),
     (quality.mean_drift, quality.MEAN_DRIFT_SQL),
     (quality.quantile_comparison, quality.QUANTILE_COMPARISON_SQL),
+    (quality.request_intake_quality, quality.INTAKE_QUALITY_SQL),
     (quality.validate_training_table, quality.VALIDATION_REPORT_SQL),
     (quality.reconcile_defect_log, quality.RECONCILED_LOG_SQL),
     (modeling.split_population, modeling.POPULATION_SQL),
