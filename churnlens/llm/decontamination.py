@@ -179,8 +179,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least: float = LEAKED) ->
     hits = stored(seed_hits(table, known, sorted(sizes["size"]) or [SEED]), "seed-hits")
     size = F.octet_length("words") / 4
     seen = hits.groupBy("seed").agg((F.count("*") <= 1 + RARE * table.count()).alias("rare"))
+    # Stored, so that Spark knows its size: a small table is broadcast, a frequent seed of a large one is split.
+    weighed = stored(items.join(seen, "seed"), "weighed-items")
     # Seeds of one copy start the item at about the same word of the document.
-    starts = hits.join(items.join(seen, "seed"), "seed").groupBy(
+    starts = hits.join(weighed, "seed").groupBy(
         "file", "row", "item_id", "words", F.floor((F.col("at") - F.col("place")) / size).cast("int").alias("part")).agg(
         F.count("*").alias("shared"), F.max("rare").alias("rare"))
     starts = starts.where(F.col("rare") | (F.col("shared") >= seeds_kept(size, least)))
