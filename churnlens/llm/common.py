@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from churnlens.session import work_dir
 
 # Longest memory of already seen words a Python worker keeps; it starts anew beyond that.
-MEMO_LIMIT = 400_000
+MEMO_LIMIT = 100_000
 # Longer words are rare, or whole sentences of a script without spaces.
 MEMO_WORD = 40
 

@@ -94,6 +94,7 @@ def cut_documents(docs: DataFrame, vocabulary: str, window: int = WINDOW, end_id
         tokens = token_ids(vocabulary)
         for batch in batches:
             yield batch.map(lambda text: tokens.encode(text) + end)
+        tokens.words.clear()  # the worker may wait long for its next task
 
     whole = docs.withColumn("_ids", encode(text_or_empty())).drop("text", "start", "length", "ids", "doc_tokens")
     whole = whole.withColumn("doc_tokens", (F.octet_length("_ids") / 4).cast("long"))
