@@ -6,8 +6,9 @@ phrase that is frequent overall is then frequent in at least one shard.  Longer
 phrases are tried only where both of their shorter parts were frequent in the
 shard.  The phrases found in any shard are then counted exactly over all of it.
 
-Phrases travel as 64-bit hashes; each counted phrase also names one text that
-holds it, from which a last pass reads its words.
+Phrases travel as 64-bit hashes, sorted and packed by range; each counted
+phrase also names one text that holds it, from which a last pass reads its
+words.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from churnlens.llm.common import Memo, stored, text_or_empty
+from churnlens.llm.common import stored, text_or_empty
 from churnlens.llm.skew import FILTER_BITS, key_filter, look_up, passes
 from churnlens.llm.word_arrays import byte_class, hash_words, mixed, word_bounds
 from churnlens.operators.joins import join_small
@@ -37,6 +38,7 @@ STOPS = byte_class(b".,;:!?\n\v\f\r")
 SMALL = np.arange(256, dtype=np.uint8)
 SMALL[65:91] += 32  # A to Z
 AT_A_TIME = 4_000_000  # characters read together within a task
+PART_WORDS = 500_000  # words whose phrases are added up together, about
 
 
 def language_code(lang: str) -> np.uint64:
@@ -44,16 +46,16 @@ def language_code(lang: str) -> np.uint64:
 
 
 class Phrases:
-    """The phrases of several texts at once; words that a stop or the end of a text parts are not in one phrase."""
+    """The phrases of several texts of a language; words that a stop or the end of a text parts are not in one phrase."""
 
-    def __init__(self, batch: pd.DataFrame, codes: Memo):
-        texts = [text.encode() for text in batch["text"]]
+    def __init__(self, texts: pd.Series, lang: str):
+        texts = [text.encode() for text in texts]
         self.data = SMALL[np.frombuffer(b"\n".join(texts), np.uint8)]
         self.starts, self.ends = word_bounds(self.data, BETWEEN)
         text_ends = np.cumsum([len(text) + 1 for text in texts])
-        self.source = np.searchsorted(text_ends, self.starts, side="right")  # the text of each word
-        codes = np.array([codes[lang] for lang in batch["lang"]], np.uint64)
-        self.keys = {1: mixed(hash_words(self.data, self.starts, self.ends) ^ codes[self.source])}
+        words = np.diff(np.searchsorted(self.starts, text_ends), prepend=0)
+        self.source = np.repeat(np.arange(len(texts)), words)  # the text of each word
+        self.keys = {1: mixed(hash_words(self.data, self.starts, self.ends) ^ language_code(lang))}
         stops = np.cumsum(STOPS[self.data], dtype=np.int32)[self.starts]
         self.apart = stops[1:] != stops[:-1]
 
@@ -80,12 +82,35 @@ class Phrases:
 
 
 def portions(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame, Phrases]]:
-    """Successive texts of about ``AT_A_TIME`` characters together, with their phrases."""
-    codes = Memo(language_code)
+    """Texts of about ``AT_A_TIME`` characters of one language and shard, with their phrases."""
     for batch in batches:
-        upto = batch["text"].str.len().cumsum() // AT_A_TIME
-        for _, some in batch.groupby(upto, sort=False):
-            yield some, Phrases(some, codes)
+        for (lang, _), group in batch.groupby(["lang", "shard"], sort=False):
+            upto = group["text"].str.len().cumsum() // AT_A_TIME
+            for _, some in group.groupby(upto, sort=False):
+                yield some, Phrases(some["text"], lang)
+
+
+def run_starts(ordered: np.ndarray) -> np.ndarray:
+    """Index of the first of each run of equal values."""
+    new = np.ones(len(ordered), bool)
+    np.not_equal(ordered[1:], ordered[:-1], out=new[1:])
+    return np.flatnonzero(new)
+
+
+def blocks(parts: int, **columns: np.ndarray) -> pd.DataFrame:
+    """Cut columns of 64-bit numbers, sorted by ``keys``, into one row of bytes for each of ``parts`` ranges of keys.
+
+    A shuffle moves a few such rows much faster than a row for each key.
+    """
+    part = ((columns["keys"] >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
+    cuts = run_starts(part)
+    ends = np.append(cuts[1:], len(part))
+    return pd.DataFrame({"part": part[cuts].astype("i8")} | {
+        name: [values[start:end].tobytes() for start, end in zip(cuts, ends)] for name, values in columns.items()})
+
+
+def unpacked(column: pd.Series, kind: str) -> np.ndarray:
+    return np.frombuffer(b"".join(column), kind)
 
 
 def dealt(docs: DataFrame) -> DataFrame:
@@ -96,9 +121,9 @@ def dealt(docs: DataFrame) -> DataFrame:
                        F.xxhash64(name, row).alias("place"))
 
 
-def in_shard(keys: np.ndarray, shards: np.ndarray) -> np.ndarray:
+def in_shard(keys: np.ndarray, shard: int) -> np.ndarray:
     """Keys that differ between shards."""
-    return keys ^ (shards << np.uint64(62))
+    return keys ^ (np.uint64(shard) << np.uint64(62))
 
 
 def count_words(texts: DataFrame) -> DataFrame:
@@ -111,26 +136,34 @@ def count_words(texts: DataFrame) -> DataFrame:
     return texts.groupBy("lang", "shard").agg(F.sum(words("text")).alias("words"))
 
 
-def mine_shards(texts: DataFrame, size: int, shorter: Broadcast | None) -> DataFrame:
+def mine_shards(texts: DataFrame, size: int, shorter: Broadcast | None, parts: int) -> DataFrame:
     """``key`` and ``shard`` of the phrases of ``size`` words that reach their shard's support."""
 
     def mine(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for some, phrases in portions(batches):
-            shards = some["shard"].to_numpy("u8")[phrases.source]
+            shard, support = some["shard"].iloc[0], some["support"].iloc[0]
             found, first = phrases.of(size)
             if shorter is not None:
-                frequent = passes(shorter.value, in_shard(phrases.all(size - 1), shards[:max(len(shards) - size + 2, 0)]))
-                chosen = frequent[first] & frequent[first + 1]
-                found, first = found[chosen], first[chosen]
-            keys, at, n = np.unique(in_shard(found, shards[first]), return_index=True, return_counts=True)
-            source = phrases.source[first[at]]
-            yield pd.DataFrame({"key": keys.view("i8"), "n": n, "limit": some["support"].to_numpy()[source] * SHARDS + some["shard"].to_numpy()[source]})
-
-    found = texts.mapInPandas(mine, "key long, n long, limit long").groupBy("key").agg(F.sum("n").alias("n"), F.max("limit").alias("limit"))
-    return found.where(F.expr(f"n >= limit div {SHARDS}")).select("key", (F.col("limit") % SHARDS).alias("shard"))
-
-
-def count_phrases(texts: DataFrame, candidates: Broadcast, support: int) -> DataFrame:
+                frequent = passes(shorter.value, in_shard(phrases.all(size - 1), shard))
+                found = found[frequent[first] & frequent[first + 1]]
+            found = np.sort(in_shard(found, shard))
+            new = run_starts(found)
+            yield blocks(parts, keys=found[new], n=np.diff(new, append=len(found))).assign(shard=shard, support=support)
+
+    def frequent(group: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        _, shard, support = group
+        keys, n = unpacked(rows["keys"], "u8"), unpacked(rows["n"], "i8")
+        order = np.argsort(keys)
+        new = run_starts(keys[order])
+        enough = np.add.reduceat(n[order], new) >= support
+        return pd.DataFrame({"key": keys[order[new[enough]]].view("i8"), "shard": shard})
+
+    # Languages with the same support share groups; their keys differ.
+    found = texts.mapInPandas(mine, "part long, keys binary, n binary, shard int, support long")
+    return found.groupBy("part", "shard", "support").applyInPandas(frequent, "key long, shard int")
+
+
+def count_phrases(texts: DataFrame, candidates: Broadcast, support: int, parts: int) -> DataFrame:
     """``key``, number of occurrences ``n`` and one ``place`` of all words and candidate phrases that reach ``support``."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -139,11 +172,22 @@ def count_phrases(texts: DataFrame, candidates: Broadcast, support: int) -> Data
             chosen = [np.ones(len(found[0]), bool), *(passes(candidates.value, f) for f in found[1:])]
             found = np.concatenate([f[c] for f, c in zip(found, chosen)])
             first = np.concatenate([f[c] for f, c in zip(firsts, chosen)])
-            keys, at, n = np.unique(found, return_index=True, return_counts=True)
-            yield pd.DataFrame({"key": keys.view("i8"), "n": n, "place": some["place"].to_numpy()[phrases.source[first[at]]]})
+            order = np.argsort(found)
+            new = run_starts(found[order])
+            at = order[new]
+            yield blocks(parts, keys=found[at], n=np.diff(new, append=len(found)),
+                         places=some["place"].to_numpy("i8")[phrases.source[first[at]]])
+
+    def frequent(rows: pd.DataFrame) -> pd.DataFrame:
+        keys, n, places = unpacked(rows["keys"], "u8"), unpacked(rows["n"], "i8"), unpacked(rows["places"], "i8")
+        order = np.argsort(keys)
+        new = run_starts(keys[order])
+        counts = pd.DataFrame({"key": keys[order[new]].view("i8"), "n": np.add.reduceat(n[order], new),
+                               "place": np.minimum.reduceat(places[order], new)})
+        return counts[counts["n"] >= support]
 
-    return texts.mapInPandas(count, "key long, n long, place long").groupBy("key").agg(
-        F.sum("n").alias("n"), F.min("place").alias("place")).where(F.col("n") >= support)
+    found = texts.mapInPandas(count, "part long, keys binary, n binary, places binary")
+    return found.groupBy("part").applyInPandas(frequent, "key long, n long, place long")
 
 
 def read_phrases(texts: DataFrame, named: Broadcast) -> DataFrame:
@@ -155,7 +199,7 @@ def read_phrases(texts: DataFrame, named: Broadcast) -> DataFrame:
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for some, phrases in portions(batches):
-            places, langs, rows = some["place"].to_numpy(), some["lang"].to_numpy(), []
+            places, lang, rows = some["place"].to_numpy(), some["lang"].iloc[0], []
             for size in range(2, LONGEST + 1):
                 found, first = phrases.of(size)
                 tags = found ^ places.view("u8")[phrases.source[first]]
@@ -167,7 +211,7 @@ def read_phrases(texts: DataFrame, named: Broadcast) -> DataFrame:
                         return int(phrases.all(length)[at + start].view("i8"))
 
                     source = phrases.source[at]
-                    rows.append((key(0, size), places[source], langs[source], phrases.text(at, size),
+                    rows.append((key(0, size), places[source], lang, phrases.text(at, size),
                                  [(cut, key(0, cut), key(cut, size - cut)) for cut in range(1, size)],
                                  [key(i, n) for n in range(2, size) for i in range(size - n + 1)]))
             yield pd.DataFrame(rows, columns=["key", "place", "lang", "phrase", "cuts", "inner"])
@@ -209,13 +253,15 @@ def mine_phrases(docs: DataFrame, top: int, support: int = SUPPORT) -> DataFrame
     shares = words.withColumn("total", F.greatest(F.sum("words").over(whole), F.lit(1))).select(
         "lang", "shard", share.alias("support"))
     supported = join_small(texts, shares, ["lang", "shard"])
+    most, total = words.agg(F.max("words"), F.sum("words")).first()
+    mined_parts, counted_parts = (1 + (n or 0) // PART_WORDS for n in (most, total))
     shorter, candidates = None, None
     for size in range(2, LONGEST + 1):
-        found = stored(mine_shards(supported, size, shorter), "frequent")
+        found = stored(mine_shards(supported, size, shorter, mined_parts), "frequent")
         shorter = key_filter(found)
         phrases = found.select(F.expr("key ^ shiftleft(cast(shard as bigint), 62)").alias("key"))
         candidates = phrases if candidates is None else candidates.union(phrases)
-    counts = stored(count_phrases(texts, key_filter(candidates), support), "counts")
+    counts = stored(count_phrases(texts, key_filter(candidates), support, counted_parts), "counts")
 
     # Two bits per phrase, as every occurrence is tested.
     tag = F.col("key").bitwiseXOR(F.col("place"))
