@@ -153,6 +153,10 @@ def _lit(v) -> str:
     return repr(float(v))
 
 
+# Each category becomes a column of the model's input.
+MOST_CATEGORIES = 5000
+
+
 @dataclass
 class Encoding:
     """Fitted preprocessing: the SQL projection and the lineage of every encoded column."""
@@ -183,13 +187,18 @@ class Encoding:
         return [SQLTransformer(statement=stmt), VectorAssembler(inputCols=enc_cols, outputCol="features")]
 
 
-def fit_encoding(train: DataFrame, num: Sequence[str], cat: Sequence[str]) -> Encoding:
+def fit_encoding(train: DataFrame, num: Sequence[str], cat: Sequence[str],
+                 most: int = MOST_CATEGORIES) -> Encoding:
+    """Learn fill values, scales and categories; more than ``most`` categories in total are an error."""
     stats = {r["feature"]: r for r in fit_impute_scale(train, num).collect()} if num else {}
     numeric = [(c, stats[c]["median"] if stats[c]["median"] is not None else 0.0, stats[c]["mean"] or 0.0,
                 stats[c]["scale"]) for c in num]
     cats: dict[str, list[str]] = {c: [] for c in cat}
     if cat:
-        for r in one_hot_categories(train, cat).orderBy("feature", "index").collect():
+        found = one_hot_categories(train, cat).limit(most + 1).collect()
+        if len(found) > most:
+            raise ValueError(f"over {most} categories in {', '.join(cat)}: group rare values or leave a column out")
+        for r in sorted(found, key=lambda r: (r["feature"], r["index"])):
             cats[r["feature"]].append(r["category"])
     return Encoding(numeric, [(c, cats[c]) for c in cat])
 

@@ -2,13 +2,13 @@
 
 Every random choice is a hash draw of the employee and course (see
 ``churnlens.functions.hashing``), so a history is repeatable whatever the
-partitioning.  Candidate courses per employee are bounded by the pool size,
-so ranking them inside an employee is a small window per key.
+partitioning.  The courses open to an employee are few, so they are ordered
+as an array in the employee's own row.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnlens.functions.hashing import uniform
@@ -35,25 +35,16 @@ def _int_between(lo: int, hi: int, draw: Column) -> Column:
     return (F.lit(lo) + F.floor(F.lit(hi - lo + 1) * draw)).cast("int")
 
 
-def course_candidates(employees: DataFrame, catalog: DataFrame, key: str = "EmployeeNumber") -> DataFrame:
-    """Every course of an employee's role pool plus the shared pool, ranked by a hash draw.
-
-    Adds ``pool_rank`` (1 = first drawn) and ``pool_size``.
-    """
-    roles = (catalog.where(F.col("pool") != SHARED_POOL)
-             .select(F.col("job_role").alias("JobRole"), F.col("job_role").alias("_role")).distinct())
-    staged = join_small(employees, roles, ["JobRole"], how="left")
-    pool_role = F.coalesce(F.col("_role"), F.lit(DEFAULT_ROLE))
-    staged = staged.withColumn("_pool_key", F.explode(F.array(pool_role, F.lit(f"__{SHARED_POOL}__")))).drop("_role")
-    courses = catalog.select(
-        F.when(F.col("pool") == SHARED_POOL, F.lit(f"__{SHARED_POOL}__")).otherwise(F.col("job_role")).alias("_pool_key"),
-        "course_name", "course_category", "pool", F.col("difficulty").alias("course_difficulty"))
-    cands = join_small(staged, courses, ["_pool_key"]).drop("_pool_key")
-    draw = uniform("course_pick", F.concat_ws("|", F.col(key).cast("string"), F.col("course_name")))
-    per_employee = Window.partitionBy(key)
-    ranked = cands.withColumn("_u", draw).withColumn(
-        "pool_rank", F.row_number().over(per_employee.orderBy("_u", "course_name")))
-    return ranked.withColumn("pool_size", F.count(F.lit(1)).over(per_employee)).drop("_u")
+def course_pools(employees: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Add ``_pool``: the courses of an employee's role, or of the default role, and the shared ones."""
+    course = F.struct("course_name", "course_category", "pool", F.col("difficulty").alias("course_difficulty"))
+    shared = F.col("pool") == SHARED_POOL
+    # One array per role; the catalogue is small beside the employees.
+    by_role = catalog.where(~shared).groupBy(F.col("job_role").alias("JobRole")).agg(F.collect_list(course).alias("_own"))
+    every = catalog.agg(F.collect_list(F.when(shared, course)).alias("_shared"),
+                        F.collect_list(F.when(~shared & (F.col("job_role") == DEFAULT_ROLE), course)).alias("_default"))
+    staged = join_small(employees, by_role, ["JobRole"], how="left").crossJoin(F.broadcast(every))
+    return staged.withColumn("_pool", F.concat(F.coalesce("_own", "_default"), "_shared")).drop("_own", "_default", "_shared")
 
 
 def expand_courses(employees: DataFrame, catalog: DataFrame, count: str = "TrainingTimesLastYear",
@@ -62,17 +53,21 @@ def expand_courses(employees: DataFrame, catalog: DataFrame, count: str = "Train
 
     Without replacement while the pools are large enough (the first ``count``
     by hash rank); otherwise each record draws a course from the pool with
-    replacement.  Adds ``record_no`` (1..count) per employee.
+    replacement.  Adds ``record_no`` (1..count) per employee.  Each employee's
+    pool is ordered within its own row, so that no candidate is shuffled.
     """
-    emp = employees.where(F.col(count) > 0)
-    cands = course_candidates(emp.select(key, "JobRole"), catalog, key)
-    sizes = cands.groupBy(key).agg(F.max("pool_size").alias("pool_size"))
-    slots = emp.join(sizes, key).withColumn("record_no", F.explode(F.sequence(F.lit(1), F.col(count))))
+    def drawn(course: Column) -> Column:
+        pick = uniform("course_pick", F.concat_ws("|", F.col(key).cast("string"), course["course_name"]))
+        return F.struct(pick.alias("draw"), course["course_name"].alias("course_name"), course.alias("course"))
+
+    emp = course_pools(employees.where(F.col(count) > 0), catalog).where(F.size("_pool") > 0)
+    ordered = emp.withColumn("_pool", F.sort_array(F.transform("_pool", drawn)))
+    slots = ordered.withColumn("record_no", F.explode(F.sequence(F.lit(1), F.col(count))))
     repeat = uniform("course_repeat", F.concat_ws("|", F.col(key).cast("string"), F.col("record_no").cast("string")))
-    slots = slots.withColumn("pool_rank", F.when(F.col(count) <= F.col("pool_size"), F.col("record_no"))
-                             .otherwise((F.lit(1) + F.floor(F.col("pool_size") * repeat)).cast("int")))
-    picked = slots.drop("pool_size").join(cands.drop("JobRole", "pool_size"), [key, "pool_rank"])
-    return picked.drop("pool_rank")
+    rank = F.when(F.col(count) <= F.size("_pool"), F.col("record_no")).otherwise(
+        (F.lit(1) + F.floor(F.size("_pool") * repeat)).cast("int"))
+    picked = slots.withColumn("_pool", F.element_at("_pool", rank)["course"])
+    return picked.select(*employees.columns, "record_no", "_pool.*")
 
 
 def course_attributes(records: DataFrame, as_of: str = "2025-01-01", key: str = "EmployeeNumber",

@@ -7,13 +7,17 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from churnlens.sources.reports import write_report_json
 
 
+# Distinct values that a report spells out per column.
+LISTED_VALUES = 1000
+
+
 @dataclass(frozen=True)
 class Check:
     name: str
@@ -53,18 +57,39 @@ def _aggs(i: int, c: Check) -> list[Column]:
                            F.lit(", max="), F.coalesce(F.max(x).cast("string"), F.lit("null")))
         return [(F.count_if(~ok) == 0).alias(f"_p{i}"), details.alias(f"_d{i}")]
     ok = F.coalesce(x.isin(*c.allowed), F.lit(False))
-    details = F.array_join(F.sort_array(F.collect_set(x)), ", ")
-    return [(F.count_if(~ok) == 0).alias(f"_p{i}"), details.alias(f"_d{i}")]
+    return [(F.count_if(~ok) == 0).alias(f"_p{i}"), F.lit(None).cast("string").alias(f"_d{i}")]
+
+
+def found_values(df: DataFrame, columns: Sequence[str], listed: int = LISTED_VALUES) -> DataFrame:
+    """Per column, ``found``: its distinct values in order; beyond ``listed`` of them, how many more there are."""
+    cells = df.select(F.inline(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("string").alias("value"))
+                                         for c in columns])))
+    values = cells.where(F.col("value").isNotNull()).distinct()
+    first = values.withColumn("_n", F.row_number().over(Window.partitionBy("column").orderBy("value")))
+    lists = first.where(F.col("_n") <= listed).groupBy("column").agg(F.sort_array(F.collect_list("value")).alias("values"))
+    sizes = values.groupBy("column").agg(F.count(F.lit(1)).alias("n"))
+    more = F.when(F.col("n") > listed, F.concat(F.lit(" and "), F.col("n") - listed, F.lit(" more"))).otherwise("")
+    return lists.join(sizes, "column").select("column", F.concat(F.array_join("values", ", "), more).alias("found"))
 
 
 def validate(df: DataFrame, checks: Sequence[Check]) -> DataFrame:
-    """One row per check ``(check, column, passed, details)`` from a single aggregate."""
+    """One row per check: ``check``, ``column``, ``passed`` and ``details``.
+
+    All checks share one aggregate; the values that set checks list come from
+    a second pass over their columns.
+    """
     aggs = [a for i, c in enumerate(checks) for a in _aggs(i, c)]
-    row = df.agg(*aggs)
-    return row.select(F.inline(F.array(*[
+    results = df.agg(*aggs).select(F.inline(F.array(*[
         F.struct(F.lit(c.name).alias("check"), F.lit(c.column).alias("column"),
-                 F.col(f"_p{i}").alias("passed"), F.col(f"_d{i}").alias("details"))
+                 F.col(f"_p{i}").alias("passed"), F.col(f"_d{i}").alias("details"), F.lit(c.kind).alias("_kind"))
         for i, c in enumerate(checks)])))
+    listed = sorted({c.column for c in checks if c.kind == "in_set"})
+    if not listed:
+        return results.drop("_kind")
+    # One row per checked column.
+    results = results.join(F.broadcast(found_values(df, listed)), "column", "left")
+    details = F.when(F.col("_kind") == "in_set", F.coalesce("found", F.lit(""))).otherwise(F.col("details"))
+    return results.select("check", "column", "passed", details.alias("details"))
 
 
 class ValidationFailed(RuntimeError):
@@ -100,7 +125,7 @@ def reconcile_log(checked: DataFrame, log: DataFrame, key: str = "EmployeeNumber
     unpivoted, so the checked table is read once.
     """
     types = {f.name: f.dataType for f in checked.schema.fields}
-    cols = [r["column"] for r in log.select("column").distinct().collect() if r["column"] in types]
+    cols = [r["column"] for r in log.where(F.col("column").isin(*types)).select("column").distinct().collect()]
     rows_per_key = checked.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
     entries = log.select(key, "column", "issue_type", "original_value").distinct()
     pieces = []
