@@ -56,22 +56,31 @@ def _global_stat(df: DataFrame, expr: Column, name: str) -> DataFrame:
     return df.crossJoin(F.broadcast(df.agg(expr.alias(name))))
 
 
-def _with_median(df: DataFrame, value: Column, name: str) -> DataFrame:
-    """Attach the exact median of all rows to every row."""
-    return df.crossJoin(F.broadcast(exact_quantiles(df, {name: value}, [0.5]).select(F.col(name)[0].alias(name))))
+def with_medians(df: DataFrame, values: Mapping[str, Column]) -> DataFrame:
+    """Attach the exact median of each value over all rows to every row; all come from one pass."""
+    medians = exact_quantiles(df, values, [0.5]).select(*[F.col(name)[0].alias(name) for name in values])
+    return df.crossJoin(F.broadcast(medians))
 
 
-def _with_group_median(df: DataFrame, col: str, by: str, name: str) -> DataFrame:
-    """Attach the exact median of the row's group; null without a group or without values there."""
+def within(col: str, lo: float, hi: float) -> Column:
+    """The value as a double, null outside [lo, hi]."""
+    return F.when(F.col(col).between(lo, hi), F.col(col).cast("double"))
+
+
+def _group_medians(df: DataFrame, col: str, by: str, name: str) -> DataFrame:
+    """The exact median of each group; null without values there."""
     groups = exact_quantiles(df.where(F.col(by).isNotNull()), {name: F.col(col)}, [0.5], [by])
-    return join_small(df, groups.select(by, F.col(name)[0].alias(name)), [by], "left")
+    return groups.select(by, F.col(name)[0].alias(name))
 
 
-def repair_range(df: DataFrame, col: str, lo: float, hi: float, out: str) -> DataFrame:
-    """Null values outside [lo, hi], then fill every null with the median of the rest."""
-    valid = F.when(F.col(col).between(lo, hi), F.col(col).cast("double"))
-    staged = _with_median(df, valid, "_m")
-    return staged.withColumn(out, F.coalesce(valid, F.col("_m"))).drop("_m")
+def repair_range(df: DataFrame, col: str, lo: float, hi: float, out: str, median: str | None = None) -> DataFrame:
+    """Null values outside [lo, hi], then fill every null with the median of the rest.
+
+    ``median`` names a column that already holds that median; it is dropped.
+    """
+    valid = within(col, lo, hi)
+    staged = df if median else with_medians(df, {"_m": valid})
+    return staged.withColumn(out, F.coalesce(valid, F.col(median or "_m"))).drop(median or "_m")
 
 
 def cap_by_column(c, other, offset: float = 16) -> Column:
@@ -83,32 +92,35 @@ def cap_by_column(c, other, offset: float = 16) -> Column:
 
 
 def repair_units(df: DataFrame, col: str, by: str, out: str, factor: float = 6.0,
-                 periods: float = 12.0, lo: float = 0.3, hi: float = 3.0) -> DataFrame:
+                 periods: float = 12.0, lo: float = 0.3, hi: float = 3.0, median: str | None = None) -> DataFrame:
     """Repair values that are annual figures or extreme outliers against a group median.
 
     With ``m`` the group median before any repair (the global median when the
     group is null or has no values): a value above ``factor*m`` becomes
     ``v/periods`` when that lies in ``[lo*m, hi*m]``, else ``hi*m``.
+    ``median`` names a column that already holds the global median; it is dropped.
     """
-    staged = _with_group_median(_with_median(df, F.col(col), "_all"), col, by, "_gm")
-    m = F.coalesce(F.col("_gm"), F.col("_all"))
+    groups = _group_medians(df, col, by, "_gm")
+    staged = df if median else with_medians(df, {"_all": F.col(col)})
+    staged = join_small(staged, groups, [by], "left")
+    m = F.coalesce(F.col("_gm"), F.col(median or "_all"))
     v = F.col(col).cast("double")
     per = v / F.lit(periods)
     fixed = F.when(v > F.lit(factor) * m,
                    F.when(per.between(F.lit(lo) * m, F.lit(hi) * m), per).otherwise(F.lit(hi) * m)
                    ).otherwise(v)
-    return staged.withColumn(out, fixed).drop("_gm", "_all")
+    return staged.withColumn(out, fixed).drop("_gm", median or "_all")
 
 
-def impute_median(df: DataFrame, col: str, out: str) -> DataFrame:
-    """Fill nulls with the global median."""
-    staged = _with_median(df, F.col(col), "_m")
-    return staged.withColumn(out, F.coalesce(F.col(col).cast("double"), F.col("_m"))).drop("_m")
+def impute_median(df: DataFrame, col: str, out: str, median: str | None = None) -> DataFrame:
+    """Fill nulls with the global median, which the column ``median`` may already hold; it is dropped."""
+    staged = df if median else with_medians(df, {"_m": F.col(col)})
+    return staged.withColumn(out, F.coalesce(F.col(col).cast("double"), F.col(median or "_m"))).drop(median or "_m")
 
 
 def impute_group_median(df: DataFrame, col: str, by: str, out: str) -> DataFrame:
     """Fill nulls with the median of the row's group; an all-null group stays null."""
-    staged = _with_group_median(df, col, by, "_gm")
+    staged = join_small(df, _group_medians(df, col, by, "_gm"), [by], "left")
     return staged.withColumn(out, F.coalesce(F.col(col).cast("double"), F.col("_gm"))).drop("_gm")
 
 
@@ -164,11 +176,13 @@ def clean_employees(df: DataFrame, key: str = "EmployeeNumber") -> DataFrame:
     })
     # Written once: each statistic below then reads only its own columns of the stored rows.
     df = stored(df, "first_copies")
-    df = repair_range(df, "Age", 16, 80, "_age").drop("Age").withColumnRenamed("_age", "Age")
+    df = with_medians(df, {"_age_median": within("Age", 16, 80), "_income_median": F.col("MonthlyIncome"),
+                           "_distance_median": F.col("DistanceFromHome")})
+    df = repair_range(df, "Age", 16, 80, "_age", median="_age_median").drop("Age").withColumnRenamed("_age", "Age")
     df = df.withColumn("YearsAtCompany", cap_by_column("YearsAtCompany", "Age", 16))
-    df = repair_units(df, "MonthlyIncome", "JobLevel", "_inc")
+    df = repair_units(df, "MonthlyIncome", "JobLevel", "_inc", median="_income_median")
     df = df.drop("MonthlyIncome").withColumnRenamed("_inc", "MonthlyIncome")
-    df = impute_median(df, "DistanceFromHome", "_dist").drop("DistanceFromHome") \
+    df = impute_median(df, "DistanceFromHome", "_dist", median="_distance_median").drop("DistanceFromHome") \
         .withColumnRenamed("_dist", "DistanceFromHome")
     df = impute_group_median(df, "MonthlyIncome", "JobLevel", "_inc")
     df = df.drop("MonthlyIncome").withColumnRenamed("_inc", "MonthlyIncome")
