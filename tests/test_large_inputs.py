@@ -1,6 +1,17 @@
 """Work that must not multiply with the number of files, fields or rows."""
 
 from churnlens.operators import scoring as sc
+from churnlens.sources.tables import stream_table
+
+
+def test_small_files_share_a_micro_batch(spark, tmp_path):
+    spark.range(30).repartition(3).write.parquet(f"{tmp_path}/numbers.parquet")
+    sizes = []
+    query = (stream_table(spark, str(tmp_path), "numbers").writeStream.trigger(availableNow=True)
+             .option("checkpointLocation", f"{tmp_path}/progress")
+             .foreachBatch(lambda batch, _: sizes.append(batch.count())).start())
+    query.awaitTermination()
+    assert sizes == [30]
 
 
 def test_each_field_of_a_request_is_read_once(spark):
