@@ -1,6 +1,7 @@
 """Work that must not multiply with the number of files, fields or rows."""
 
 from churnlens.operators import scoring as sc
+from churnlens.operators.treeshap import shap_function
 from churnlens.sources.tables import stream_table
 
 
@@ -25,3 +26,29 @@ def test_each_field_of_a_request_is_read_once(spark):
     got = [(r["Age"], r["reasons"]) for r in checked.orderBy("request_id").collect()]
     assert got == [(41, [])] + [(None, ["type:Age"])] * 3 + [(None, ["missing:Age"])] * 2 + \
         [(None, ["unparseable"])] * 3 + [(None, ["type:Age"])]
+
+
+def test_shapley_recursion_visits_each_node_once():
+    import numpy as np
+
+    class Counted(list):
+        reads = 0
+
+        def __getitem__(self, i):
+            Counted.reads += 1
+            return super().__getitem__(i)
+
+    # A full tree of depth 6 that splits on another feature at each level.
+    inner, size = 63, 127
+    tree = {"left": [2 * i + 1 if i < inner else -1 for i in range(size)],
+            "right": [2 * i + 2 if i < inner else -1 for i in range(size)],
+            "feature": [(i + 1).bit_length() - 1 for i in range(size)], "threshold": [0.0] * size,
+            "cover": [64.0 / 2 ** ((i + 1).bit_length() - 1) for i in range(size)],
+            "value": Counted([i / size for i in range(size)])}
+    x = np.random.default_rng(3).normal(size=(20, 6))
+    phi, expected = shap_function()(tree, x)
+    node = np.zeros(20, int)
+    for level in range(6):
+        node = 2 * node + np.where(x[:, level] <= 0, 1, 2)
+    assert np.allclose(phi.sum(axis=1) + expected, node / size, atol=1e-12)
+    assert Counted.reads == 2 * 64  # each leaf once for the rows and once for the expected value
