@@ -1,5 +1,8 @@
 """Work that must not multiply with the number of files, fields or rows."""
 
+from pyspark.sql import functions as F
+
+from churnlens.operators import modeling as mdl
 from churnlens.operators import scoring as sc
 from churnlens.operators.treeshap import shap_function
 from churnlens.sources.tables import stream_table
@@ -28,6 +31,14 @@ def test_each_field_of_a_request_is_read_once(spark):
         [(None, ["unparseable"])] * 3 + [(None, ["type:Age"])]
 
 
+def test_rows_of_a_tree_task_are_bounded(spark):
+    rows = spark.range(250_000, numPartitions=1)
+    spread = mdl.spread_for_trees(rows, 370)
+    most = spread.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+    assert most <= 1.1 * mdl.TREE_CELLS / 370
+    assert spread.count() == 250_000
+
+
 def test_shapley_recursion_visits_each_node_once():
     import numpy as np
 
