@@ -1,6 +1,7 @@
-"""Exact token counts of byte-pair vocabularies, without building token ids.
+"""Exact token counts of byte-pair vocabularies.
 
-A word starts as one symbol per character.  Adjacent pairs wait in a heap
+Short pieces of text are counted by the tokenizer library.  Longer ones are
+merged here, without building token ids: a word starts as one symbol per character.  Adjacent pairs wait in a heap
 ordered by merge rank; each merge joins two neighbours of a linked list, so a
 word's token count is its number of symbols minus its number of merges.
 """
@@ -18,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from churnlens.llm.common import Memo, text_or_empty
+from churnlens.llm.common import MEMO_WORD, Memo, text_or_empty
 
 
 def merged_length(symbols: list[str], ranks: dict[tuple[str, str], int]) -> int:
@@ -44,6 +45,10 @@ def merged_length(symbols: list[str], ranks: dict[tuple[str, str], int]) -> int:
     return size - merges
 
 
+# Working out a rare word takes far longer than looking it up, so more words are kept here than elsewhere.
+SEEN = 400_000
+
+
 class TokenCounter:
     """Token counts under one vocabulary file; repeated pieces of text are looked up."""
 
@@ -51,6 +56,8 @@ class TokenCounter:
         with open(path, encoding="utf-8") as file:
             spec = json.load(file)
         model, self.library = spec["model"], Tokenizer.from_file(path)
+        self.library.no_padding()
+        self.library.no_truncation()
         pairs = (tuple(m if isinstance(m, list) else m.split(" ")) for m in model["merges"])
         self.ranks = {pair: rank for rank, pair in enumerate(pairs)}
         self.word_end = model.get("end_of_word_suffix") or ""
@@ -59,7 +66,7 @@ class TokenCounter:
         # Where white space never becomes part of a token, a text splits at its spaces.
         words = [w for w, _ in self.library.pre_tokenizer.pre_tokenize_str("a b")]
         self.separate = words == ["a", "b"]
-        self.words, self.pieces = Memo(self._word), Memo(self._piece)
+        self.words, self.pieces = Memo(self._word, SEEN), Memo(self._piece, SEEN)
 
     def _word(self, word: str) -> int:
         return merged_length([*word[:-1], word[-1] + self.word_end], self.ranks)
@@ -72,6 +79,8 @@ class TokenCounter:
     def _piece(self, piece: str) -> int:
         if not piece:
             return 0
+        if len(piece) <= MEMO_WORD:  # the library is faster on short pieces, and slow on very long words
+            return len(self.library.encode(piece, add_special_tokens=False))
         if not self.special:
             return self._plain(piece)
         parts = self.special.split(piece)

@@ -289,3 +289,15 @@ def test_packing_encodes_long_white_space():
     library, own = Tokenizer.from_file(path), packing.TokenIds(path)
     for text in (" " * 2_000_000, "a" + "\n" * 1_000_000 + "b", "x " + " " * 20_000 + "word" + "\t" * 15_000 + " y"):
         assert np.frombuffer(own.encode(text), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
+
+
+def test_short_words_are_left_to_the_library(monkeypatch):
+    from churnlens.llm import token_counts
+
+    def merge(*_):
+        raise AssertionError("merged in Python")
+
+    monkeypatch.setattr(token_counts, "merged_length", merge)
+    tokens = token_counts.TokenCounter(f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json")
+    text = "Some made-up wordlings, unseen  before; and 12345!"
+    assert tokens.count(text) == len(tokens.library.encode(text, add_special_tokens=False))
