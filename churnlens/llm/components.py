@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from churnlens.operators.joins import join_large
 from churnlens.session import checkpointed
 
 
@@ -16,7 +17,7 @@ def _star(links: DataFrame, small: bool) -> DataFrame:
     """
     both = links if small else links.union(links.select("b", "a"))
     least = both.groupBy("a").agg(F.min("b").alias("m")).withColumn("m", F.least("a", "m"))
-    joined = both.join(least, "a")
+    joined = join_large(both, least, "a")
     if small:
         moved = joined.select(F.col("b").alias("a"), F.col("m").alias("b")).union(least.select("a", F.col("m").alias("b")))
     else:

@@ -21,6 +21,7 @@ from xxhash import xxh64_intdigest
 
 from churnlens.llm.common import text_or_empty
 from churnlens.llm.components import connected_components
+from churnlens.operators.joins import join_large
 from churnlens.session import checkpointed
 
 BITS = 64
@@ -116,7 +117,7 @@ def similar_fingerprints(prints: DataFrame, distance: int) -> DataFrame:
                      for i, m in enumerate(masks)])
     index = prints.select("fingerprint", F.inline(keys))
     sizes = index.groupBy("part", "key").agg(F.count("*").alias("size"))
-    index = checkpointed(index.join(sizes, ["part", "key"]))
+    index = checkpointed(join_large(index, sizes, ["part", "key"]))
 
     probes = None
     for i, (bits, near) in enumerate(plan):
@@ -126,7 +127,7 @@ def similar_fingerprints(prints: DataFrame, distance: int) -> DataFrame:
         own = own.select("part", F.col("key").bitwiseXOR(F.col("flip")).alias("key"), F.col("fingerprint").alias("a"))
         probes = own if probes is None else probes.union(own)
     other = index.select("part", "key", F.col("fingerprint").alias("b"))
-    pairs = probes.join(other, ["part", "key"]).where(
+    pairs = join_large(probes, other, ["part", "key"]).where(
         (F.col("a") != F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= distance)).select("a", "b")
 
     # Two fingerprints within an even distance have a midpoint at half of it from both.  All that
@@ -162,9 +163,9 @@ def near_duplicates(table: DataFrame, distance: int) -> DataFrame:
     prints = checkpointed(rows.groupBy("fingerprint").agg(F.min("_place").alias("_first")))
     links = similar_fingerprints(prints.select("fingerprint"), distance)
     roots = connected_components(links).withColumnRenamed("node", "fingerprint")
-    grouped = prints.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
+    grouped = join_large(prints, roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
     firsts = grouped.groupBy("root").agg(F.min("_first").alias("_leader"))
-    leaders = grouped.select("fingerprint", "root").join(firsts, "root").select("fingerprint", "_leader")
-    return rows.join(leaders, "fingerprint").select(
+    leaders = join_large(grouped.select("fingerprint", "root"), firsts, "root").select("fingerprint", "_leader")
+    return join_large(rows, leaders, "fingerprint").select(
         *[c for c in table.columns if c not in ("component_id", "is_first")],
         F.col("_leader.doc_id").alias("component_id"), (F.col("_place") == F.col("_leader")).alias("is_first"))

@@ -10,10 +10,11 @@ import pytest
 from tokenizers import Tokenizer
 
 from churnlens.llm import (
-    decontamination, html_text, language_id, line_quality, packing, quality_rules, repeats, simhash, token_counts, toxicity,
+    components, decontamination, html_text, language_id, line_quality, packing, quality_rules, repeats, simhash, token_counts, toxicity,
 )
 from churnlens.llm.common import stored
 from churnlens.llm.components import connected_components
+from churnlens.session import checkpointed
 
 RANDOM = random.Random(3)
 SYLLABLES = "an the er ion st re hou ble wh ti ed ing".split()
@@ -146,6 +147,26 @@ def test_near_duplicate_groups_equal_all_pairs(spark):
     assert sum(r["is_first"] for r in result) == len(set(expected.values()))
 
 
+def test_near_duplicate_search_gathers_no_table_on_the_driver(spark, monkeypatch):
+    plans = []
+
+    def watched(df):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return checkpointed(df)
+
+    monkeypatch.setattr(simhash, "checkpointed", watched)
+    monkeypatch.setattr(components, "checkpointed", watched)
+    numbers = random.Random(5)
+    base = numbers.getrandbits(64)
+    prints = [base ^ (1 << i) for i in range(60)] + [numbers.getrandbits(64) for _ in range(40)]
+    table = stored(spark.createDataFrame([(i, simhash.signed(p)) for i, p in enumerate(prints)], "doc_id long, fingerprint long"), "prints")
+    result = simhash.near_duplicates(table, 2)
+    plans.append(result._jdf.queryExecution().executedPlan().toString())
+    assert any("SortMergeJoin" in plan for plan in plans)
+    assert not any("BroadcastExchange" in plan for plan in plans)
+    assert len({r["component_id"] for r in result.collect()}) == 41
+
+
 def test_components_of_a_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(60)] + [(100, 101)], "a long, b long")
     roots = {r["node"]: r["root"] for r in connected_components(links).collect()}
