@@ -7,6 +7,7 @@ import pytest
 from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression
 from pyspark.ml.linalg import Vectors
 
+from churnlens.operators import logistic_grid
 from churnlens.operators import modeling as mdl
 from churnlens.operators.evaluate import roc_auc
 from churnlens.operators.logistic_grid import fit_penalties
@@ -84,3 +85,20 @@ def test_contributions_of_the_tuned_model_add_up(spark, data_root):
     assert 5 <= len(ranks) <= 8
     for found in ranks.values():
         assert sorted(found) == sorted(found, key=lambda pair: pair[1]) and len(found) == 8
+
+
+def test_penalties_start_from_one_fitted_model(spark, monkeypatch):
+    numbers = np.random.default_rng(8)
+    x = numbers.normal(size=(3000, 2))
+    label = numbers.random(3000) < 1 / (1 + np.exp(1 - 2 * x[:, 0]))
+    rows = spark.createDataFrame([(0, int(y), 1.0, Vectors.dense(v)) for y, v in zip(label, x.tolist())],
+                                 ["fold", "label", "weight", "features"])
+    fitted, sums = [], logistic_grid.grid_sums
+    monkeypatch.setattr(logistic_grid, "grid_sums", lambda rows, trial: fitted.append(len(trial)) or sums(rows, trial))
+    penalties = [1.0, 2.0, 5.0, 10.0, 20.0, 50.0, 100.0, 0.5]
+    found = logistic_grid.fit_penalties(rows, {0: 2}, penalties)[0]
+    assert sum(fitted) <= 3 * len(penalties)
+    ones = np.column_stack([x, np.ones(len(x))])
+    for penalty, beta in zip(penalties, found):
+        gradient = ones.T @ (1 / (1 + np.exp(-ones @ beta)) - label) + np.append(beta[:2] / penalty, 0)
+        assert np.abs(gradient).max() < 0.01
