@@ -102,3 +102,8 @@ def test_penalties_start_from_one_fitted_model(spark, monkeypatch):
     for penalty, beta in zip(penalties, found):
         gradient = ones.T @ (1 / (1 + np.exp(-ones @ beta)) - label) + np.append(beta[:2] / penalty, 0)
         assert np.abs(gradient).max() < 0.01
+
+
+def test_boosting_keeps_no_node_ids():
+    assert not mdl.make_classifier("boosted").getCacheNodeIds()
+    assert mdl.make_classifier("forest").getCacheNodeIds()
