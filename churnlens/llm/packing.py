@@ -11,27 +11,28 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Iterator
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from churnlens.llm.common import Memo, stored, text_or_empty
+from churnlens.llm.common import stored, text_or_empty
 
 WINDOW = 2048
 CLASS_WIDTH = 8  # lengths are planned in steps of this many tokens
 END_ID = 1
-REMEMBERED = 100_000  # words whose ids a worker keeps
+PART = 1_000_000  # bytes of text whose repeated words are encoded once; bounds a worker's memory
 
 # How the byte-level vocabulary splits a text into words.
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# A space that lies inside or ends a longer run of white space.
-WHITE_RUN = re.compile(r"\s (?:\s|\Z)")
+# Bytes that are white space or may begin it; a space before any other byte starts a new word.
+MAYBE_WHITE = np.isin(np.arange(256), [*range(9, 14), 32, 0xC2, 0xE1, 0xE2, 0xE3])
 
 # White space so long that the pattern above would give up.
 LONG_RUN = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
@@ -54,26 +55,71 @@ class TokenIds:
         byte = _byte_of_character()
         ranks = {bytes(byte[c] for c in token): i for token, i in spec["model"]["vocab"].items() if token not in special}
         self.special = tuple(special)
+        self.sizes = np.zeros(1 + max([*ranks.values(), *special.values()]), np.int64)
+        self.sizes[list(ranks.values())] = [len(token) for token in ranks]
         self.library = tiktoken.Encoding("byte_level", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens=special)
-        self.words = Memo(lambda word: self._encode(" " + word), REMEMBERED)
 
-    def _encode(self, text: str) -> bytes:
+    def _encode(self, text: str, special: frozenset[str]) -> np.ndarray:
         ids, done = [], 0
         for run in LONG_RUN.finditer(text):
             # The last character of a run can belong to the next word; the others are one piece.
             end = run.end() - (run.end() < len(text))
-            ids += self.library.encode(text[done:run.start()], allowed_special="all")
-            ids += self.library._encode_single_piece(text[run.start():end])
+            ids.append(self._short_runs(text[done:run.start()], special))
+            ids.append(self.library._encode_single_piece(text[run.start():end]))
             done = end
-        ids += self.library.encode(text[done:], allowed_special="all")
-        return np.array(ids, "<u4").tobytes()
+        return np.concatenate([*ids, self._short_runs(text[done:], special)]).astype("<u4")
+
+    def _short_runs(self, text: str, special: frozenset[str]) -> np.ndarray:
+        return self.library.encode_to_numpy(text, allowed_special=special, disallowed_special=())
 
     def encode(self, text: str) -> bytes:
-        """Ids of a text; outside runs of white space every space starts a new word, so words are looked up."""
-        if WHITE_RUN.search(text) or any(s in text for s in self.special):
-            return self._encode(text)
-        first, *rest = text.split(" ")
-        return self._encode(first) + b"".join(map(self.words.__getitem__, rest))
+        """Ids of one text."""
+        return self._encode(text, frozenset(self.special)).tobytes()
+
+    def encode_all(self, texts: list[str]) -> list[bytes]:
+        """Ids of each text; a word that occurs many times in them is encoded once."""
+        raw = [text.encode() for text in texts]
+        data, ends = np.frombuffer(b"".join(raw), np.uint8), np.cumsum([0, *map(len, raw)])
+        cut = np.zeros(len(data) + 1, bool)
+        cut[:-2] = (data[:-1] == 32) & ~MAYBE_WHITE[data[1:]]
+        cut[ends[1:] - 1] = False  # what follows belongs to the next text
+        for i, text in enumerate(texts):
+            if any(s in text for s in self.special):
+                cut[ends[i]:ends[i + 1]] = False
+        cut[ends] = True
+        bounds = np.flatnonzero(cut)
+        words = _binary(bounds, data)
+
+        # The first word of a text, or a whole text with special tokens, need not start with a space: each stands alone.
+        begins = np.searchsorted(bounds, ends)
+        alone = np.zeros(len(words) + 1, bool)
+        alone[begins] = True
+        alone = alone[:-1]
+        single = [self.encode(word.decode()) for word in words.filter(pa.array(alone)).to_pylist()]
+        # All others do, so they stay apart when joined.
+        others = words.filter(pa.array(~alone)).dictionary_encode()
+        joined, word_ends = _joined(others.dictionary)
+        ids = self._encode(joined.decode(), frozenset())
+        known = _binary(4 * np.searchsorted(np.cumsum(self.sizes[ids]), word_ends, "right"), ids)
+
+        codes = np.empty(len(words), np.int64)
+        codes[~alone] = others.indices.to_numpy()
+        codes[alone] = len(known) + np.arange(len(single))
+        found, places = _joined(pa.concat_arrays([known, pa.array(single, pa.binary())]).take(pa.array(codes)))
+        return [found[a:b] for a, b in pairwise(places[begins])]
+
+
+def _binary(bounds: np.ndarray, data: np.ndarray) -> pa.BinaryArray:
+    """The stretches of ``data`` between neighbouring bounds, without copying them."""
+    buffers = [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(data)]
+    return pa.BinaryArray.from_buffers(pa.binary(), len(bounds) - 1, buffers)
+
+
+def _joined(values: pa.BinaryArray) -> tuple[bytes, np.ndarray]:
+    """All values one after another, and the bounds between them."""
+    bounds = np.zeros(len(values) + 1, np.int64)
+    np.cumsum(pc.binary_length(values).to_numpy(), out=bounds[1:])
+    return pc.binary_join(pa.ListArray.from_arrays([0, len(values)], values), b"")[0].as_py(), bounds
 
 
 @lru_cache(maxsize=2)
@@ -89,12 +135,13 @@ def cut_documents(docs: DataFrame, vocabulary: str, window: int = WINDOW, end_id
     """
     end = np.array([end_id], "<u4").tobytes()
 
-    @F.pandas_udf("binary")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("binary")
+    def encode(texts: pa.Array) -> pa.Array:
         tokens = token_ids(vocabulary)
-        for batch in batches:
-            yield batch.map(lambda text: tokens.encode(text) + end)
-        tokens.words.clear()  # the worker may wait long for its next task
+        part = np.cumsum(pc.binary_length(texts).to_numpy()) // PART
+        firsts = np.flatnonzero(np.diff(part, prepend=-1))
+        parts = (tokens.encode_all(texts[a:b].to_pylist()) for a, b in pairwise([*firsts, len(texts)]))
+        return pa.chunked_array([pa.array([ids + end for ids in part], pa.binary()) for part in parts], pa.binary()).combine_chunks()
 
     whole = docs.withColumn("_ids", encode(text_or_empty())).drop("text", "start", "length", "ids", "doc_tokens")
     whole = whole.withColumn("doc_tokens", (F.octet_length("_ids") / 4).cast("long"))

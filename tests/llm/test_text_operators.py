@@ -312,6 +312,26 @@ def test_packing_encodes_long_white_space():
         assert np.frombuffer(own.encode(text), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
 
 
+def test_packing_encodes_batches_like_single_texts():
+    path = vocabulary("byte_bpe_50k.json")
+    library, own = Tokenizer.from_file(path), packing.TokenIds(path)
+    parts = [" ", "  ", "\n", "\t", "\u3000", "\xa0", "\u2009", "\x1c", "a", "word", "it's", "'s", "12",
+             "é", "漢字", "«", ".", "<|endoftext|>", "<|"]
+    mixed = ["".join(RANDOM.choices(parts, k=RANDOM.randint(0, 12))) for _ in range(2000)]
+    for texts in ([], ["", ""], ["end  ", "start", " b", ""], [" " * 20_000 + "a" + "\n" * 20_000, " b"], mixed, [t or "" for t in ODD]):
+        expected = [library.encode(text, add_special_tokens=False).ids for text in texts]
+        assert [np.frombuffer(ids, "<u4").tolist() for ids in own.encode_all(texts)] == expected
+
+
+def test_packing_encodes_repeated_words_once(monkeypatch):
+    encoded, encode = [], packing.TokenIds._encode
+    monkeypatch.setattr(packing.TokenIds, "_encode", lambda self, text, *rest: encoded.append(text) or encode(self, text, *rest))
+    own = packing.TokenIds(vocabulary("byte_bpe_50k.json"))
+    text = "def made_up():\n    return  1\n" + prose(300)
+    own.encode_all([text] * 50)
+    assert sum(map(len, encoded)) < 2 * len(text)
+
+
 def test_short_words_are_left_to_the_library(monkeypatch):
     from churnlens.llm import token_counts
 
